@@ -9,16 +9,35 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
+from bingewise.operators.encoding import one_hot_long
+from bingewise.operators.fill import zero_fill_numeric
 from bingewise.operators.profile import missing_value_report as _missing_report
 from bingewise.operators.profile import table_inspection, table_profile
-from bingewise.plans import cleaning, content, diagnosis, features, labels, targeting
+from bingewise.operators.scaling import stats_frame
+from bingewise.operators.smote import smote
+from bingewise.plans import (
+    approx,
+    cleaning,
+    content,
+    diagnosis,
+    exploration,
+    features,
+    labels,
+    modelling,
+    segments,
+    targeting,
+)
 from bingewise.plans.pipeline import DEFAULT_SNAPSHOT, ServiceData
-from bingewise.session import new_run_dir
+from bingewise.session import ensure_checkpoint_dir, new_run_dir, shared_dir
 from bingewise.sources.schemas import CLEANED_TABLES, RAW_SCHEMAS
-from bingewise.sources.sinks import write_parquet, write_typed_and_csv
-from bingewise.sources.tables import read_tables
+from bingewise.sources.sinks import export_dated_csv, latest_run, write_csv, write_parquet, write_typed_and_csv
+from bingewise.sources.tables import read_tables, table_path
+from bingewise.streaming.feature_refresh import ChurnFeatureRefresh
+from bingewise.streaming.monitors import RecClickThroughStream, SearchFailureStream
+from bingewise.streaming.watch import WatchStream
 
 log = logging.getLogger(__name__)
 
@@ -31,7 +50,7 @@ REPORT_ORIGIN = "Original"
 # ------------------------------------------------------------------ cleaning
 
 def _clean_and_write(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    data = ServiceData(spark, data_dir)
+    data = ServiceData(spark, data_dir, report=True)
     cleaned = data.cleaned()[table]
     folder = new_run_dir(spark, f"clean_{table}")
     typed, _ = write_typed_and_csv(cleaned, folder, table)
@@ -65,7 +84,7 @@ def clean_title_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_all_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean all six tables, write typed and CSV copies, return their profile."""
-    data = ServiceData(spark, data_dir)
+    data = ServiceData(spark, data_dir, report=True)
     folder = out_dir or new_run_dir(spark, "clean_all_tables")
     written = {}
     for name, df in data.cleaned().items():
@@ -295,3 +314,261 @@ def target_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def threshold_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return targeting.threshold_predictions(ServiceData(spark, data_dir).features)
+
+
+# ------------------------------------------------------------- exploration
+
+def _raw_children(data: ServiceData) -> dict[str, DataFrame]:
+    return {name: data.raw(name) for name in ("watch_sessions", "rec_events", "search_events", "title_reviews")}
+
+
+def user_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    data = ServiceData(spark, data_dir)
+    return exploration.user_activity_summary(
+        data.raw("subscribers"), data.raw("titles"), data.raw("watch_sessions"), data.raw("rec_events"),
+        data.raw("search_events"), data.raw("title_reviews"),
+    )
+
+
+def auto_depth1_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    data = ServiceData(spark, data_dir)
+    return exploration.auto_depth1_features(data.raw("subscribers"), _raw_children(data))
+
+
+def sample_users_with_children(spark: SparkSession, data_dir: str, n: int = 200, seed: int = 42) -> DataFrame:
+    """Seeded user sample; writes the sampled accounts and their child rows."""
+    data = ServiceData(spark, data_dir)
+    sample = exploration.sample_users(data.raw("subscribers"), n, seed).checkpoint(eager=True)
+    children = _raw_children(data)
+    folder = new_run_dir(spark, "sample_users_with_children")
+    write_parquet(data.raw("subscribers").join(F.broadcast(sample), "user_id", "left_semi"), f"{folder}/subscribers")
+    for name, df in exploration.sampled_children(sample, children).items():
+        write_parquet(df, f"{folder}/{name}")
+    return exploration.sample_child_counts(sample, children)
+
+
+def dense_session_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    return exploration.dense_session_index(ServiceData(spark, data_dir).raw("watch_sessions"))
+
+
+def legacy_engagement_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    data = ServiceData(spark, data_dir)
+    return exploration.legacy_engagement_features(data.subscribers, data.titles, data.watch_sessions)
+
+
+def generic_clean_joined(spark: SparkSession, data_dir: str) -> DataFrame:
+    data = ServiceData(spark, data_dir)
+    return exploration.generic_clean_joined(data.raw("titles"), data.raw("watch_sessions"))
+
+
+# ----------------------------------------------------------------- approximate
+
+def approx_title_unique_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_title_unique_viewers(ServiceData(spark, data_dir).raw("watch_sessions"))
+
+
+def approx_median_fills(spark: SparkSession, data_dir: str) -> DataFrame:
+    data = ServiceData(spark, data_dir)
+    return approx.approx_median_fills({t: data.raw(t) for t, _ in approx.MEDIAN_FILL_COLUMNS})
+
+
+def approx_genre_watch_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    data = ServiceData(spark, data_dir)
+    return approx.approx_genre_watch_quantiles(data.watch_sessions, data.titles)
+
+
+def approx_top_search_queries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_top_search_queries(ServiceData(spark, data_dir).raw("search_events"))
+
+
+# ------------------------------------------------------------------- models
+
+def one_hot_categoricals(spark: SparkSession, data_dir: str) -> DataFrame:
+    feats = ServiceData(spark, data_dir).features
+    return one_hot_long(feats, "user_id", ["gender", "primary_device", "subscription_plan"])
+
+
+def standardized_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Z-scored features; the fitted means and deviations are stored beside them."""
+    scaled, stats = modelling.standardized_features(ServiceData(spark, data_dir).features)
+    stats_frame(spark, stats).write.parquet(f"{new_run_dir(spark, 'standardized_features')}/scaler")
+    return scaled
+
+
+def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modelling.stratified_split(ServiceData(spark, data_dir).labels)
+
+
+def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modelling.class_weights(ServiceData(spark, data_dir).labels)
+
+
+def smote_oversample(spark: SparkSession, data_dir: str) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    data = ServiceData(spark, data_dir)
+    scaled, _ = modelling.standardized_features(data.features)
+    rows = scaled.join(data.labels.select("user_id", "churn_risk"), "user_id")
+    return smote(rows, modelling.STANDARDIZED_FEATURES, "churn_risk", "user_id", ratio=0.2, k=5, seed=42)
+
+
+def segment_users_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Segments per user; the scaler, centres and segment order are stored."""
+    feats = ServiceData(spark, data_dir).features
+    model = segments.fit_segments(feats, k=4, seed=42)
+    model.save(spark, new_run_dir(spark, "segment_users_kmeans"))
+    return model.assign(zero_fill_numeric(feats))
+
+
+def segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    feats = ServiceData(spark, data_dir).features
+    model = segments.fit_segments(feats, k=4, seed=42)
+    profile = segments.segment_profile(model.assign(zero_fill_numeric(feats)), feats)
+    path = write_parquet(profile, f"{new_run_dir(spark, 'segment_profile')}/segment_profile")
+    write_csv(spark.read.parquet(path).orderBy("segment"), f"{path}_csv")
+    return spark.read.parquet(path)
+
+
+def segment_elbow_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    return segments.elbow_curve(ServiceData(spark, data_dir).features)
+
+
+def segment_pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    return segments.pca_projection(ServiceData(spark, data_dir).features)
+
+
+TRAINING_JOB = "train_churn_model"
+
+
+def train_churn_model(spark: SparkSession, data_dir: str, n_trees: int = 1000, out_dir: str | None = None) -> DataFrame:
+    """The whole training job; artifacts go to a new run folder."""
+    feats = ServiceData(spark, data_dir).features
+    folder = out_dir or new_run_dir(spark, TRAINING_JOB)
+    return modelling.train_churn_model(feats, folder, n_trees=n_trees).metrics
+
+
+def _latest_artifacts(spark: SparkSession, data_dir: str) -> modelling.ChurnArtifacts:
+    """The newest stored training run; trains one first when none exists yet."""
+    root = f"{shared_dir(spark)}/bingewise/{TRAINING_JOB}"
+    folder = latest_run(spark, root)
+    if folder is None:
+        folder = new_run_dir(spark, TRAINING_JOB)
+        modelling.train_churn_model(ServiceData(spark, data_dir).features, folder)
+    return modelling.load_artifacts(spark, folder)
+
+
+def score_churn_targets(
+    spark: SparkSession, data_dir: str, threshold: float = 85.0, artifacts_dir: str | None = None
+) -> DataFrame:
+    """Score current features with the stored models, keep high-risk users, export a dated list."""
+    arts = modelling.load_artifacts(spark, artifacts_dir) if artifacts_dir else _latest_artifacts(spark, data_dir)
+    scored = modelling.score_users(ServiceData(spark, data_dir).features, arts)
+    targets = targeting.target_filter(scored, threshold)
+    path = write_parquet(targets, f"{new_run_dir(spark, 'score_churn_targets')}/targets")
+    written = spark.read.parquet(path)
+    export_dated_csv(written, f"{path}_export", "churn_targets")
+    return written
+
+
+def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    arts = _latest_artifacts(spark, data_dir)
+    return modelling.permutation_importance(arts, arts.test_matrix(spark))
+
+
+def importance_rank_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored metrics to four decimals and importances ranked 1..n, as one table."""
+    arts = _latest_artifacts(spark, data_dir)
+    metrics = spark.read.parquet(f"{arts.folder}/metrics").select(
+        F.lit("metric").alias("table"), F.col("metric").alias("name"),
+        F.format_string("%.4f", "value").alias("value"), F.lit(None).cast("int").alias("rank"),
+    )
+    imps = modelling.stored_importances(spark, arts.folder)
+    order = Window.orderBy(F.col("importance").desc(), F.col("feature").asc())
+    ranked = imps.select(
+        F.lit("importance").alias("table"), F.col("feature").alias("name"),
+        F.format_string("%.4f", "importance").alias("value"), F.row_number().over(order).cast("int").alias("rank"),
+    )
+    return metrics.unionByName(ranked)
+
+
+def diag_importance_top(spark: SparkSession, data_dir: str) -> DataFrame:
+    arts = _latest_artifacts(spark, data_dir)
+    return diagnosis.importance_top(modelling.stored_importances(spark, arts.folder))
+
+
+def logistic_enet_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    train, test = modelling.prepared_parts(ServiceData(spark, data_dir).features)
+    return modelling.logistic_enet(train, test)
+
+
+def logistic_inactive_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    data = ServiceData(spark, data_dir)
+    return modelling.logistic_inactive(data.features, data.labels)
+
+
+def boosted_trees_churn(spark: SparkSession, data_dir: str, rounds: int = 500) -> DataFrame:
+    train, test = modelling.prepared_parts(ServiceData(spark, data_dir).features)
+    return modelling.boosted_trees(train, test, rounds=rounds)
+
+
+def mlp_inactive_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modelling.inactive_mlp(user_activity_summary(spark, data_dir))
+
+
+def inactive_forest_demo(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modelling.inactive_forest(user_activity_summary(spark, data_dir))
+
+
+def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    data = ServiceData(spark, data_dir)
+    preds = targeting.threshold_predictions(data.features)
+    joined = data.labels.select("user_id", "churn_risk").join(preds, "user_id")
+    return modelling.classification_metrics(joined, "churn_risk", "predicted")
+
+
+# ----------------------------------------------------------------- streaming
+
+def _watch_stream(spark: SparkSession, data_dir: str) -> WatchStream:
+    ensure_checkpoint_dir(spark)
+    stream = WatchStream(spark, new_run_dir(spark, "watch_stream"))
+    stream.run(table_path(data_dir, "watch_sessions"))
+    return stream
+
+
+def stream_watch_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the viewing log into the session store; returns the stored sessions."""
+    return _watch_stream(spark, data_dir).stored_sessions()
+
+
+def stream_daily_title_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _watch_stream(spark, data_dir).daily_result()
+
+
+def stream_user_engagement_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _watch_stream(spark, data_dir).user_state()
+
+
+def stream_search_failure_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    stream = SearchFailureStream(spark, new_run_dir(spark, "search_failure_stream"))
+    stream.run(table_path(data_dir, "search_events"))
+    return stream.result()
+
+
+def stream_rec_ctr_by_algorithm(spark: SparkSession, data_dir: str) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    stream = RecClickThroughStream(spark, new_run_dir(spark, "rec_ctr_stream"))
+    stream.run(table_path(data_dir, "rec_events"))
+    return stream.result()
+
+
+def refresh_churn_features_incremental(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Fold newly arrived events into the feature state and store the current table."""
+    ensure_checkpoint_dir(spark)
+    data = ServiceData(spark, data_dir)
+    refresh = ChurnFeatureRefresh(
+        spark, root or new_run_dir(spark, "churn_feature_refresh"), data.subscribers, data.user_ids, data.movie_ids,
+        data.snapshot,
+    )
+    refresh.run(data_dir)
+    return spark.read.parquet(refresh.materialize())

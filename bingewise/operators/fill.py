@@ -82,14 +82,14 @@ def zero_fill_numeric(df: DataFrame) -> DataFrame:
 
 
 def sanitize_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Model input: each column as double, text or unparsable -> 0, NULL/NaN/inf -> 0."""
+    """Model input: each column as double; text -> 0; NULL, NaN and infinities -> 0."""
     out = []
     for c in df.columns:
         if c in columns:
             x = F.col(c)
             dtype = df.schema[c].dataType
             if isinstance(dtype, T.StringType):
-                x = F.expr(f"try_cast(`{c}` as double)")
+                x = F.lit(0.0)
             elif isinstance(dtype, T.BooleanType):
                 x = x.cast("int").cast("double")
             else:

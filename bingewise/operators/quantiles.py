@@ -2,34 +2,33 @@
 
 Spark's exact ``percentile`` aggregate keeps every distinct value of a group
 in one buffer, which for a high-cardinality column of a huge log means one
-task holding the whole column. Here values are counted per distinct value
-on the executors; only a window of at most ``max_collect`` distinct values
-around the wanted ranks ever reaches the driver. When the column has more
-distinct values than that, ``percentile_approx`` narrows the window first
-(each round shrinks it by about ``accuracy`` times) and exact counts of the
-rows below the window keep the ranks exact.
+task holding the whole column. Here values are first counted per distinct
+value on the executors, giving a (value, count) table. Only a window of at
+most ``max_collect`` distinct values around the wanted ranks ever reaches
+the driver: while the window is wider than that, approximate percentiles of
+its distinct values give about a thousand pivots, ``Bucketizer`` assigns
+each value to a pivot interval, and the exact row counts per interval
+(a thousand rows) locate the interval holding the wanted ranks. Each round
+shrinks the window about a thousandfold, and the counts keep ranks exact.
+The same routine serves (value, count) histograms kept by incremental jobs.
 """
 
 from __future__ import annotations
 
 import math
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_COLLECT = 200_000
-ACCURACY = 10_000
+PIVOTS = 1000
 
 
-def _values(df: DataFrame, column: str) -> DataFrame:
+def value_counts(df: DataFrame, column: str) -> DataFrame:
+    """(v, c): each distinct non-NULL, non-NaN value and its number of rows."""
     v = F.col(column).cast("double")
-    return df.select(v.alias("v")).where(v.isNotNull() & ~F.isnan(v))
-
-
-def _sorted_counts(values: DataFrame, limit: int) -> list[tuple[float, int]]:
-    counts = values.groupBy("v").agg(F.count(F.lit(1)).alias("c"))
-    rows = counts.orderBy("v").limit(limit + 1).collect()
-    return [(r["v"], r["c"]) for r in rows]
+    return df.where(v.isNotNull() & ~F.isnan(v)).groupBy(v.alias("v")).agg(F.count(F.lit(1)).alias("c"))
 
 
 def _pick(window: list[tuple[float, int]], below: int, ranks: list[int]) -> dict[int, float]:
@@ -48,42 +47,40 @@ def _pick(window: list[tuple[float, int]], below: int, ranks: list[int]) -> dict
     return found
 
 
-def _rank_values(values: DataFrame, ranks: list[int], n: int, max_collect: int, accuracy: int, max_rounds: int):
-    window = values
-    below, size = 0, n
-    lo = hi = None
+def values_at_ranks(counts: DataFrame, ranks: list[int], max_collect: int = MAX_COLLECT, max_rounds: int = 8) -> dict[int, float]:
+    """Values at 0-based ``ranks`` of the rows described by a (v, c) table."""
+    window = counts
+    below = 0
     for _ in range(max_rounds):
-        pairs = _sorted_counts(window, max_collect)
-        if len(pairs) <= max_collect:
-            return _pick(pairs, below, ranks)
-        span = max(size - 1, 1)
-        t_lo = max(0.0, (min(ranks) - below) / span - 2.0 / accuracy)
-        t_hi = min(1.0, (max(ranks) - below) / span + 2.0 / accuracy)
-        new_lo, new_hi = window.agg(
-            F.percentile_approx("v", [t_lo, t_hi], accuracy).alias("q")
-        ).first()["q"]
-        v = F.col("v")
-        row = window.agg(
-            F.sum(F.when(v < new_lo, 1).otherwise(0)).alias("under"),
-            F.sum(F.when((v >= new_lo) & (v <= new_hi), 1).otherwise(0)).alias("inside"),
-        ).first()
-        new_below = below + (row["under"] or 0)
-        inside = row["inside"] or 0
-        if not (new_below <= min(ranks) and new_below + inside > max(ranks)) or inside >= size:
-            # The estimate missed (or did not shrink); widen to the sure side and finish in chunks.
-            break
-        lo, hi, below, size = new_lo, new_hi, new_below, inside
-        window = values.where((F.col("v") >= lo) & (F.col("v") <= hi))
+        rows = window.orderBy("v").limit(max_collect + 1).collect()
+        if len(rows) <= max_collect:
+            return _pick([(r["v"], r["c"]) for r in rows], below, ranks)
+        cuts = window.agg(F.percentile_approx("v", [i / PIVOTS for i in range(1, PIVOTS)], 10 * PIVOTS)).first()[0]
+        splits = sorted(set(cuts))
+        splits = [-math.inf, *splits, math.inf]
+        bucketed = Bucketizer(splits=splits, inputCol="v", outputCol="_b").transform(window)
+        per = {int(r["_b"]): r["n"] for r in bucketed.groupBy("_b").agg(F.sum("c").alias("n")).collect()}
+        starts, total = {}, below
+        for b in sorted(per):
+            starts[b] = total
+            total += per[b]
+        lo_rank, hi_rank = min(ranks), max(ranks)
+        chosen = [b for b in sorted(per) if starts[b] <= hi_rank and starts[b] + per[b] > lo_rank]
+        first, last = chosen[0], chosen[-1]
+        below = starts[first]
+        low, high = splits[first], splits[last + 1]
+        cond = F.col("v") >= low
+        cond = cond & ((F.col("v") < high) if last + 1 < len(splits) - 1 else F.lit(True))
+        window = window.where(cond)
     return _walk_in_chunks(window, below, ranks, max_collect)
 
 
 def _walk_in_chunks(window: DataFrame, below: int, ranks: list[int], chunk: int) -> dict[int, float]:
-    """Fallback: walk the sorted distinct values ``chunk`` at a time."""
-    counts = window.groupBy("v").agg(F.count(F.lit(1)).alias("c"))
+    """Last resort: walk the sorted distinct values ``chunk`` at a time."""
     found: dict[int, float] = {}
     floor_value = None
     while len(found) < len(set(ranks)):
-        part = counts if floor_value is None else counts.where(F.col("v") > floor_value)
+        part = window if floor_value is None else window.where(F.col("v") > floor_value)
         rows = part.orderBy("v").limit(chunk).collect()
         if not rows:
             break
@@ -94,33 +91,15 @@ def _walk_in_chunks(window: DataFrame, below: int, ranks: list[int], chunk: int)
     return found
 
 
-def exact_quantiles(
-    df: DataFrame,
-    column: str,
-    probs: list[float],
-    max_collect: int = MAX_COLLECT,
-    accuracy: int = ACCURACY,
-    max_rounds: int = 6,
-) -> list[float | None]:
-    """Quantiles with linear interpolation at position ``p * (n - 1)``.
-
-    NULL and NaN are skipped; an empty column gives ``None`` for each ``p``.
-    The median of an even count is the midpoint of the two middle values.
-    """
-    values = _values(df, column)
-    pairs = _sorted_counts(values, max_collect)
-    if not pairs:
+def quantiles_from_counts(counts: DataFrame, probs: list[float], n: int | None = None, **kwargs) -> list[float | None]:
+    """Quantiles, linear interpolation at position ``p * (n - 1)``, of a (v, c) table."""
+    if n is None:
+        n = counts.agg(F.sum("c")).first()[0] or 0
+    if n == 0:
         return [None for _ in probs]
-    if len(pairs) <= max_collect:
-        n = sum(c for _, c in pairs)
-    else:
-        n = values.count()
     positions = [p * (n - 1) for p in probs]
     ranks = sorted({int(math.floor(x)) for x in positions} | {int(math.ceil(x)) for x in positions})
-    if len(pairs) <= max_collect:
-        at = _pick(pairs, 0, ranks)
-    else:
-        at = _rank_values(values, ranks, n, max_collect, accuracy, max_rounds)
+    at = values_at_ranks(counts, ranks, **kwargs)
     out: list[float | None] = []
     for x in positions:
         lo_r, hi_r = int(math.floor(x)), int(math.ceil(x))
@@ -129,6 +108,14 @@ def exact_quantiles(
     return out
 
 
+def exact_quantiles(df: DataFrame, column: str, probs: list[float], **kwargs) -> list[float | None]:
+    """Quantiles of a column, NULL and NaN skipped; ``None`` for an empty column.
+
+    The median of an even count is the midpoint of the two middle values.
+    """
+    return quantiles_from_counts(value_counts(df, column), probs, **kwargs)
+
+
 def exact_median(df: DataFrame, column: str, **kwargs) -> float | None:
     return exact_quantiles(df, column, [0.5], **kwargs)[0]
 
@@ -141,3 +128,4 @@ def most_frequent(df: DataFrame, column: str):
     counts = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("c"))
     row = counts.orderBy(F.col("c").desc(), F.col(column).asc()).limit(1).collect()
     return row[0][column] if row else None
+

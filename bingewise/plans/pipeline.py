@@ -18,8 +18,11 @@ DEFAULT_SNAPSHOT = "2025-12-31"
 class ServiceData:
     """Raw and cleaned tables of one data folder, plus the per-user features."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, snapshot: str = DEFAULT_SNAPSHOT):
+    def __init__(self, spark: SparkSession, data_dir: str, snapshot: str = DEFAULT_SNAPSHOT, report: bool = False):
+        """``report`` attaches row-count observations to the cleaning plans; they
+        ride along with the job that writes the cleaned tables."""
         self.spark = spark
+        self.report = report
         self.data_dir = data_dir
         self.snapshot = snapshot
         self.counters: dict[str, RowCounter] = {}
@@ -30,7 +33,9 @@ class ServiceData:
             self._raw[name] = read_table(self.spark, self.data_dir, name)
         return self._raw[name]
 
-    def _counter(self, name: str) -> RowCounter:
+    def _counter(self, name: str) -> RowCounter | None:
+        if not self.report:
+            return None
         self.counters[name] = RowCounter(name)
         return self.counters[name]
 

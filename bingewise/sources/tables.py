@@ -46,3 +46,18 @@ def read_tables(
         except AnalysisException as err:
             log.warning("table %s not found under %s: %s", name, data_dir, err.getErrorClass())
     return found
+
+
+def read_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
+    """A parquet stream with a declared schema, ``files_per_batch`` files per micro-batch.
+
+    A folder is watched as a whole; a single file is read by watching its
+    folder with a file-name filter, so new files dropped beside it are ignored.
+    """
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
+        return reader.option("pathGlobFilter", hpath.getName()).parquet(hpath.getParent().toString())
+    return reader.parquet(path)

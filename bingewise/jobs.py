@@ -12,8 +12,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from bingewise.functions.columns import iso_date
+from bingewise.operators.dedupe import drop_exact_repeats
 from bingewise.operators.encoding import one_hot_long
-from bingewise.operators.fill import zero_fill_numeric
+from bingewise.operators.fill import nan_as_null, zero_fill_numeric
 from bingewise.operators.profile import missing_value_report as _missing_report
 from bingewise.operators.profile import table_inspection, table_profile
 from bingewise.operators.scaling import stats_frame
@@ -207,25 +209,50 @@ def content_title_count_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     return content.title_count_pivot(_content(spark, data_dir)[2])
 
 
-def content_report(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """Every table of the content report, built from one set of facts."""
+def _write_report(spark: SparkSession, report: str, tables: dict[str, DataFrame]) -> DataFrame:
+    """Write each table of a report and return the manifest (table, rows, path)."""
+    folder = new_run_dir(spark, report)
+    rows = []
+    for name, df in tables.items():
+        path = write_parquet(df, f"{folder}/{name}")
+        rows.append((report, name, spark.read.parquet(path).count(), path))
+    return spark.createDataFrame(rows, "report string, table_name string, row_count bigint, path string")
+
+
+def content_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every table of the content report from one set of facts; returns the manifest.
+
+    The sidebar narrows the session tables; title tables stay unfiltered.
+    An empty selection stops the report after the unfiltered tables.
+    """
     _, sessions, titles = _content(spark, data_dir)
-    filtered = content.filter_sessions(sessions, REPORT_GENRES, REPORT_PLANS, REPORT_ORIGIN)
-    return {
+    ensure_checkpoint_dir(spark)
+    sessions = sessions.checkpoint(eager=True)
+    titles = titles.checkpoint(eager=True)
+    tables = {
+        "session_facts": sessions,
+        "title_facts": titles,
         "kpis": content.content_kpis(titles, sessions),
         "filter_options": content.filter_options(sessions),
-        "quality_origin": content.quality_by_origin(filtered),
-        "quality_pivot": content.quality_pivot(filtered),
-        "subscriber_health": content.subscriber_health(filtered),
-        "active_by_bucket": content.active_by_bucket(filtered),
         "box_stats": content.box_stats(titles),
         "rating_vs_yield": content.rating_vs_yield(titles),
         "yield": content.audience_yield(titles),
         "top_titles": content.top_titles(titles),
-        "genre_origin": content.genre_by_origin(filtered),
-        "genre_gap": content.genre_gap(filtered),
         "title_count_pivot": content.title_count_pivot(titles),
     }
+    filtered = content.filter_sessions(sessions, REPORT_GENRES, REPORT_PLANS, REPORT_ORIGIN)
+    if not filtered.isEmpty():
+        tables.update({
+            "quality_origin": content.quality_by_origin(filtered),
+            "quality_pivot": content.quality_pivot(filtered),
+            "subscriber_health": content.subscriber_health(filtered),
+            "active_by_bucket": content.active_by_bucket(filtered),
+            "genre_origin": content.genre_by_origin(filtered),
+            "genre_gap": content.genre_gap(filtered),
+        })
+    else:
+        log.warning("content report: the sidebar selection holds no sessions")
+    return _write_report(spark, "content_report", tables)
 
 
 def rating_bucket_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -270,6 +297,50 @@ def _diagnosis_parts(data: ServiceData):
     )
 
 
+def churn_diagnosis_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every table of the diagnosis report; returns the manifest."""
+    data = ServiceData(spark, data_dir)
+    tenure, bounce, search_failure = _diagnosis_parts(data)
+    tables = {
+        "search_failure": search_failure,
+        "failed_queries": diagnosis.failed_queries_of_churners(data.search_events, data.features),
+        "tenure": tenure,
+        "bounce": bounce,
+        "summary": diagnosis.diagnosis_summary(tenure, bounce, search_failure),
+        "bounce_reference": diagnosis.bounce_reference(bounce),
+    }
+    arts = _latest_artifacts(spark, data_dir)
+    tables["top_drivers"] = diagnosis.importance_top(modelling.stored_importances(spark, arts.folder))
+    return _write_report(spark, "churn_diagnosis_report", tables)
+
+
+def _light_logs(data: ServiceData):
+    """Deduplicated logs with parsed dates, for analyses that need no parent checks."""
+    search = drop_exact_repeats(nan_as_null(data.raw("search_events"))).withColumn("search_date", iso_date("search_date"))
+    recs = drop_exact_repeats(nan_as_null(data.raw("rec_events"))).withColumn(
+        "recommendation_date", iso_date("recommendation_date")
+    )
+    watch = cleaning.dedupe_watch_sessions(data.raw("watch_sessions")).withColumn("watch_date", iso_date("watch_date"))
+    return search, recs, watch
+
+
+def search_rec_dropoff_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    search, recs, watch = _light_logs(ServiceData(spark, data_dir))
+    return diagnosis.feature_dropoff_matrix(search, recs, watch)
+
+
+def failed_queries_per_feature(spark: SparkSession, data_dir: str) -> DataFrame:
+    data = ServiceData(spark, data_dir)
+    search, _, _ = _light_logs(data)
+    return diagnosis.failed_queries_per_feature(search, data.raw("subscribers").select("user_id"))
+
+
+def top_value_cohort_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    data = ServiceData(spark, data_dir)
+    _, _, watch = _light_logs(data)
+    return targeting.top_value_cohort_exposure(data.subscribers, watch, data.snapshot)
+
+
 def diag_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnosis.diagnosis_summary(*_diagnosis_parts(ServiceData(spark, data_dir)))
 

@@ -60,3 +60,21 @@ def dense_index(df: DataFrame, order: list[str], index_col: str = "row_index", p
     offsets = sizes.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     out = tagged.join(F.broadcast(offsets), "_pid").withColumn(index_col, (F.col("_offset") + F.col("_local")).cast("long"))
     return out.drop("_pid", "_local", "_offset")
+
+
+def top_k_per_group(
+    df: DataFrame, groups: list[str], order: list[F.Column], k: int, tie_key: str, buckets: int = 64
+) -> DataFrame:
+    """The first ``k`` rows of each group in ``order`` (exact), with a 1-based ``rank``.
+
+    A group is first split into ``buckets`` salted pieces by the hash of
+    ``tie_key``; each piece keeps its own first k, and only those k x buckets
+    candidates per group are ranked together. The global first k are always
+    among the pieces' first k, so the result is exact while no single task
+    ever sorts a whole hot group.
+    """
+    salted = df.withColumn("_salt", F.pmod(F.xxhash64(F.col(tie_key)), F.lit(buckets)))
+    piece = Window.partitionBy(*groups, "_salt").orderBy(*order, F.col(tie_key).asc())
+    candidates = salted.withColumn("_r", F.row_number().over(piece)).where(F.col("_r") <= k).drop("_r", "_salt")
+    whole = Window.partitionBy(*groups).orderBy(*order, F.col(tie_key).asc())
+    return candidates.withColumn("rank", F.row_number().over(whole).cast("int")).where(F.col("rank") <= k)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bingewise.functions.columns import origin_label, rating_bucket
+from bingewise.operators.ranking import top_k_per_group
 
 SESSION_FACT_COLUMNS = [
     "session_id", "user_id", "movie_id", "watch_date", "watch_duration_minutes",
@@ -286,11 +287,9 @@ def trending_titles_weekly(watch: DataFrame, top_n: int = 10) -> DataFrame:
         F.count(F.lit(1)).alias("sessions"),
         F.countDistinct("user_id").alias("viewers"),
     )
-    order = Window.partitionBy("week_start").orderBy(
-        F.col("sessions").desc(), F.col("viewers").desc(), F.col("movie_id").asc()
-    )
-    ranked = per_week.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top_n)
-    return ranked.select("week_start", F.col("rank").cast("int"), "movie_id", "sessions", "viewers")
+    order = [F.col("sessions").desc(), F.col("viewers").desc()]
+    ranked = top_k_per_group(per_week, ["week_start"], order, top_n, "movie_id")
+    return ranked.select("week_start", "rank", "movie_id", "sessions", "viewers")
 
 
 def highly_rated_titles(titles: DataFrame, min_rating: float = 8.0) -> DataFrame:

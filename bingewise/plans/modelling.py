@@ -291,11 +291,16 @@ def score_users(features: DataFrame, artifacts: ChurnArtifacts, proba_class: int
         (F.col(c).cast("double") if c in matrix.columns else F.lit(0.0)).alias(c) for c in artifacts.feature_names
     ]
     plan = F.col("subscription_plan") if "subscription_plan" in features.columns else F.lit(None).cast("string")
-    base = matrix.select(KEY, "segment", *cols).join(features.select(KEY, plan.alias("subscription_plan")), KEY)
+    base = matrix.select(KEY, F.col("segment").cast("int").alias("_segment_id"), *cols).join(
+        features.select(KEY, plan.alias("_plan")), KEY
+    )
     scaled = apply_scaler(base, artifacts.feature_stats)
     scored = artifacts.model.transform(assemble(scaled, artifacts.feature_names))
     pct = F.round(class_probability("probability", proba_class) * 100.0, 1)
-    return scored.select(KEY, F.col("segment").cast("int"), pct.alias("churn_probability_pct"), "subscription_plan")
+    return scored.select(
+        KEY, F.col("_segment_id").alias("segment"), pct.alias("churn_probability_pct"),
+        F.col("_plan").alias("subscription_plan"),
+    )
 
 
 # -------------------------------------------------------------- other models

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -18,14 +18,13 @@ def drop_exact_repeats(df: DataFrame) -> DataFrame:
 def keep_earliest_per_key(df: DataFrame, key: str, order_col: str) -> DataFrame:
     """One row per ``key``: the row with the smallest ``order_col``.
 
-    Written as an aggregate (``min_by`` over a struct of the other columns)
-    instead of a window, so each key is reduced map-side before the shuffle
-    and a key delivered many times never piles up in one sort buffer. Ties on
-    ``order_col`` resolve to the smallest row, which keeps reruns identical.
+    For near-unique keys such as session ids (a handful of deliveries per
+    key): one shuffle on the key, one sort inside each partition, and the
+    first row of each key kept. Ties on ``order_col`` resolve by the other
+    columns, so reruns keep the same row. (A struct ``min`` aggregate would
+    plan a sort on both sides of the shuffle, since Spark's hash aggregate
+    cannot hold struct buffers.)
     """
     others = [c for c in df.columns if c not in (key, order_col)]
-    best = F.min(F.struct(F.col(order_col), *[F.col(c) for c in others])).alias("_best")
-    picked = df.groupBy(key).agg(best)
-    return picked.select(key, *[F.col(f"_best.{c}").alias(c) for c in [order_col, *others]]).select(
-        *df.columns
-    )
+    first = Window.partitionBy(key).orderBy(F.col(order_col).asc(), *[F.col(c).asc() for c in others])
+    return df.withColumn("_n", F.row_number().over(first)).where(F.col("_n") == 1).drop("_n")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bingewise.functions.columns import nan_to_null
-from bingewise.operators.quantiles import exact_median, most_frequent
+from bingewise.operators.quantiles import exact_medians, most_frequent
 
 
 def nan_as_null(df: DataFrame) -> DataFrame:
@@ -29,8 +29,8 @@ def fill_text(df: DataFrame, value: str = "Unknown", skip: tuple[str, ...] = ())
 
 
 def median_values(df: DataFrame, columns: list[str]) -> dict[str, float | None]:
-    """Exact median of each column (NULL and NaN skipped), computed distributed."""
-    return {c: exact_median(df, c) for c in columns}
+    """Exact median of each column (NULL and NaN skipped), one distributed pass for all."""
+    return exact_medians(df, columns)
 
 
 def fill_medians(df: DataFrame, medians: dict[str, float | None]) -> DataFrame:

@@ -18,7 +18,7 @@ from __future__ import annotations
 import math
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 MAX_COLLECT = 200_000
@@ -129,3 +129,73 @@ def most_frequent(df: DataFrame, column: str):
     row = counts.orderBy(F.col("c").desc(), F.col(column).asc()).limit(1).collect()
     return row[0][column] if row else None
 
+
+
+def exact_medians(df: DataFrame, columns: list[str], max_collect: int = MAX_COLLECT) -> dict[str, float | None]:
+    """Exact median of several columns of one table from one pass over it."""
+    return exact_medians_of([(c, df, c) for c in columns], max_collect)
+
+
+def exact_medians_of(
+    specs: list[tuple[str, DataFrame, str]],
+    max_collect: int = MAX_COLLECT,
+    modes: list[tuple[str, DataFrame, str]] | None = None,
+) -> dict:
+    """Exact medians of (label, table, column) specs, all tables in one pass.
+
+    Every column of every table is counted per distinct value in a single
+    aggregate over the union of (label, value) pairs (persisted for the
+    follow-up reads); labels whose distinct values fit ``max_collect`` are
+    finished from one bounded collect, wider ones go through the narrowing
+    search of ``values_at_ranks``. ``modes`` adds text columns whose most
+    frequent value (ties to the smallest) is wanted, counted in the same pass.
+    """
+    parts = []
+    for label, df, column in specs:
+        v = F.col(column).cast("double")
+        parts.append(df.select(F.lit(label).alias("name"), v.alias("v"), F.lit(None).cast("string").alias("s"))
+                     .where(v.isNotNull() & ~F.isnan(v)))
+    for label, df, column in modes or []:
+        parts.append(df.select(F.lit(label).alias("name"), F.lit(None).cast("double").alias("v"),
+                               F.col(column).cast("string").alias("s")).where(F.col(column).isNotNull()))
+    if not parts:
+        return {}
+    long = parts[0]
+    for part in parts[1:]:
+        long = long.unionByName(part)
+    labels = [label for label, _, _ in specs]
+    mode_labels = [label for label, _, _ in modes or []]
+    counts = long.groupBy("name", "v", "s").agg(F.count(F.lit(1)).alias("c")).persist()
+    try:
+        stats = {r["name"]: (r["d"], r["n"]) for r in counts.groupBy("name").agg(
+            F.count(F.lit(1)).alias("d"), F.sum("c").alias("n")).collect()}
+        small = [c for c in labels if c in stats and stats[c][0] <= max_collect]
+        by_name: dict[str, list[tuple[float, int]]] = {c: [] for c in small}
+        out: dict = {}
+        if small or mode_labels:
+            top = Window.partitionBy("name").orderBy(F.col("c").desc(), F.col("s").asc())
+            best = counts.where(F.col("name").isin(mode_labels)).withColumn("_r", F.row_number().over(top))
+            wanted = counts.where(F.col("name").isin(small)).withColumn("_r", F.lit(1))
+            for r in wanted.unionByName(best.where(F.col("_r") == 1)).orderBy("name", "v").collect():
+                if r["name"] in mode_labels:
+                    out[r["name"]] = r["s"]
+                else:
+                    by_name[r["name"]].append((r["v"], r["c"]))
+        for label in mode_labels:
+            out.setdefault(label, None)
+        for label in labels:
+            if label not in stats:
+                out[label] = None
+                continue
+            n = stats[label][1]
+            pos = 0.5 * (n - 1)
+            ranks = sorted({int(math.floor(pos)), int(math.ceil(pos))})
+            if label in by_name:
+                at = _pick(by_name[label], 0, ranks)
+            else:
+                at = values_at_ranks(counts.where(F.col("name") == label).select("v", "c"), ranks, max_collect)
+            low, high = at[ranks[0]], at[ranks[-1]]
+            out[label] = low if ranks[0] == ranks[-1] else low + (pos - ranks[0]) * (high - low)
+        return out
+    finally:
+        counts.unpersist()

@@ -24,7 +24,7 @@ from bingewise.operators.fill import (
     nan_as_null,
     presence_flag,
 )
-from bingewise.operators.quantiles import exact_median
+from bingewise.operators.quantiles import exact_median, exact_medians_of
 from bingewise.operators.report import RowCounter
 
 
@@ -110,15 +110,21 @@ def genre_rating_medians(titles: DataFrame, rating: str = "rating_after_source")
     return titles.groupBy("genre_primary").agg(F.median(rating).alias("genre_median"))
 
 
-def clean_titles(raw: DataFrame, ratings_ext: DataFrame, counter: RowCounter | None = None) -> DataFrame:
+def clean_titles(
+    raw: DataFrame, ratings_ext: DataFrame, counter: RowCounter | None = None, medians: dict | None = None
+) -> DataFrame:
+    """``medians`` may carry precomputed 'duration_minutes' and 'rating_after_source' medians."""
     df = _mark(counter, _prepare(raw), "raw")
     df = _mark(counter, drop_exact_repeats(df), "deduplicated")
     df = presence_flag(df, "is_series", ["number_of_seasons", "number_of_episodes"])
     df = drop_columns(df, ["production_budget", "box_office_revenue"])
     df = fill_constants(df, {"genre_secondary": "None"})
-    df = fill_medians(df, median_values(df, ["duration_minutes"]))
+    if medians is None:
+        medians = median_values(df, ["duration_minutes"])
+        medians["rating_after_source"] = exact_median(with_source_ratings(df, ratings_ext), "rating_after_source")
+    df = fill_medians(df, {"duration_minutes": medians["duration_minutes"]})
     rated = with_source_ratings(df, ratings_ext)
-    overall = exact_median(rated, "rating_after_source")
+    overall = medians["rating_after_source"]
     rated = rated.join(genre_rating_medians(rated), "genre_primary", "left")
     rating = F.coalesce("rating_after_source", "genre_median", F.lit(overall).cast("double"))
     if counter:
@@ -183,6 +189,13 @@ def keep_known_parents(
     return df.select(*columns)
 
 
+# Columns whose missing values take the median of the deduplicated rows.
+TITLE_MEDIAN_COLUMNS = ["duration_minutes"]
+WATCH_MEDIAN_COLUMNS = ["watch_duration_minutes", "progress_percentage"]
+REC_MEDIAN_COLUMNS = ["recommendation_score"]
+SEARCH_MEDIAN_COLUMNS = ["search_duration_seconds"]
+REVIEW_MEDIAN_COLUMNS = ["sentiment_score"]
+
 WATCH_COLUMNS = [
     "session_id", "user_id", "movie_id", "watch_date", "device_type", "quality", "is_download",
     "watch_duration_minutes", "progress_percentage", "has_rated", "logged_at",
@@ -199,42 +212,87 @@ def clean_watch_sessions(
     user_ids: DataFrame,
     movie_ids: DataFrame,
     counter: RowCounter | None = None,
+    medians: dict | None = None,
 ) -> DataFrame:
     df = _mark(counter, _prepare(raw), "raw")
     df = _mark(counter, keep_earliest_per_key(df, "session_id", "logged_at"), "deduplicated")
     df = df.withColumn("watch_date", iso_date("watch_date"))
     df = presence_flag(df, "has_rated", ["user_rating"])
-    df = fill_medians(df, median_values(df, ["watch_duration_minutes", "progress_percentage"]))
+    df = fill_medians(df, medians or median_values(df, WATCH_MEDIAN_COLUMNS))
     df = keep_known_parents(df, user_ids, movie_ids, counter)
     return df.select(*WATCH_COLUMNS)
 
 
 def clean_rec_events(
-    raw: DataFrame, user_ids: DataFrame, movie_ids: DataFrame, counter: RowCounter | None = None
+    raw: DataFrame, user_ids: DataFrame, movie_ids: DataFrame, counter: RowCounter | None = None,
+    medians: dict | None = None,
 ) -> DataFrame:
+    """``medians`` may carry the score median and, under 'algorithm_version', its most frequent value."""
     df = _mark(counter, _prepare(raw), "raw")
     df = _mark(counter, drop_exact_repeats(df), "deduplicated")
     df = df.withColumn("recommendation_date", iso_date("recommendation_date"))
-    df = fill_medians(df, median_values(df, ["recommendation_score"]))
-    df = fill_mode(df, "algorithm_version")
+    if medians is None:
+        df = fill_medians(df, median_values(df, REC_MEDIAN_COLUMNS))
+        df = fill_mode(df, "algorithm_version")
+    else:
+        df = fill_medians(df, {c: medians[c] for c in REC_MEDIAN_COLUMNS})
+        if medians.get("algorithm_version") is not None:
+            df = fill_constants(df, {"algorithm_version": medians["algorithm_version"]})
     return keep_known_parents(df, user_ids, movie_ids, counter)
 
 
-def clean_search_events(raw: DataFrame, user_ids: DataFrame, counter: RowCounter | None = None) -> DataFrame:
+def clean_search_events(
+    raw: DataFrame, user_ids: DataFrame, counter: RowCounter | None = None, medians: dict | None = None
+) -> DataFrame:
     df = _mark(counter, _prepare(raw), "raw")
     df = _mark(counter, drop_exact_repeats(df), "deduplicated")
     df = df.withColumn("search_date", iso_date("search_date"))
     df = presence_flag(df, "clicked", ["clicked_result_position"])
-    df = fill_medians(df, median_values(df, ["search_duration_seconds"]))
+    df = fill_medians(df, medians or median_values(df, SEARCH_MEDIAN_COLUMNS))
     return keep_known_parents(df, user_ids, None, counter)
 
 
 def clean_title_reviews(
-    raw: DataFrame, user_ids: DataFrame, movie_ids: DataFrame, counter: RowCounter | None = None
+    raw: DataFrame, user_ids: DataFrame, movie_ids: DataFrame, counter: RowCounter | None = None,
+    medians: dict | None = None,
 ) -> DataFrame:
     df = _mark(counter, _prepare(raw), "raw")
     df = _mark(counter, drop_exact_repeats(df), "deduplicated")
     df = df.withColumn("review_date", iso_date("review_date"))
     df = fill_constants(df, {"helpful_votes": 0.0, "total_votes": 0.0, "review_text": ""})
-    df = fill_medians(df, median_values(df, ["sentiment_score"]))
+    df = fill_medians(df, medians or median_values(df, REVIEW_MEDIAN_COLUMNS))
     return keep_known_parents(df, user_ids, movie_ids, counter)
+
+
+def dedupe_table(raw: DataFrame) -> DataFrame:
+    return drop_exact_repeats(_prepare(raw))
+
+
+def cleaning_medians(raw: dict[str, DataFrame]) -> dict[str, dict]:
+    """Every median (and the one most frequent value) the cleaning fills with, in one pass.
+
+    Each median is taken over the table's deduplicated rows (first
+    deliveries for sessions) before any parent check, as the fills require;
+    the catalogue's rating median is taken after the external-source fill.
+    """
+    titles = dedupe_titles(raw["titles"])
+    rated = with_source_ratings(titles, raw["title_ratings_ext"])
+    watch = dedupe_watch_sessions(raw["watch_sessions"])
+    recs = dedupe_table(raw["rec_events"])
+    search = dedupe_table(raw["search_events"])
+    reviews = dedupe_table(raw["title_reviews"])
+    specs = [("titles.duration_minutes", titles, "duration_minutes"),
+             ("titles.rating_after_source", rated, "rating_after_source")]
+    for table, df, cols in (
+        ("watch_sessions", watch, WATCH_MEDIAN_COLUMNS),
+        ("rec_events", recs, REC_MEDIAN_COLUMNS),
+        ("search_events", search, SEARCH_MEDIAN_COLUMNS),
+        ("title_reviews", reviews, REVIEW_MEDIAN_COLUMNS),
+    ):
+        specs += [(f"{table}.{c}", df, c) for c in cols]
+    flat = exact_medians_of(specs, modes=[("rec_events.algorithm_version", recs, "algorithm_version")])
+    out: dict[str, dict] = {}
+    for label, value in flat.items():
+        table, column = label.split(".", 1)
+        out.setdefault(table, {})[column] = value
+    return out

@@ -48,6 +48,12 @@ class ServiceData:
     def movie_ids(self) -> DataFrame:
         return cleaning.normalize_column_names(self.raw("titles")).select("movie_id")
 
+    @cached_property
+    def medians(self) -> dict[str, dict[str, float | None]]:
+        """All cleaning medians, computed together in one pass over the raw tables."""
+        names = ["titles", "title_ratings_ext", "watch_sessions", "rec_events", "search_events", "title_reviews"]
+        return cleaning.cleaning_medians({n: self.raw(n) for n in names})
+
     # cleaned tables
     @cached_property
     def subscribers(self) -> DataFrame:
@@ -55,28 +61,35 @@ class ServiceData:
 
     @cached_property
     def titles(self) -> DataFrame:
-        return cleaning.clean_titles(self.raw("titles"), self.raw("title_ratings_ext"), self._counter("titles"))
+        return cleaning.clean_titles(
+            self.raw("titles"), self.raw("title_ratings_ext"), self._counter("titles"), self.medians["titles"]
+        )
 
     @cached_property
     def watch_sessions(self) -> DataFrame:
         return cleaning.clean_watch_sessions(
-            self.raw("watch_sessions"), self.user_ids, self.movie_ids, self._counter("watch_sessions")
+            self.raw("watch_sessions"), self.user_ids, self.movie_ids, self._counter("watch_sessions"),
+            self.medians["watch_sessions"],
         )
 
     @cached_property
     def rec_events(self) -> DataFrame:
         return cleaning.clean_rec_events(
-            self.raw("rec_events"), self.user_ids, self.movie_ids, self._counter("rec_events")
+            self.raw("rec_events"), self.user_ids, self.movie_ids, self._counter("rec_events"),
+            self.medians["rec_events"],
         )
 
     @cached_property
     def search_events(self) -> DataFrame:
-        return cleaning.clean_search_events(self.raw("search_events"), self.user_ids, self._counter("search_events"))
+        return cleaning.clean_search_events(
+            self.raw("search_events"), self.user_ids, self._counter("search_events"), self.medians["search_events"]
+        )
 
     @cached_property
     def title_reviews(self) -> DataFrame:
         return cleaning.clean_title_reviews(
-            self.raw("title_reviews"), self.user_ids, self.movie_ids, self._counter("title_reviews")
+            self.raw("title_reviews"), self.user_ids, self.movie_ids, self._counter("title_reviews"),
+            self.medians["title_reviews"],
         )
 
     def cleaned(self) -> dict[str, DataFrame]:

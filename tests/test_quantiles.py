@@ -29,3 +29,17 @@ def test_empty_column_gives_none(spark):
 def test_mode_ties_go_to_smallest(spark):
     df = spark.createDataFrame([("b",), ("a",), ("b",), ("a",), ("c",), (None,), (None,), (None,)], "v string")
     assert most_frequent(df, "v") == "a"
+
+
+@pytest.mark.parametrize("max_collect", [25, 200_000])
+def test_medians_of_several_columns_in_one_pass(spark, max_collect):
+    from bingewise.operators.quantiles import exact_medians
+
+    rng = np.random.default_rng(11)
+    a = rng.normal(size=801)
+    b = rng.integers(0, 7, 801).astype(float)
+    rows = [(float(x), float(y)) for x, y in zip(a, b)] + [(None, float("nan"))]
+    df = spark.createDataFrame(rows, "a double, b double")
+    got = exact_medians(df, ["a", "b"], max_collect=max_collect)
+    assert got["a"] == pytest.approx(float(np.median(a)), abs=1e-12)
+    assert got["b"] == pytest.approx(float(np.median(b)), abs=1e-12)

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bingewise.functions.columns import iso_date
-from bingewise.operators.dedupe import drop_exact_repeats
 from bingewise.operators.encoding import one_hot_long
 from bingewise.operators.fill import nan_as_null, zero_fill_numeric
 from bingewise.operators.profile import missing_value_report as _missing_report
@@ -316,8 +315,10 @@ def churn_diagnosis_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _light_logs(data: ServiceData):
     """Deduplicated logs with parsed dates, for analyses that need no parent checks."""
-    search = drop_exact_repeats(nan_as_null(data.raw("search_events"))).withColumn("search_date", iso_date("search_date"))
-    recs = drop_exact_repeats(nan_as_null(data.raw("rec_events"))).withColumn(
+    search = cleaning.drop_repeats(nan_as_null(data.raw("search_events")), "search_events").withColumn(
+        "search_date", iso_date("search_date")
+    )
+    recs = cleaning.drop_repeats(nan_as_null(data.raw("rec_events")), "rec_events").withColumn(
         "recommendation_date", iso_date("recommendation_date")
     )
     watch = cleaning.dedupe_watch_sessions(data.raw("watch_sessions")).withColumn("watch_date", iso_date("watch_date"))

@@ -15,16 +15,27 @@ def drop_exact_repeats(df: DataFrame) -> DataFrame:
     return df.dropDuplicates()
 
 
-def keep_earliest_per_key(df: DataFrame, key: str, order_col: str) -> DataFrame:
+def drop_repeats_by_key(df: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per key, for tables whose rows with equal keys are copies.
+
+    Where repeated keys only ever come from repeated rows, deduplicating on
+    the key gives exactly the rows of a whole-row distinct, but lets Catalyst
+    prune every column the rest of the plan does not read (a whole-row
+    distinct must read and shuffle all of them). Each key is reduced
+    map-side before the shuffle.
+    """
+    return df.dropDuplicates(keys)
+
+
+def keep_earliest_per_key(df: DataFrame, key: str, order_col: str, tie_breakers: list[str] | None = None) -> DataFrame:
     """One row per ``key``: the row with the smallest ``order_col``.
 
-    For near-unique keys such as session ids (a handful of deliveries per
-    key): one shuffle on the key, one sort inside each partition, and the
-    first row of each key kept. Ties on ``order_col`` resolve by the other
-    columns, so reruns keep the same row. (A struct ``min`` aggregate would
-    plan a sort on both sides of the shuffle, since Spark's hash aggregate
-    cannot hold struct buffers.)
+    A row-number window with a group limit: Spark keeps each key's first row
+    map-side (a partial group limit) before the shuffle on the key, and the
+    plan reads only the columns used downstream. Rows tied on
+    ``order_col`` must be copies, or be ordered by ``tie_breakers``, for the
+    pick to be repeatable. Meant for near-unique keys such as session ids.
     """
-    others = [c for c in df.columns if c not in (key, order_col)]
-    first = Window.partitionBy(key).orderBy(F.col(order_col).asc(), *[F.col(c).asc() for c in others])
+    order = [F.col(order_col).asc()] + [F.col(c).asc() for c in tie_breakers or []]
+    first = Window.partitionBy(key).orderBy(*order)
     return df.withColumn("_n", F.row_number().over(first)).where(F.col("_n") == 1).drop("_n")

@@ -8,8 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bingewise.operators.dedupe import drop_exact_repeats
 from bingewise.operators.fill import nan_as_null
+from bingewise.plans.cleaning import drop_repeats
 
 QUANTILE_ACCURACY = 10_000  # rank error at most n / 10,000
 HLL_LG_K = 14  # about 0.8% relative standard error; small counts are kept exactly
@@ -42,7 +42,7 @@ def approx_median_fills(tables: dict[str, DataFrame]) -> DataFrame:
     parts = []
     for table in dict.fromkeys(t for t, _ in MEDIAN_FILL_COLUMNS):
         cols = [c for t, c in MEDIAN_FILL_COLUMNS if t == table]
-        deduped = drop_exact_repeats(nan_as_null(tables[table]))
+        deduped = drop_repeats(nan_as_null(tables[table]), table)
         aggs = []
         for c in cols:
             aggs += [F.count(c).alias(f"n_{c}"), F.percentile_approx(c, 0.5, QUANTILE_ACCURACY).alias(f"m_{c}")]

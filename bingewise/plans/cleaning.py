@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bingewise.functions.columns import iso_date, multi_format_date, plain_decimal
-from bingewise.operators.dedupe import drop_exact_repeats, keep_earliest_per_key
+from bingewise.operators.dedupe import drop_repeats_by_key, keep_earliest_per_key
 from bingewise.operators.fill import (
     drop_columns,
     fill_constants,
@@ -37,6 +37,27 @@ def _prepare(raw: DataFrame) -> DataFrame:
     return nan_as_null(normalize_column_names(raw))
 
 
+# Keys of the exports: rows equal in these columns are copies of one another,
+# so dropping repeats by key equals dropping exact repeated rows. (Sessions are
+# the exception: a session is delivered again with a later ``logged_at``.)
+TABLE_KEYS = {
+    "subscribers": ["user_id"],
+    "titles": ["movie_id"],
+    "rec_events": ["recommendation_id"],
+    "search_events": ["search_id"],
+    "title_reviews": ["review_id"],
+}
+
+
+# Columns whose equality makes two rows copies, for every export.
+COPY_KEYS = {**TABLE_KEYS, "watch_sessions": ["session_id", "logged_at"]}
+
+
+def drop_repeats(df: DataFrame, table: str) -> DataFrame:
+    """Exact repeated rows of an export count once (deduplicated on its copy key)."""
+    return drop_repeats_by_key(df, COPY_KEYS[table])
+
+
 def _mark(counter: RowCounter | None, df: DataFrame, point: str, **extra) -> DataFrame:
     return counter.mark(df, point, **extra) if counter else df
 
@@ -55,7 +76,7 @@ def eligible_user_ids(raw_subscribers: DataFrame) -> DataFrame:
 
 def clean_subscribers(raw: DataFrame, counter: RowCounter | None = None) -> DataFrame:
     df = _mark(counter, _prepare(raw), "raw")
-    df = drop_exact_repeats(df)
+    df = drop_repeats(df, "subscribers")
     age_ok = F.coalesce(F.col("age") > 0, F.lit(False))
     hh_ok = F.coalesce(F.col("household_size") > 0, F.lit(False))
     spend_ok = F.coalesce(F.col("monthly_spend") >= 0, F.lit(False))
@@ -82,7 +103,7 @@ TITLE_COLUMNS = [
 
 
 def dedupe_titles(raw: DataFrame) -> DataFrame:
-    return drop_exact_repeats(_prepare(raw))
+    return drop_repeats(_prepare(raw), "titles")
 
 
 def external_rating_lookup(ratings_ext: DataFrame) -> DataFrame:
@@ -115,7 +136,7 @@ def clean_titles(
 ) -> DataFrame:
     """``medians`` may carry precomputed 'duration_minutes' and 'rating_after_source' medians."""
     df = _mark(counter, _prepare(raw), "raw")
-    df = _mark(counter, drop_exact_repeats(df), "deduplicated")
+    df = _mark(counter, drop_repeats(df, "titles"), "deduplicated")
     df = presence_flag(df, "is_series", ["number_of_seasons", "number_of_episodes"])
     df = drop_columns(df, ["production_budget", "box_office_revenue"])
     df = fill_constants(df, {"genre_secondary": "None"})
@@ -229,7 +250,7 @@ def clean_rec_events(
 ) -> DataFrame:
     """``medians`` may carry the score median and, under 'algorithm_version', its most frequent value."""
     df = _mark(counter, _prepare(raw), "raw")
-    df = _mark(counter, drop_exact_repeats(df), "deduplicated")
+    df = _mark(counter, drop_repeats(df, "rec_events"), "deduplicated")
     df = df.withColumn("recommendation_date", iso_date("recommendation_date"))
     if medians is None:
         df = fill_medians(df, median_values(df, REC_MEDIAN_COLUMNS))
@@ -245,7 +266,7 @@ def clean_search_events(
     raw: DataFrame, user_ids: DataFrame, counter: RowCounter | None = None, medians: dict | None = None
 ) -> DataFrame:
     df = _mark(counter, _prepare(raw), "raw")
-    df = _mark(counter, drop_exact_repeats(df), "deduplicated")
+    df = _mark(counter, drop_repeats(df, "search_events"), "deduplicated")
     df = df.withColumn("search_date", iso_date("search_date"))
     df = presence_flag(df, "clicked", ["clicked_result_position"])
     df = fill_medians(df, medians or median_values(df, SEARCH_MEDIAN_COLUMNS))
@@ -257,15 +278,15 @@ def clean_title_reviews(
     medians: dict | None = None,
 ) -> DataFrame:
     df = _mark(counter, _prepare(raw), "raw")
-    df = _mark(counter, drop_exact_repeats(df), "deduplicated")
+    df = _mark(counter, drop_repeats(df, "title_reviews"), "deduplicated")
     df = df.withColumn("review_date", iso_date("review_date"))
     df = fill_constants(df, {"helpful_votes": 0.0, "total_votes": 0.0, "review_text": ""})
     df = fill_medians(df, medians or median_values(df, REVIEW_MEDIAN_COLUMNS))
     return keep_known_parents(df, user_ids, movie_ids, counter)
 
 
-def dedupe_table(raw: DataFrame) -> DataFrame:
-    return drop_exact_repeats(_prepare(raw))
+def dedupe_table(raw: DataFrame, table: str) -> DataFrame:
+    return drop_repeats(_prepare(raw), table)
 
 
 def cleaning_medians(raw: dict[str, DataFrame]) -> dict[str, dict]:
@@ -278,9 +299,9 @@ def cleaning_medians(raw: dict[str, DataFrame]) -> dict[str, dict]:
     titles = dedupe_titles(raw["titles"])
     rated = with_source_ratings(titles, raw["title_ratings_ext"])
     watch = dedupe_watch_sessions(raw["watch_sessions"])
-    recs = dedupe_table(raw["rec_events"])
-    search = dedupe_table(raw["search_events"])
-    reviews = dedupe_table(raw["title_reviews"])
+    recs = dedupe_table(raw["rec_events"], "rec_events")
+    search = dedupe_table(raw["search_events"], "search_events")
+    reviews = dedupe_table(raw["title_reviews"], "title_reviews")
     specs = [("titles.duration_minutes", titles, "duration_minutes"),
              ("titles.rating_after_source", rated, "rating_after_source")]
     for table, df, cols in (

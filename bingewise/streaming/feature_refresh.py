@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bingewise.functions.columns import iso_date, ratio, snapshot_date
-from bingewise.operators.dedupe import drop_exact_repeats, keep_earliest_per_key
+from bingewise.operators.dedupe import drop_repeats_by_key, keep_earliest_per_key
 from bingewise.operators.fill import nan_as_null
 from bingewise.operators.quantiles import quantiles_from_counts
 from bingewise.plans.features import CHURN_FEATURE_COLUMNS
@@ -83,7 +83,7 @@ class ChurnFeatureRefresh:
     def new_rows(self, log: str, batch: DataFrame) -> DataFrame:
         rows = nan_as_null(batch)
         key = LOG_KEYS[log]
-        rows = keep_earliest_per_key(rows, key, "logged_at") if log == "watch_sessions" else drop_exact_repeats(rows)
+        rows = keep_earliest_per_key(rows, key, "logged_at") if log == "watch_sessions" else drop_repeats_by_key(rows, [key])
         seen = self._dir(log, "seen")
         if path_exists(self.spark, seen):
             rows = rows.join(read_appended(self.spark, seen, f"{key} string, batch bigint").select(key), key, "left_anti")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bingewise.functions.columns import iso_date
-from bingewise.operators.dedupe import drop_exact_repeats
+from bingewise.operators.dedupe import drop_repeats_by_key
 from bingewise.operators.fill import nan_as_null
 from bingewise.sources.schemas import REC_EVENTS, SEARCH_EVENTS
 from bingewise.sources.sinks import path_exists
@@ -22,7 +22,11 @@ from bingewise.streaming.state import committed_version, latest_committed, read_
 
 
 class KeyedSummaryStream:
-    """Dedupe by an id across batches, then fold per-group sums into state."""
+    """Dedupe by an id across batches, then fold per-group sums into state.
+
+    Rows equal in the id are copies, so dropping repeated ids drops exactly
+    the repeated rows, within a batch and against the ids already seen.
+    """
 
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType, id_col: str, state_schema: str):
         self.spark = spark
@@ -41,7 +45,7 @@ class KeyedSummaryStream:
         raise NotImplementedError
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        rows = drop_exact_repeats(nan_as_null(batch))
+        rows = drop_repeats_by_key(nan_as_null(batch), [self.id_col])
         if path_exists(self.spark, self.seen_dir):
             seen = read_appended(self.spark, self.seen_dir, f"{self.id_col} string, batch bigint")
             rows = rows.join(seen.select(self.id_col), self.id_col, "left_anti")

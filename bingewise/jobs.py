@@ -7,6 +7,7 @@ lineage of long plans."""
 
 from __future__ import annotations
 
+import hashlib
 import logging
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -308,8 +309,8 @@ def churn_diagnosis_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "summary": diagnosis.diagnosis_summary(tenure, bounce, search_failure),
         "bounce_reference": diagnosis.bounce_reference(bounce),
     }
-    arts = _latest_artifacts(spark, data_dir)
-    tables["top_drivers"] = diagnosis.importance_top(modelling.stored_importances(spark, arts.folder))
+    folder = _latest_training_run(spark, data_dir)
+    tables["top_drivers"] = diagnosis.importance_top(modelling.stored_importances(spark, folder))
     return _write_report(spark, "churn_diagnosis_report", tables)
 
 
@@ -512,21 +513,31 @@ def segment_pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
 TRAINING_JOB = "train_churn_model"
 
 
+def _training_job(data_dir: str) -> str:
+    """Training runs are kept per data folder, so scoring never mixes data sets."""
+    digest = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return f"{TRAINING_JOB}/data={digest}"
+
+
 def train_churn_model(spark: SparkSession, data_dir: str, n_trees: int = 1000, out_dir: str | None = None) -> DataFrame:
     """The whole training job; artifacts go to a new run folder."""
     feats = ServiceData(spark, data_dir).features
-    folder = out_dir or new_run_dir(spark, TRAINING_JOB)
+    folder = out_dir or new_run_dir(spark, _training_job(data_dir))
     return modelling.train_churn_model(feats, folder, n_trees=n_trees).metrics
 
 
-def _latest_artifacts(spark: SparkSession, data_dir: str) -> modelling.ChurnArtifacts:
-    """The newest stored training run; trains one first when none exists yet."""
-    root = f"{shared_dir(spark)}/bingewise/{TRAINING_JOB}"
+def _latest_training_run(spark: SparkSession, data_dir: str) -> str:
+    """Folder of the newest stored training run; trains one first when none exists yet."""
+    root = f"{shared_dir(spark)}/bingewise/{_training_job(data_dir)}"
     folder = latest_run(spark, root)
     if folder is None:
-        folder = new_run_dir(spark, TRAINING_JOB)
+        folder = new_run_dir(spark, _training_job(data_dir))
         modelling.train_churn_model(ServiceData(spark, data_dir).features, folder)
-    return modelling.load_artifacts(spark, folder)
+    return folder
+
+
+def _latest_artifacts(spark: SparkSession, data_dir: str) -> modelling.ChurnArtifacts:
+    return modelling.load_artifacts(spark, _latest_training_run(spark, data_dir))
 
 
 def score_churn_targets(
@@ -549,12 +560,12 @@ def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def importance_rank_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored metrics to four decimals and importances ranked 1..n, as one table."""
-    arts = _latest_artifacts(spark, data_dir)
-    metrics = spark.read.parquet(f"{arts.folder}/metrics").select(
+    folder = _latest_training_run(spark, data_dir)
+    metrics = spark.read.parquet(f"{folder}/metrics").select(
         F.lit("metric").alias("table"), F.col("metric").alias("name"),
         F.format_string("%.4f", "value").alias("value"), F.lit(None).cast("int").alias("rank"),
     )
-    imps = modelling.stored_importances(spark, arts.folder)
+    imps = modelling.stored_importances(spark, folder)
     order = Window.orderBy(F.col("importance").desc(), F.col("feature").asc())
     ranked = imps.select(
         F.lit("importance").alias("table"), F.col("feature").alias("name"),
@@ -564,8 +575,8 @@ def importance_rank_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def diag_importance_top(spark: SparkSession, data_dir: str) -> DataFrame:
-    arts = _latest_artifacts(spark, data_dir)
-    return diagnosis.importance_top(modelling.stored_importances(spark, arts.folder))
+    folder = _latest_training_run(spark, data_dir)
+    return diagnosis.importance_top(modelling.stored_importances(spark, folder))
 
 
 def logistic_enet_churn(spark: SparkSession, data_dir: str) -> DataFrame:

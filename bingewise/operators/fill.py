@@ -99,3 +99,30 @@ def sanitize_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
         else:
             out.append(F.col(c))
     return df.select(*out)
+
+
+def fill_remaining(df: DataFrame, skip: tuple[str, ...] = (), text: str = "Unknown") -> tuple[DataFrame, bool]:
+    """Catch-all: missing numbers take their column's exact median, missing text ``text``.
+
+    Columns in ``skip`` are left alone (for example a rating filled by a later
+    step). Returns the filled frame and whether any value was missing.
+    """
+    numeric = [f.name for f in df.schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType)) and f.name not in skip]
+    strings = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType) and f.name not in skip]
+    gaps = df.agg(*[F.sum(F.col(c).isNull().cast("long")).alias(c) for c in numeric + strings]).first() if numeric + strings else None
+    caught = [c for c in numeric + strings if gaps and (gaps[c] or 0) > 0]
+    medians = exact_medians(df, [c for c in numeric if c in caught])
+    out = fill_medians(df, medians)
+    out = fill_constants(out, {c: text for c in strings if c in caught})
+    return out, bool(caught)
+
+
+def drop_incomplete_rows(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Listwise deletion: rows with a NULL (or NaN) in any of ``columns`` go."""
+    return df.na.drop(how="any", subset=columns)
+
+
+def drop_columns_with_nulls(df: DataFrame) -> DataFrame:
+    """Columns holding any NULL are dropped (one aggregate pass to find them)."""
+    counts = df.agg(*[F.sum(F.col(c).isNull().cast("long")).alias(c) for c in df.columns]).first()
+    return df.drop(*[c for c in df.columns if (counts[c] or 0) > 0])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import os
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -61,3 +62,26 @@ def read_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_
     if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
         return reader.option("pathGlobFilter", hpath.getName()).parquet(hpath.getParent().toString())
     return reader.parquet(path)
+
+
+def run_sql(spark: SparkSession, tables: dict[str, DataFrame], sql: str, env_var: str | None = None) -> DataFrame:
+    """Run SQL text over the given tables, registered as temporary views under their names.
+
+    When ``env_var`` names a set environment variable, its text replaces
+    ``sql``, so a deployment can swap the query without a code change.
+    """
+    text = os.environ.get(env_var, "") if env_var else ""
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(text or sql)
+
+
+def head_sample(df: DataFrame, n: int, order_by: list[str]) -> DataFrame:
+    """The first ``n`` rows in a stated order (a bounded top-k, repeatable)."""
+    return df.orderBy(*order_by).limit(n)
+
+
+def items_with_sessions(items: DataFrame, sessions: DataFrame, key: str = "movie_id") -> DataFrame:
+    """Every item left-joined to its sessions; the session's copy of the key is kept renamed."""
+    right = sessions.withColumnRenamed(key, f"session_{key}")
+    return items.join(right, items[key] == right[f"session_{key}"], "left")

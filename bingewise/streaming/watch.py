@@ -98,16 +98,27 @@ class WatchStream:
     def stored_sessions(self) -> DataFrame:
         return read_appended(self.spark, self.sessions_dir, SESSION_SCHEMA + ", batch bigint").select(*SESSION_COLUMNS)
 
+    def stored_on_days(self, days: list) -> DataFrame:
+        """Stored sessions of the given watch days only (the store is partitioned by day)."""
+        known = [d for d in days if d is not None]
+        cond = F.col("watch_date").isin(known) if known else F.lit(False)
+        if any(d is None for d in days):
+            cond = cond | F.col("watch_date").isNull()
+        return self.stored_sessions().where(cond)
+
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        firsts = first_deliveries(batch)
+        firsts = first_deliveries(batch).checkpoint(eager=True)
         if path_exists(self.spark, self.sessions_dir):
-            firsts = firsts.join(self.stored_sessions().select("session_id"), "session_id", "left_anti")
+            # A redelivery carries its session's watch day, so only those days'
+            # partitions of the store need reading (one row per calendar day here).
+            days = [r[0] for r in firsts.select("watch_date").distinct().collect()]
+            firsts = firsts.join(self.stored_on_days(days).select("session_id"), "session_id", "left_anti")
         new = firsts.checkpoint(eager=True)
         if committed_version(self.spark, self.state_dir, batch_id) is None:
             prev_path = latest_committed(self.spark, self.state_dir, before=batch_id)
             prev = self.spark.read.parquet(prev_path) if prev_path else self.spark.createDataFrame([], STATE_SCHEMA)
             write_version(merge_user_state(prev, user_delta(new)), self.state_dir, batch_id)
-        new.write.mode("append").parquet(f"{self.sessions_dir}/batch={batch_id}")
+        new.write.mode("append").partitionBy("watch_date").parquet(f"{self.sessions_dir}/batch={batch_id}")
         self.emit_final_days(batch_id)
 
     def emit_final_days(self, batch_id: int) -> None:

@@ -148,3 +148,31 @@ def test_generic_clean_matches_pandas(spark, odd_dir):
     g = got.toPandas()
     for c in numeric:
         assert g[c].astype(float).sum() == pytest.approx(joined[c].astype(float).sum(), rel=1e-9)
+
+
+def test_catch_all_and_null_column_helpers(spark):
+    from bingewise.operators.fill import drop_columns_with_nulls, drop_incomplete_rows, fill_remaining
+
+    df = spark.createDataFrame([(1.0, None, "a", 5.0), (None, "x", None, 7.0), (3.0, "y", "b", None)],
+                               "a double, b string, c string, rating double")
+    out, caught = fill_remaining(df, skip=("rating",))
+    rows = out.orderBy("b").collect()
+    assert caught and [r.a for r in out.collect()].count(2.0) == 1
+    assert {r.b for r in rows} == {"Unknown", "x", "y"} and out.where("rating IS NULL").count() == 1
+    assert drop_incomplete_rows(df, ["a", "c"]).count() == 2
+    assert drop_columns_with_nulls(df).columns == []
+
+
+def test_run_sql_and_head_sample(spark):
+    import os
+
+    from bingewise.sources.tables import head_sample, run_sql
+
+    df = spark.createDataFrame([(3, "c"), (1, "a"), (2, "b")], "k int, v string")
+    assert [r.v for r in run_sql(spark, {"things": df}, "SELECT v FROM things ORDER BY k").collect()] == ["a", "b", "c"]
+    os.environ["BINGEWISE_TEST_SQL"] = "SELECT count(*) AS n FROM things"
+    try:
+        assert run_sql(spark, {"things": df}, "SELECT 1", env_var="BINGEWISE_TEST_SQL").first().n == 3
+    finally:
+        del os.environ["BINGEWISE_TEST_SQL"]
+    assert [r.k for r in head_sample(df, 2, ["k"]).collect()] == [1, 2]

@@ -6,9 +6,13 @@ micro-batch goes through ``foreachBatch``, which
 1. keeps each session's first delivery in the batch (earliest ``logged_at``)
    and drops sessions already stored (a left-anti join on ``session_id``);
 2. folds the new sessions into the per-user state (a new committed version);
-3. appends them to the session store;
-4. emits the daily title views of every day whose three-day lateness
-   allowance has passed on the stream's own clock (latest ``logged_at``).
+3. appends them to the session store, one folder per watch day, written
+   through a rebalance so a batch leaves few files per day and a hot day
+   is split over several writers;
+4. advances the stream's own clock (latest ``logged_at`` seen, a one-row
+   versioned state, so no batch rescans the store for it);
+5. emits the daily title views of every day whose three-day lateness
+   allowance has passed on that clock, reading only those days' folders.
 
 The streaming checkpoint records which batches finished; a batch replayed
 after a crash finds its sessions already stored (so they are not stored
@@ -37,6 +41,7 @@ SESSION_SCHEMA = (
 )
 STATE_SCHEMA = "user_id string, sessions bigint, minutes double, last_watch_date date, last_logged_at timestamp"
 DAILY_SCHEMA = "watch_date date, movie_id string, sessions bigint, viewers bigint, minutes double"
+CLOCK_SCHEMA = "clock timestamp"
 SESSION_COLUMNS = [c.split()[0] for c in SESSION_SCHEMA.split(", ")]
 
 
@@ -91,6 +96,7 @@ class WatchStream:
         self.sessions_dir = f"{self.root}/sessions"
         self.state_dir = f"{self.root}/user_state"
         self.daily_dir = f"{self.root}/daily_views"
+        self.clock_dir = f"{self.root}/clock"
         self.checkpoint_dir = f"{self.root}/_checkpoint"
         self.lateness_days = lateness_days
 
@@ -112,19 +118,34 @@ class WatchStream:
             # A redelivery carries its session's watch day, so only those days'
             # partitions of the store need reading (one row per calendar day here).
             days = [r[0] for r in firsts.select("watch_date").distinct().collect()]
-            firsts = firsts.join(self.stored_on_days(days).select("session_id"), "session_id", "left_anti")
-        new = firsts.checkpoint(eager=True)
+            firsts_new = firsts.join(self.stored_on_days(days).select("session_id"), "session_id", "left_anti")
+        else:
+            firsts_new = firsts
+        new = firsts_new.checkpoint(eager=True)
         if committed_version(self.spark, self.state_dir, batch_id) is None:
             prev_path = latest_committed(self.spark, self.state_dir, before=batch_id)
             prev = self.spark.read.parquet(prev_path) if prev_path else self.spark.createDataFrame([], STATE_SCHEMA)
             write_version(merge_user_state(prev, user_delta(new)), self.state_dir, batch_id)
-        new.write.mode("append").partitionBy("watch_date").parquet(f"{self.sessions_dir}/batch={batch_id}")
-        self.emit_final_days(batch_id)
-
-    def emit_final_days(self, batch_id: int) -> None:
+        (
+            new.hint("rebalance", "watch_date")
+            .write.mode("append").partitionBy("watch_date")
+            .parquet(f"{self.sessions_dir}/batch={batch_id}")
+        )
+        clock = self.advance_clock(firsts, batch_id)
+        self.emit_final_days(clock, batch_id)
+
+    def advance_clock(self, firsts: DataFrame, batch_id: int):
+        """Latest ``logged_at`` seen up to this batch; a replayed batch reuses its committed value."""
+        done = committed_version(self.spark, self.clock_dir, batch_id)
+        if done is None:
+            prev_path = latest_committed(self.spark, self.clock_dir, before=batch_id)
+            prev = self.spark.read.parquet(prev_path) if prev_path else self.spark.createDataFrame([], CLOCK_SCHEMA)
+            seen = firsts.agg(F.max("logged_at").alias("clock"))
+            done = write_version(prev.unionByName(seen).agg(F.max("clock").alias("clock")), self.clock_dir, batch_id)
+        return self.spark.read.parquet(done).first()[0]
+
+    def emit_final_days(self, clock, batch_id: int) -> None:
         """Append the views of days whose allowance has passed and that were not emitted yet."""
-        stored = self.stored_sessions()
-        clock = stored.agg(F.max("logged_at")).first()[0]
         if clock is None:
             return
         last_final = (clock - _dt.timedelta(days=self.lateness_days + 1)).date()
@@ -133,7 +154,7 @@ class WatchStream:
         days = F.col("watch_date") <= F.lit(last_final)
         if done_until is not None:
             days = days & (F.col("watch_date") > F.lit(done_until))
-        todo = counted_for_daily(stored.where(days), self.lateness_days)
+        todo = counted_for_daily(self.stored_sessions().where(days), self.lateness_days)
         if not todo.isEmpty():
             daily_views(todo).write.mode("append").parquet(f"{self.daily_dir}/batch={batch_id}")
 

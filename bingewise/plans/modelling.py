@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bingewise.operators.fill import sanitize_matrix, zero_fill_numeric
+from bingewise.operators.fitting import fit_model
 from bingewise.operators.ranking import hashed_rank
 from bingewise.operators.scaling import apply_scaler, fit_population_scaler, stats_frame, stats_from_frame
 from bingewise.operators.smote import smote
@@ -233,10 +234,10 @@ def train_churn_model(
     test_s = apply_scaler(test, stats).checkpoint(eager=True)
     balanced = smote(train_s, MODEL_FEATURES, LABEL, KEY, ratio=minority_ratio, k=5, seed=seed)
     fit_input = assemble(with_class_weights(balanced), MODEL_FEATURES).checkpoint(eager=True)
-    forest = RandomForestClassifier(
+    forest = fit_model(RandomForestClassifier(
         featuresCol="features", labelCol=LABEL, weightCol="weight", numTrees=n_trees, maxDepth=max_depth,
         featureSubsetStrategy="sqrt", seed=seed, cacheNodeIds=True, checkpointInterval=10,
-    ).fit(fit_input)
+    ), fit_input)
     scored = forest.transform(assemble(test_s, MODEL_FEATURES)).withColumn(
         "predicted", threshold_class(class_probability("probability", 0), threshold)
     )
@@ -330,10 +331,10 @@ def logistic_enet(train: DataFrame, test: DataFrame, names: list[str] | None = N
     spark = train.sparkSession
     names = names or MODEL_FEATURES
     n = train.count()
-    model = LogisticRegression(
+    model = fit_model(LogisticRegression(
         featuresCol="features", labelCol=LABEL, elasticNetParam=l1_share,
         regParam=1.0 / (inverse_strength * max(n, 1)), standardization=False, maxIter=200,
-    ).fit(assemble(train, names))
+    ), assemble(train, names))
     scored = model.transform(assemble(test, names)).withColumn("predicted", F.col("prediction").cast("int"))
     acc = classification_metrics(scored).where("metric = 'accuracy'").first()
     log.info("elastic-net logistic regression: test accuracy %s", acc["value"] if acc else None)
@@ -357,10 +358,10 @@ def logistic_inactive(features: DataFrame, labels: DataFrame) -> DataFrame:
     stats = fit_population_scaler(usable, numeric)
     fit_input = assemble(with_class_weights(apply_scaler(usable, stats), "inactive"), numeric)
     n = usable.count()
-    model = LogisticRegression(
+    model = fit_model(LogisticRegression(
         featuresCol="features", labelCol="inactive", weightCol="weight", regParam=1.0 / max(n, 1),
         standardization=False, maxIter=200,
-    ).fit(fit_input)
+    ), fit_input)
     scored = model.transform(assemble(apply_scaler(usable, stats), numeric)).select(
         KEY, class_probability("probability", 1).alias("inactive_probability")
     )
@@ -370,10 +371,10 @@ def logistic_inactive(features: DataFrame, labels: DataFrame) -> DataFrame:
 def boosted_trees(train: DataFrame, test: DataFrame, rounds: int = 500, depth: int = 6, step: float = 0.05, seed: int = 42) -> DataFrame:
     """Gradient-boosted trees; test metrics at the default and the 0.4 rule."""
     spark = train.sparkSession
-    model = GBTClassifier(
+    model = fit_model(GBTClassifier(
         featuresCol="features", labelCol=LABEL, maxIter=rounds, maxDepth=depth, stepSize=step, seed=seed,
         cacheNodeIds=True, checkpointInterval=10,
-    ).fit(assemble(train, MODEL_FEATURES).checkpoint(eager=True))
+    ), assemble(train, MODEL_FEATURES).checkpoint(eager=True))
     scored = model.transform(assemble(test, MODEL_FEATURES))
     rules = {
         "default": F.when(class_probability("probability", 1) > 0.5, 1).otherwise(0),
@@ -412,8 +413,8 @@ def _binary_report(scored: DataFrame, extra: list[tuple[str, float]] | None = No
 def inactive_forest(summary: DataFrame, n_trees: int = 50, seed: int = 42, test_share: float = 0.2) -> DataFrame:
     """Random forest predicting inactivity from the activity summary."""
     numeric, train, test = _activity_parts(summary, seed, test_share)
-    model = RandomForestClassifier(featuresCol="features", labelCol="inactive", numTrees=n_trees, seed=seed).fit(
-        assemble(train, numeric)
+    model = fit_model(RandomForestClassifier(featuresCol="features", labelCol="inactive", numTrees=n_trees, seed=seed),
+        assemble(train, numeric),
     )
     scored = model.transform(assemble(test, numeric)).withColumn("predicted", F.col("prediction").cast("int"))
     return _binary_report(scored, [("test_rows", float(test.count()))])
@@ -434,9 +435,9 @@ def inactive_mlp(summary: DataFrame, seed: int = 42, test_share: float = 0.2, ep
         reps = max(1, round(max(counts.values()) / counts[minority]))
         copies = F.when(F.col("inactive") == minority, F.lit(reps)).otherwise(F.lit(1))
         train_s = train_s.withColumn("_copy", F.explode(F.sequence(F.lit(1), copies))).drop("_copy")
-    model = MultilayerPerceptronClassifier(
+    model = fit_model(MultilayerPerceptronClassifier(
         featuresCol="features", labelCol="inactive", layers=[len(numeric), 32, 16, 2], maxIter=epochs, seed=seed
-    ).fit(assemble(train_s, numeric))
+    ), assemble(train_s, numeric))
     scored = model.transform(assemble(test_s, numeric)).withColumn(
         "predicted", F.when(class_probability("probability", 1) > 0.5, 1).otherwise(0)
     )

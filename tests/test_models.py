@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bingewise import jobs
+from bingewise.operators.fitting import fit_model
 from bingewise.operators.ranking import hashed_rank
 from bingewise.plans import exploration, modelling, segments
 from bingewise.plans.pipeline import ServiceData
@@ -162,6 +163,20 @@ def test_forest_trains_with_a_small_minority_and_missing_columns_score_as_zero(s
     assert scored.where((F.col("churn_probability_pct") < 0) | (F.col("churn_probability_pct") > 100)).count() == 0
 
 
+def test_models_fitted_after_an_observation_still_score(spark):
+    from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.sql import Observation
+
+    rows = spark.range(120).select((F.col("id") % 7).cast("double").alias("a"), (F.col("id") % 2).cast("double").alias("label"))
+    seen = Observation("rows_before_fit")
+    rows.observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get["n"] == 120
+    data = VectorAssembler(inputCols=["a"], outputCol="features").transform(rows)
+    for estimator in (LogisticRegression(maxIter=5), RandomForestClassifier(numTrees=3, seed=1)):
+        assert fit_model(estimator, data).transform(data).count() == 120
+
+
 def test_loading_missing_artifacts_fails(spark):
     with pytest.raises(FileNotFoundError):
         modelling.load_artifacts(spark, os.path.join(tempfile.mkdtemp(), "nothing-here"))

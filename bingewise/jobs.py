@@ -486,15 +486,22 @@ def smote_oversample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_users_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Segments per user; the scaler, centres and segment order are stored."""
-    feats = ServiceData(spark, data_dir).features
+    """Segments per user; the scaler, centres and segment order are stored.
+
+    The feature table (one row per user) is checkpointed once, so the scaler,
+    the k-means fit and the assignment read it instead of each rebuilding it
+    from the raw logs.
+    """
+    ensure_checkpoint_dir(spark)
+    feats = ServiceData(spark, data_dir).features.checkpoint(eager=True)
     model = segments.fit_segments(feats, k=4, seed=42)
     model.save(spark, new_run_dir(spark, "segment_users_kmeans"))
     return model.assign(zero_fill_numeric(feats))
 
 
 def segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    feats = ServiceData(spark, data_dir).features
+    ensure_checkpoint_dir(spark)
+    feats = ServiceData(spark, data_dir).features.checkpoint(eager=True)
     model = segments.fit_segments(feats, k=4, seed=42)
     profile = segments.segment_profile(model.assign(zero_fill_numeric(feats)), feats)
     path = write_parquet(profile, f"{new_run_dir(spark, 'segment_profile')}/segment_profile")

@@ -15,7 +15,7 @@ makes the result exact.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -109,7 +109,7 @@ def _beginnings(docs: DataFrame, size: int, percent: int, counts: np.ndarray) ->
 
 
 def _fragments(docs: DataFrame, size: int, counts: np.ndarray) -> DataFrame:
-    """``(key, n, fragment, ngrams)``: the set of each text cut along the global order."""
+    """``(key, fragment, ngrams)``: the set of each text cut along the global order."""
     order = np.argsort(counts, kind="stable")
     share = np.cumsum(counts[order])
     fragment_of = np.zeros(BUCKETS, dtype=np.int64)
@@ -122,21 +122,44 @@ def _fragments(docs: DataFrame, size: int, counts: np.ndarray) -> DataFrame:
             for key, text in zip(batch["key"], batch["text"], strict=True):
                 ngrams = ngram_set(text, size, hashes)
                 parts = fragment_of[_bucket(ngrams)]
-                rows += [(key, len(ngrams), int(p), ngrams[parts == p].view(np.int64)) for p in np.unique(parts)]
-            yield pd.DataFrame(rows, columns=["key", "n", "fragment", "ngrams"])
+                rows += [(key, int(p), ngrams[parts == p].view(np.int64)) for p in np.unique(parts)]
+            yield pd.DataFrame(rows, columns=["key", "fragment", "ngrams"])
 
     key_type = docs.schema["key"].dataType.simpleString()
-    return docs.select("key", "text").mapInPandas(cut, f"key {key_type}, n long, fragment int, ngrams array<long>")
+    return docs.select("key", "text").mapInPandas(cut, f"key {key_type}, fragment int, ngrams array<long>")
 
 
-def _similar(pairs: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
-    """Those ``(a, b)`` pairs whose overlap, summed over fragments, is large enough."""
-    left = fragments.select(F.col("key").alias("a"), F.col("n").alias("n_a"), "fragment", F.col("ngrams").alias("of_a"))
-    right = fragments.select(F.col("key").alias("b"), F.col("n").alias("n_b"), "fragment", F.col("ngrams").alias("of_b"))
-    met = pairs.join(left, "a").join(right, ["b", "fragment"])
-    partial = met.select("a", "b", "n_a", "n_b", F.size(F.array_intersect("of_a", "of_b")).alias("shared"))
+def _with_keys(docs: DataFrame, keys: DataFrame, most_sent: int = 200_000) -> DataFrame:
+    """The rows of ``docs`` with one of the keys; up to ``most_sent`` keys go to the texts, more meet them in a shuffle."""
+    few = keys.limit(most_sent + 1).count() <= most_sent
+    return docs.join(F.broadcast(keys) if few else keys, "key", "left_semi")
+
+
+def _similar(pairs: DataFrame, classes: DataFrame, docs: DataFrame, cut: Callable, percent: int) -> DataFrame:
+    """Those ``(a, b)`` pairs whose overlap, summed over fragments, is large enough.
+
+    The beginnings of the sets are compared first. What two sets share is at most
+    the shared part of their beginnings and what follows the beginning that ends
+    first; this leaves few pairs to count in full.
+    """
+    enough = (100 + percent) * F.col("shared") >= percent * (F.col("n_a") + F.col("n_b"))
+    left, right = (
+        classes.select(F.col("key").alias(x), F.col("n").alias(f"n_{x}"), F.col("ngrams").alias(f"of_{x}")) for x in "ab"
+    )
+    rest = F.greatest(F.col("n_a") - F.size("of_a"), F.col("n_b") - F.size("of_b"))
+    begun = pairs.join(left, "a").join(right, "b")
+    begun = begun.withColumn("shared", F.size(F.array_intersect("of_a", "of_b")) + rest)
+    pairs = begun.where(enough).select("a", "b", "n_a", "n_b").checkpoint()
+
+    fragments = cut(_with_keys(docs, pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct())).checkpoint()
+    left, right = (
+        fragments.select(F.col("key").alias(x), "fragment", F.col("ngrams").alias(f"of_{x}")) for x in "ab"
+    )
+    partial = pairs.join(left, "a").join(right, ["b", "fragment"]).select(
+        "a", "b", "n_a", "n_b", F.size(F.array_intersect("of_a", "of_b")).alias("shared")
+    )
     overlap = partial.groupBy("a", "b", "n_a", "n_b").agg(F.sum("shared").alias("shared"))
-    return overlap.where((100 + percent) * F.col("shared") >= percent * (F.col("n_a") + F.col("n_b"))).select("a", "b")
+    return overlap.where(enough).select("a", "b")
 
 
 def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -154,7 +177,7 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     sets = _beginnings(docs, size, percent, counts).checkpoint()
     classes = sets.where("n > 0").groupBy("copy_of").agg(
         F.min("key").alias("key"), F.first("n").alias("n"), F.first("ngrams").alias("ngrams")
-    )
+    ).checkpoint()
     postings = classes.select("key", F.col("n").cast("int").alias("n"), F.posexplode("ngrams").alias("at", "ngram"))
     shared = postings.groupBy("ngram").count().where("count > 1").select("ngram")
     postings = postings.join(shared, "ngram").checkpoint()
@@ -164,9 +187,11 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     centre = postings.groupBy("ngram").agg(*(F.min_by(c, rank).alias(c) for c in ("key", "n", "at")))
     met = postings.alias("x").join(centre.alias("c"), "ngram").where("x.key <> c.key")
     pairs = met.where(_may_overlap(percent, "x", "c")).select(F.col("c.key").alias("a"), F.col("x.key").alias("b"))
-    involved = postings.select("key").distinct()
-    fragments = _fragments(docs.join(involved, "key", "left_semi"), size, counts).checkpoint()
-    links = _similar(pairs.distinct(), fragments, percent).checkpoint()
+
+    def cut(texts: DataFrame) -> DataFrame:
+        return _fragments(texts, size, counts)
+
+    links = _similar(pairs.distinct(), classes, docs, cut, percent).checkpoint()
 
     known = connected_components(links).withColumnRenamed("node", "key")
     labelled = postings.join(known, "key", "left").withColumn("component", F.coalesce("component", "key"))
@@ -178,9 +203,9 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     met = apart.alias("x").join(labelled.alias("y"), "ngram").where("x.component <> y.component")
     met = met.where("y.component = y.home or x.key < y.key").where(_may_overlap(percent, "x", "y"))
     pairs = met.select(F.least("x.key", "y.key").alias("a"), F.greatest("x.key", "y.key").alias("b")).distinct()
-    links = links.union(_similar(pairs, fragments, percent))
+    links = links.union(_similar(pairs, classes, docs, cut, percent))
 
     component = connected_components(links).withColumnRenamed("node", "first")
-    classes = sets.where("n > 0").groupBy("copy_of").agg(F.min("key").alias("first")).join(component, "first", "left")
+    classes = classes.select("copy_of", F.col("key").alias("first")).join(component, "first", "left")
     members = sets.join(classes, "copy_of", "left")
     return members.select("key", "n", F.coalesce("component", "first", "key").alias("component"))

@@ -462,9 +462,15 @@ def one_hot_categoricals(spark: SparkSession, data_dir: str) -> DataFrame:
     return one_hot_long(feats, "user_id", ["gender", "primary_device", "subscription_plan"])
 
 
+def _stored_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table, checkpointed: fits read it many times, the raw logs only once."""
+    ensure_checkpoint_dir(spark)
+    return ServiceData(spark, data_dir).features.checkpoint()
+
+
 def standardized_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Z-scored features; the fitted means and deviations are stored beside them."""
-    scaled, stats = modelling.standardized_features(ServiceData(spark, data_dir).features)
+    scaled, stats = modelling.standardized_features(_stored_features(spark, data_dir))
     stats_frame(spark, stats).write.parquet(f"{new_run_dir(spark, 'standardized_features')}/scaler")
     return scaled
 
@@ -493,7 +499,7 @@ def segment_users_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     from the raw logs.
     """
     ensure_checkpoint_dir(spark)
-    feats = ServiceData(spark, data_dir).features.checkpoint(eager=True)
+    feats = _stored_features(spark, data_dir)
     model = segments.fit_segments(feats, k=4, seed=42)
     model.save(spark, new_run_dir(spark, "segment_users_kmeans"))
     return model.assign(zero_fill_numeric(feats))
@@ -501,7 +507,7 @@ def segment_users_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
-    feats = ServiceData(spark, data_dir).features.checkpoint(eager=True)
+    feats = _stored_features(spark, data_dir)
     model = segments.fit_segments(feats, k=4, seed=42)
     profile = segments.segment_profile(model.assign(zero_fill_numeric(feats)), feats)
     path = write_parquet(profile, f"{new_run_dir(spark, 'segment_profile')}/segment_profile")
@@ -510,16 +516,24 @@ def segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_elbow_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    return segments.elbow_curve(ServiceData(spark, data_dir).features)
+    return segments.elbow_curve(_stored_features(spark, data_dir))
 
 
 def segment_pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
-    return segments.pca_projection(ServiceData(spark, data_dir).features)
+    return segments.pca_projection(_stored_features(spark, data_dir))
 
 
 TRAINING_JOB = "train_churn_model"
 
 
+COMPLETE = "complete"
+
+
+def _mark_complete(spark: SparkSession, folder: str) -> None:
+    """Written last, so that a run which stopped halfway is never scored with."""
+    spark.range(1).coalesce(1).write.parquet(f"{folder}/{COMPLETE}")
+
+
 def _training_job(data_dir: str) -> str:
     """Training runs are kept per data folder, so scoring never mixes data sets."""
     digest = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
@@ -528,18 +542,21 @@ def _training_job(data_dir: str) -> str:
 
 def train_churn_model(spark: SparkSession, data_dir: str, n_trees: int = 1000, out_dir: str | None = None) -> DataFrame:
     """The whole training job; artifacts go to a new run folder."""
-    feats = ServiceData(spark, data_dir).features
+    feats = _stored_features(spark, data_dir)
     folder = out_dir or new_run_dir(spark, _training_job(data_dir))
-    return modelling.train_churn_model(feats, folder, n_trees=n_trees).metrics
+    metrics = modelling.train_churn_model(feats, folder, n_trees=n_trees).metrics
+    _mark_complete(spark, folder)
+    return metrics
 
 
 def _latest_training_run(spark: SparkSession, data_dir: str) -> str:
     """Folder of the newest stored training run; trains one first when none exists yet."""
     root = f"{shared_dir(spark)}/bingewise/{_training_job(data_dir)}"
-    folder = latest_run(spark, root)
+    folder = latest_run(spark, root, marker=COMPLETE)
     if folder is None:
         folder = new_run_dir(spark, _training_job(data_dir))
-        modelling.train_churn_model(ServiceData(spark, data_dir).features, folder)
+        modelling.train_churn_model(_stored_features(spark, data_dir), folder)
+        _mark_complete(spark, folder)
     return folder
 
 
@@ -552,7 +569,7 @@ def score_churn_targets(
 ) -> DataFrame:
     """Score current features with the stored models, keep high-risk users, export a dated list."""
     arts = modelling.load_artifacts(spark, artifacts_dir) if artifacts_dir else _latest_artifacts(spark, data_dir)
-    scored = modelling.score_users(ServiceData(spark, data_dir).features, arts)
+    scored = modelling.score_users(_stored_features(spark, data_dir), arts)
     targets = targeting.target_filter(scored, threshold)
     path = write_parquet(targets, f"{new_run_dir(spark, 'score_churn_targets')}/targets")
     written = spark.read.parquet(path)
@@ -587,7 +604,7 @@ def diag_importance_top(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def logistic_enet_churn(spark: SparkSession, data_dir: str) -> DataFrame:
-    train, test = modelling.prepared_parts(ServiceData(spark, data_dir).features)
+    train, test = modelling.prepared_parts(_stored_features(spark, data_dir))
     return modelling.logistic_enet(train, test)
 
 
@@ -597,7 +614,7 @@ def logistic_inactive_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def boosted_trees_churn(spark: SparkSession, data_dir: str, rounds: int = 500) -> DataFrame:
-    train, test = modelling.prepared_parts(ServiceData(spark, data_dir).features)
+    train, test = modelling.prepared_parts(_stored_features(spark, data_dir))
     return modelling.boosted_trees(train, test, rounds=rounds)
 
 

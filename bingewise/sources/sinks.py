@@ -64,7 +64,13 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in fs.listStatus(hpath))
 
 
-def latest_run(spark: SparkSession, job_root: str) -> str | None:
-    """The newest ``run=...`` folder under ``job_root``; run names sort by time."""
-    runs = [name for name in list_children(spark, job_root) if name.startswith("run=")]
-    return f"{job_root.rstrip('/')}/{runs[-1]}" if runs else None
+def latest_run(spark: SparkSession, job_root: str, marker: str = "") -> str | None:
+    """The newest ``run=...`` folder under ``job_root``; run names sort by time.
+
+    With a ``marker``, only runs that finished writing the table of that name count.
+    """
+    for name in reversed(list_children(spark, job_root)):
+        folder = f"{job_root.rstrip('/')}/{name}"
+        if name.startswith("run=") and (not marker or path_exists(spark, f"{folder}/{marker}/_SUCCESS")):
+            return folder
+    return None

@@ -57,3 +57,10 @@ def read_appended(spark: SparkSession, root: str, schema: str) -> DataFrame:
     if not path_exists(spark, root):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).option("basePath", root).parquet(root)
+
+
+def read_all_committed(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """The rows of all committed versions together; what an interrupted attempt left is not read."""
+    ids = [int(name.split("=", 1)[1]) for name in list_children(spark, root) if name.startswith("version=")]
+    paths = [path for batch_id in ids if (path := committed_version(spark, root, batch_id))]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)

@@ -31,7 +31,13 @@ from bingewise.operators.dedupe import keep_earliest_per_key
 from bingewise.sources.schemas import WATCH_SESSIONS
 from bingewise.sources.sinks import path_exists
 from bingewise.sources.tables import read_stream
-from bingewise.streaming.state import committed_version, latest_committed, read_appended, write_version
+from bingewise.streaming.state import (
+    committed_version,
+    latest_committed,
+    read_all_committed,
+    read_appended,
+    write_version,
+)
 
 LATENESS_DAYS = 3
 SESSION_SCHEMA = (
@@ -134,29 +140,37 @@ class WatchStream:
         clock = self.advance_clock(firsts, batch_id)
         self.emit_final_days(clock, batch_id)
 
-    def advance_clock(self, firsts: DataFrame, batch_id: int):
-        """Latest ``logged_at`` seen up to this batch; a replayed batch reuses its committed value."""
+    def advance_clock(self, firsts: DataFrame, batch_id: int) -> int | None:
+        """Latest ``logged_at`` seen up to this batch, in seconds since 1970 (UTC).
+
+        A replayed batch reuses its committed value.
+        """
         done = committed_version(self.spark, self.clock_dir, batch_id)
         if done is None:
             prev_path = latest_committed(self.spark, self.clock_dir, before=batch_id)
             prev = self.spark.read.parquet(prev_path) if prev_path else self.spark.createDataFrame([], CLOCK_SCHEMA)
             seen = firsts.agg(F.max("logged_at").alias("clock"))
             done = write_version(prev.unionByName(seen).agg(F.max("clock").alias("clock")), self.clock_dir, batch_id)
-        return self.spark.read.parquet(done).first()[0]
+        return self.spark.read.parquet(done).select(F.unix_seconds("clock")).first()[0]
+
+    def emit_final_days(self, clock: int | None, batch_id: int) -> None:
+        """Write the views of days whose allowance has passed and that were not emitted yet.
 
-    def emit_final_days(self, clock, batch_id: int) -> None:
-        """Append the views of days whose allowance has passed and that were not emitted yet."""
-        if clock is None:
+        Only committed versions count as emitted, so a stop in the middle of
+        writing leaves its days to the next attempt.
+        """
+        if clock is None or committed_version(self.spark, self.daily_dir, batch_id):
             return
-        last_final = (clock - _dt.timedelta(days=self.lateness_days + 1)).date()
-        emitted = read_appended(self.spark, self.daily_dir, DAILY_SCHEMA + ", batch bigint")
-        done_until = emitted.agg(F.max("watch_date")).first()[0] if path_exists(self.spark, self.daily_dir) else None
+        today = _dt.datetime.fromtimestamp(clock, _dt.timezone.utc).date()
+        last_final = today - _dt.timedelta(days=self.lateness_days + 1)
+        emitted = read_all_committed(self.spark, self.daily_dir, DAILY_SCHEMA)
+        done_until = emitted.agg(F.max("watch_date")).first()[0]
         days = F.col("watch_date") <= F.lit(last_final)
         if done_until is not None:
             days = days & (F.col("watch_date") > F.lit(done_until))
         todo = counted_for_daily(self.stored_sessions().where(days), self.lateness_days)
         if not todo.isEmpty():
-            daily_views(todo).write.mode("append").parquet(f"{self.daily_dir}/batch={batch_id}")
+            write_version(daily_views(todo), self.daily_dir, batch_id)
 
     # ------------------------------------------------------------------ run
     def run(self, source_path: str, files_per_batch: int = 1) -> None:
@@ -179,8 +193,8 @@ class WatchStream:
 
     def daily_result(self) -> DataFrame:
         """Emitted days plus the days still inside their allowance, as of now."""
-        emitted = read_appended(self.spark, self.daily_dir, DAILY_SCHEMA + ", batch bigint").drop("batch")
-        done_until = emitted.agg(F.max("watch_date")).first()[0] if path_exists(self.spark, self.daily_dir) else None
+        emitted = read_all_committed(self.spark, self.daily_dir, DAILY_SCHEMA)
+        done_until = emitted.agg(F.max("watch_date")).first()[0]
         pending = counted_for_daily(self.stored_sessions(), self.lateness_days)
         if done_until is not None:
             pending = pending.where(F.col("watch_date") > F.lit(done_until))

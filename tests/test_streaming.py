@@ -6,6 +6,7 @@ import pytest
 
 from bingewise.streaming import streaming_sql
 from bingewise.streaming.monitors import RecClickThroughStream, SearchFailureStream
+from bingewise.streaming.state import read_all_committed, write_version
 from bingewise.streaming.watch import WatchStream
 from tests.compare import assert_same_rows
 
@@ -71,3 +72,12 @@ def test_rec_click_through_monitor(spark, sf_dir, duck, tmp_path):
         stream.result(), duck, streaming_sql.STREAM_REC_CTR_BY_ALGORITHM_SQL,
         key=["recommendation_date", "algorithm_version"],
     )
+
+
+def test_interrupted_versions_are_not_read(spark, tmp_path):
+    root = str(tmp_path / "daily")
+    done = write_version(spark.range(3), root, 0)
+    half = write_version(spark.range(100, 105), root, 1)
+    os.remove(os.path.join(half, "_SUCCESS"))
+    assert done != half
+    assert {row[0] for row in read_all_committed(spark, root, "id long").collect()} == {0, 1, 2}

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from bingewise.functions.columns import iso_date, multi_format_date, plain_decimal, rating_bucket
 from bingewise.plans import content, diagnosis, exploration, targeting
+from bingewise.plans.diagnosis import readable_name
 from bingewise.plans.pipeline import ServiceData
 
 
@@ -176,3 +177,10 @@ def test_run_sql_and_head_sample(spark):
     finally:
         del os.environ["BINGEWISE_TEST_SQL"]
     assert [r.k for r in head_sample(df, 2, ["k"]).collect()] == [1, 2]
+
+
+def test_feature_names_become_readable(spark):
+    names = ["watch_last_30d", "ratio_7v30", "avg_rec_score", "record_age"]
+    df = spark.createDataFrame([(n,) for n in names], "name string")
+    labels = [r[0] for r in df.select(readable_name(F.col("name"))).collect()]
+    assert labels == ["Watch last 30 days", "Ratio 7 versus 30 days", "Average recommendation score", "Record age"]

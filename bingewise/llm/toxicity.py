@@ -86,7 +86,8 @@ def learn_lexicon(sample: DataFrame, max_entries: int = 5_000, least_score: floa
                 words = set(WORD.findall((text or "").lower()))
                 found[label].update({w[:n] for w in words for n in STEM_LENGTHS if len(w) >= n})
         for label in (0, 1):
-            yield pd.DataFrame({"stem": list(found[label]), "label": label, "n": list(found[label].values())})
+            if found[label]:  # an empty column would have no text type
+                yield pd.DataFrame({"stem": list(found[label]), "label": label, "n": list(found[label].values())})
 
     texts = {row["label"]: row["count"] for row in sample.groupBy("label").count().collect()}
     clean, toxic = texts.get(0, 0), texts.get(1, 0)

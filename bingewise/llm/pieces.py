@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterable
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -25,6 +26,7 @@ from bingewise.llm.mapping import map_texts
 MARK = "▁"
 WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 MAX_CACHED = 600_000
+SHORT = (2, 1)
 
 
 class Pieces:
@@ -41,7 +43,11 @@ class Pieces:
         self.raw = [piece.replace(MARK, " ").encode() for piece in self.text]
         for value, i in self.bytes.items():
             self.raw[i] = bytes([value])
-        self.longest = max(map(len, self.ids))
+        # Lengths of the pieces by their last three characters, the longest first.
+        tails: dict[str, set[int]] = {}
+        for piece in self.ids:
+            tails.setdefault(piece[-3:], set(SHORT)).add(len(piece))
+        self.lengths = {tail: tuple(sorted(found, reverse=True)) for tail, found in tails.items()}
         self.neighbours: dict[tuple[str, str], bool] = {}
         self.known: dict[str, list[int]] = {}
 
@@ -60,24 +66,27 @@ class Pieces:
 
     def may_follow(self, left: str, right: str) -> bool:
         pair = (left, right)
-        if pair not in self.neighbours:
+        found = self.neighbours.get(pair)
+        if found is None:
             if len(self.neighbours) >= MAX_CACHED:
                 self.neighbours.clear()
-            self.neighbours[pair] = self.merged(left + right) == [x for x in pair if x]
-        return self.neighbours[pair]
+            found = self.neighbours[pair] = self.merged(left + right) == [x for x in pair if x]
+        return found
 
     def encode_words(self, words: Iterable[str]) -> None:
         """Add the encodings of distinct marked words to ``known``."""
         before, last = "", [""]  # last[i]: the last piece of the first i characters
         for word in sorted(words):
             shared = 0
-            while shared < min(len(before), len(word)) and before[shared] == word[shared]:
+            for old, new in zip(before, word, strict=False):
+                if old != new:
+                    break
                 shared += 1
             del last[shared + 1 :]
             for end in range(shared + 1, len(word) + 1):
-                for start in range(max(0, end - self.longest), end):
-                    piece = word[start:end]
-                    if (piece in self.ids or end - start == 1) and self.may_follow(last[start], piece):
+                for size in self.lengths.get(word[max(0, end - 3) : end], SHORT):
+                    piece = word[end - size : end] if size <= end else ""
+                    if (piece in self.ids or size == 1) and self.may_follow(last[end - size], piece):
                         last.append(piece)
                         break
             found, at = [], len(word)
@@ -108,6 +117,12 @@ class Pieces:
         return b"".join(map(self.raw.__getitem__, ids)).decode(errors="replace").removeprefix(" ")
 
 
+@lru_cache(maxsize=1)
+def _pieces(model: bytes) -> Pieces:
+    """The vocabulary with what it has encoded, which a worker keeps from task to task."""
+    return Pieces(model)
+
+
 def _read(model_file: str) -> bytes:
     with open(model_file, "rb") as file:
         return file.read()
@@ -120,7 +135,7 @@ def encode_texts(docs: DataFrame, model_file: str) -> DataFrame:
     here and sent to the tasks. A null or empty text has no ids.
     """
     model = _read(model_file)
-    return map_texts(docs, "ids", "array<int>", pa.list_(pa.int32()), lambda: Pieces(model).encode)
+    return map_texts(docs, "ids", "array<int>", pa.list_(pa.int32()), lambda: _pieces(model).encode)
 
 
 def decode_texts(encoded: DataFrame, model_file: str) -> DataFrame:
@@ -131,7 +146,7 @@ def decode_texts(encoded: DataFrame, model_file: str) -> DataFrame:
     model = _read(model_file)
 
     def start() -> Callable:
-        pieces = Pieces(model)
+        pieces = _pieces(model)
         return lambda rows: [pieces.decode(ids or []) for ids in rows]
 
     named = encoded.drop("text").withColumnRenamed("ids", "text")

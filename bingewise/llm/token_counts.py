@@ -11,6 +11,7 @@ import os
 import re
 from collections import Counter
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import pandas as pd
 import pyarrow as pa
@@ -60,6 +61,12 @@ class WordLengths:
         return known + sum(map(self.cached.__getitem__, rest))
 
 
+@lru_cache(maxsize=1)
+def _word_lengths(vocabulary: str, frequent: tuple[tuple[str, int], ...]) -> WordLengths:
+    """The lengths known so far, which a worker keeps from task to task."""
+    return WordLengths(vocabulary, dict(frequent))
+
+
 def frequent_words(docs: DataFrame, size: int = 20_000, per_task: int = 5_000) -> list[str]:
     """Words that are frequent over all texts, at most ``size`` of them.
 
@@ -91,10 +98,10 @@ def count_tokens(docs: DataFrame, vocabulary_file: str) -> DataFrame:
     with open(vocabulary_file, encoding="utf-8") as file:
         vocabulary = file.read()
     words = frequent_words(docs)
-    frequent = dict(zip(words, WordLengths(vocabulary, {}).encode(words), strict=True))
+    frequent = tuple(zip(words, WordLengths(vocabulary, {}).encode(words), strict=True))
 
     def start() -> Callable:
-        lengths = WordLengths(vocabulary, frequent)
+        lengths = _word_lengths(vocabulary, frequent)
         return lambda texts: [lengths.count(text) for text in texts]
 
     return map_texts(docs, "n_tokens", "long", pa.int64(), start)

@@ -53,7 +53,7 @@ REPORT_ORIGIN = "Original"
 
 def _clean_and_write(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     data = ServiceData(spark, data_dir, report=True)
-    cleaned = data.cleaned()[table]
+    cleaned = data.cleaned_table(table)
     folder = new_run_dir(spark, f"clean_{table}")
     typed, _ = write_typed_and_csv(cleaned, folder, table)
     data.counters[table].log_summary()
@@ -123,7 +123,8 @@ def build_churn_features(spark: SparkSession, data_dir: str, snapshot: str = DEF
 
 
 def latest_watch_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.latest_watch_date(ServiceData(spark, data_dir).watch_sessions)
+    data = ServiceData(spark, data_dir)
+    return features.latest_watch_date(data.unfilled_sessions.join(data.movie_ids, "movie_id", "left_semi"))
 
 
 def churn_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,77 +137,70 @@ def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------- content
 
-def _content(spark: SparkSession, data_dir: str):
-    data = ServiceData(spark, data_dir)
-    sessions = content.content_sessions(data.watch_sessions, data.titles, data.features)
-    titles = content.content_titles(data.watch_sessions, data.titles)
-    return data, sessions, titles
-
-
 def content_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _content(spark, data_dir)[1]
+    return ServiceData(spark, data_dir).session_facts
 
 
 def content_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _content(spark, data_dir)[2]
+    return ServiceData(spark, data_dir).title_facts
 
 
 def content_filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
-    return content.filter_options(_content(spark, data_dir)[1])
+    return content.filter_options(ServiceData(spark, data_dir).session_facts)
 
 
 def content_filtered_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    sessions = _content(spark, data_dir)[1]
+    sessions = ServiceData(spark, data_dir).session_facts
     return content.filtered_session_list(sessions, REPORT_GENRES, REPORT_PLANS, REPORT_ORIGIN)
 
 
 def content_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, sessions, titles = _content(spark, data_dir)
-    return content.content_kpis(titles, sessions)
+    data = ServiceData(spark, data_dir)
+    return content.content_kpis(data.title_facts, data.session_facts)
 
 
 def content_quality_origin(spark: SparkSession, data_dir: str) -> DataFrame:
-    return content.quality_by_origin(_content(spark, data_dir)[1])
+    return content.quality_by_origin(ServiceData(spark, data_dir).session_facts)
 
 
 def content_quality_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
-    return content.quality_pivot(_content(spark, data_dir)[1])
+    return content.quality_pivot(ServiceData(spark, data_dir).session_facts)
 
 
 def content_subscriber_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    return content.subscriber_health(_content(spark, data_dir)[1])
+    return content.subscriber_health(ServiceData(spark, data_dir).session_facts)
 
 
 def content_active_by_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
-    return content.active_by_bucket(_content(spark, data_dir)[1])
+    return content.active_by_bucket(ServiceData(spark, data_dir).session_facts)
 
 
 def content_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return content.box_stats(_content(spark, data_dir)[2])
+    return content.box_stats(ServiceData(spark, data_dir).title_facts)
 
 
 def content_rating_vs_yield(spark: SparkSession, data_dir: str) -> DataFrame:
-    return content.rating_vs_yield(_content(spark, data_dir)[2])
+    return content.rating_vs_yield(ServiceData(spark, data_dir).title_facts)
 
 
 def content_yield(spark: SparkSession, data_dir: str) -> DataFrame:
-    return content.audience_yield(_content(spark, data_dir)[2])
+    return content.audience_yield(ServiceData(spark, data_dir).title_facts)
 
 
 def content_top_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return content.top_titles(_content(spark, data_dir)[2])
+    return content.top_titles(ServiceData(spark, data_dir).title_facts)
 
 
 def content_genre_origin(spark: SparkSession, data_dir: str) -> DataFrame:
-    return content.genre_by_origin(_content(spark, data_dir)[1])
+    return content.genre_by_origin(ServiceData(spark, data_dir).session_facts)
 
 
 def content_genre_gap(spark: SparkSession, data_dir: str) -> DataFrame:
-    return content.genre_gap(_content(spark, data_dir)[1])
+    return content.genre_gap(ServiceData(spark, data_dir).session_facts)
 
 
 def content_title_count_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
-    return content.title_count_pivot(_content(spark, data_dir)[2])
+    return content.title_count_pivot(ServiceData(spark, data_dir).title_facts)
 
 
 def _write_report(spark: SparkSession, report: str, tables: dict[str, DataFrame]) -> DataFrame:
@@ -225,10 +219,10 @@ def content_report(spark: SparkSession, data_dir: str) -> DataFrame:
     The sidebar narrows the session tables; title tables stay unfiltered.
     An empty selection stops the report after the unfiltered tables.
     """
-    _, sessions, titles = _content(spark, data_dir)
     ensure_checkpoint_dir(spark)
-    sessions = sessions.checkpoint(eager=True)
-    titles = titles.checkpoint(eager=True)
+    data = ServiceData(spark, data_dir)
+    sessions = data.session_facts.checkpoint(eager=True)
+    titles = data.title_facts.checkpoint(eager=True)
     tables = {
         "session_facts": sessions,
         "title_facts": titles,
@@ -261,7 +255,8 @@ def rating_bucket_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trending_titles_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
-    return content.trending_titles_weekly(ServiceData(spark, data_dir).watch_sessions)
+    data = ServiceData(spark, data_dir)
+    return content.trending_titles_weekly(data.unfilled_sessions, data.movie_ids)
 
 
 def highly_rated_titles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,8 @@ the partitions of a hot title or a very active user otherwise.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -216,6 +218,13 @@ WATCH_MEDIAN_COLUMNS = ["watch_duration_minutes", "progress_percentage"]
 REC_MEDIAN_COLUMNS = ["recommendation_score"]
 SEARCH_MEDIAN_COLUMNS = ["search_duration_seconds"]
 REVIEW_MEDIAN_COLUMNS = ["sentiment_score"]
+MEDIAN_COLUMNS = {
+    "titles": [*TITLE_MEDIAN_COLUMNS, "rating_after_source"],
+    "watch_sessions": WATCH_MEDIAN_COLUMNS,
+    "rec_events": REC_MEDIAN_COLUMNS,
+    "search_events": SEARCH_MEDIAN_COLUMNS,
+    "title_reviews": REVIEW_MEDIAN_COLUMNS,
+}
 
 WATCH_COLUMNS = [
     "session_id", "user_id", "movie_id", "watch_date", "device_type", "quality", "is_download",
@@ -231,15 +240,16 @@ def dedupe_watch_sessions(raw: DataFrame) -> DataFrame:
 def clean_watch_sessions(
     raw: DataFrame,
     user_ids: DataFrame,
-    movie_ids: DataFrame,
+    movie_ids: DataFrame | None,
     counter: RowCounter | None = None,
     medians: dict | None = None,
 ) -> DataFrame:
+    """``medians`` may carry precomputed fill values; an empty dict fills nothing."""
     df = _mark(counter, _prepare(raw), "raw")
     df = _mark(counter, keep_earliest_per_key(df, "session_id", "logged_at"), "deduplicated")
     df = df.withColumn("watch_date", iso_date("watch_date"))
     df = presence_flag(df, "has_rated", ["user_rating"])
-    df = fill_medians(df, medians or median_values(df, WATCH_MEDIAN_COLUMNS))
+    df = fill_medians(df, median_values(df, WATCH_MEDIAN_COLUMNS) if medians is None else medians)
     df = keep_known_parents(df, user_ids, movie_ids, counter)
     return df.select(*WATCH_COLUMNS)
 
@@ -289,31 +299,24 @@ def dedupe_table(raw: DataFrame, table: str) -> DataFrame:
     return drop_repeats(_prepare(raw), table)
 
 
-def cleaning_medians(raw: dict[str, DataFrame]) -> dict[str, dict]:
-    """Every median (and the one most frequent value) the cleaning fills with, in one pass.
+def cleaning_medians(raw: Callable[[str], DataFrame], tables: list[str]) -> dict[str, dict]:
+    """The medians (and the one most frequent value) that the named tables are filled with, in one pass.
 
-    Each median is taken over the table's deduplicated rows (first
-    deliveries for sessions) before any parent check, as the fills require;
+    ``raw`` gives an export by name; only the named ones are read, and the
+    outside ratings for the catalogue. Each median is taken over the table's
+    deduplicated rows (first deliveries for sessions) before any parent check;
     the catalogue's rating median is taken after the external-source fill.
     """
-    titles = dedupe_titles(raw["titles"])
-    rated = with_source_ratings(titles, raw["title_ratings_ext"])
-    watch = dedupe_watch_sessions(raw["watch_sessions"])
-    recs = dedupe_table(raw["rec_events"], "rec_events")
-    search = dedupe_table(raw["search_events"], "search_events")
-    reviews = dedupe_table(raw["title_reviews"], "title_reviews")
-    specs = [("titles.duration_minutes", titles, "duration_minutes"),
-             ("titles.rating_after_source", rated, "rating_after_source")]
-    for table, df, cols in (
-        ("watch_sessions", watch, WATCH_MEDIAN_COLUMNS),
-        ("rec_events", recs, REC_MEDIAN_COLUMNS),
-        ("search_events", search, SEARCH_MEDIAN_COLUMNS),
-        ("title_reviews", reviews, REVIEW_MEDIAN_COLUMNS),
-    ):
-        specs += [(f"{table}.{c}", df, c) for c in cols]
-    flat = exact_medians_of(specs, modes=[("rec_events.algorithm_version", recs, "algorithm_version")])
-    out: dict[str, dict] = {}
-    for label, value in flat.items():
+    specs, modes = [], []
+    for table in tables:
+        rows = dedupe_watch_sessions(raw(table)) if table == "watch_sessions" else dedupe_table(raw(table), table)
+        if table == "titles":
+            rows = with_source_ratings(rows, raw("title_ratings_ext"))
+        if table == "rec_events":
+            modes.append((f"{table}.algorithm_version", rows, "algorithm_version"))
+        specs += [(f"{table}.{column}", rows, column) for column in MEDIAN_COLUMNS[table]]
+    out: dict[str, dict] = {table: {} for table in tables}
+    for label, value in exact_medians_of(specs, modes=modes).items():
         table, column = label.split(".", 1)
-        out.setdefault(table, {})[column] = value
+        out[table][column] = value
     return out

@@ -49,13 +49,23 @@ def content_sessions(watch: DataFrame, titles: DataFrame, features: DataFrame) -
 
 
 def content_titles(watch: DataFrame, titles: DataFrame) -> DataFrame:
-    """Sessions, minutes, completion and distinct viewers per watched, rated title."""
-    per_title = watch.groupBy("movie_id").agg(
-        F.count(F.lit(1)).alias("total_sessions"),
-        F.sum("watch_duration_minutes").alias("total_watch_minutes"),
-        F.avg("watch_duration_minutes").alias("avg_watch_duration"),
-        F.avg("progress_percentage").alias("avg_completion"),
-        F.countDistinct("user_id").alias("unique_viewers"),
+    """Sessions, minutes, completion and distinct viewers per watched, rated title.
+
+    Sessions of titles that ``titles`` lacks may be among those given. They are
+    first summed per viewer and title, then per title.
+    """
+    minutes, progress = F.col("watch_duration_minutes"), F.col("progress_percentage")
+    per_viewer = watch.groupBy("user_id", "movie_id").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.sum(minutes).alias("minutes"), F.count(minutes).alias("n_minutes"),
+        F.sum(progress).alias("progress"), F.count(progress).alias("n_progress"),
+    )
+    per_title = per_viewer.groupBy("movie_id").agg(
+        F.sum("sessions").alias("total_sessions"),
+        F.sum("minutes").alias("total_watch_minutes"),
+        F.try_divide(F.sum("minutes"), F.sum("n_minutes")).alias("avg_watch_duration"),
+        F.try_divide(F.sum("progress"), F.sum("n_progress")).alias("avg_completion"),
+        F.count("user_id").alias("unique_viewers"),
     )
     rated = titles.where(F.col("imdb_rating").isNotNull()).select(
         "movie_id", "title", "imdb_rating", "genre_primary", "content_type", "is_original", "is_series"
@@ -280,13 +290,15 @@ def rating_bucket_sentiment(reviews: DataFrame, titles: DataFrame) -> DataFrame:
     )
 
 
-def trending_titles_weekly(watch: DataFrame, top_n: int = 10) -> DataFrame:
-    """The ``top_n`` most-watched titles of each week (weeks start on Monday)."""
+def trending_titles_weekly(watch: DataFrame, movie_ids: DataFrame, top_n: int = 10) -> DataFrame:
+    """The ``top_n`` most-watched known titles of each week (weeks start on Monday)."""
     week = F.date_trunc("week", F.col("watch_date")).cast("date")
-    per_week = watch.where(F.col("watch_date").isNotNull()).groupBy(week.alias("week_start"), "movie_id").agg(
-        F.count(F.lit(1)).alias("sessions"),
-        F.countDistinct("user_id").alias("viewers"),
-    )
+    per_viewer = watch.where(F.col("watch_date").isNotNull()).groupBy(
+        week.alias("week_start"), "movie_id", "user_id"
+    ).agg(F.count(F.lit(1)).alias("sessions"))
+    per_week = per_viewer.groupBy("week_start", "movie_id").agg(
+        F.sum("sessions").alias("sessions"), F.count("user_id").alias("viewers")
+    ).join(movie_ids, "movie_id", "left_semi")
     order = [F.col("sessions").desc(), F.col("viewers").desc()]
     ranked = top_k_per_group(per_week, ["week_start"], order, top_n, "movie_id")
     return ranked.select("week_start", "rank", "movie_id", "sessions", "viewers")

@@ -28,9 +28,9 @@ def write_csv(df: DataFrame, path: str) -> str:
 
 
 def write_typed_and_csv(df: DataFrame, folder: str, name: str) -> tuple[str, str]:
-    """The typed (parquet) and CSV copies of one table under ``folder``."""
+    """The typed (parquet) and CSV copies of one table under ``folder``; the second is made from the first."""
     typed = write_parquet(df, f"{folder}/typed/{name}")
-    text = write_csv(df, f"{folder}/csv/{name}")
+    text = write_csv(df.sparkSession.read.parquet(typed), f"{folder}/csv/{name}")
     return typed, text
 
 

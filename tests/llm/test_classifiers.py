@@ -44,3 +44,10 @@ def test_toxicity_model(labelled):
     scores = toxicity.score_toxicity(docs, toxicity.fit_toxicity_model(docs, labels))
     assert scores.where("score between 0 and 1").count() == 1202
     assert accuracy(scores, labelled, "insult") > 0.95
+
+
+def test_lexicon_from_parts_that_lack_a_label(spark):
+    # two texts made up for the test, in parts of their own
+    rows = [("a kind letter", 0), ("a rude letter", 1)]
+    sample = spark.createDataFrame(rows, "text string, label int").repartition(8)
+    assert set(toxicity.learn_lexicon(sample, least_score=0.5)) == {"rud", "rude"}

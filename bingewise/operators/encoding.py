@@ -2,48 +2,25 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_LEVELS = 10_000
-
-
-def category_levels(df: DataFrame, column: str, max_levels: int = MAX_LEVELS) -> list[str]:
-    """Distinct non-NULL values of a category column, sorted by code point.
-
-    The distinct values are found on the executors; the list is taken to the
-    driver only after its size is checked against ``max_levels``.
-    """
-    distinct = df.where(F.col(column).isNotNull()).select(column).distinct()
-    levels = [r[0] for r in distinct.limit(max_levels + 1).collect()]
-    if len(levels) > max_levels:
-        raise ValueError(f"{column} has more than {max_levels} levels; it is not a category")
-    return sorted(levels, key=lambda s: s.encode("utf-8"))
-
 
 def one_hot_long(df: DataFrame, key: str, columns: list[str], drop_first: bool = True) -> DataFrame:
     """One row per (key, column, level) with indicator 1 when the row holds that level.
 
-    The alphabetically first level of each column is dropped (it is implied
-    by all zeros). Each row is expanded by ``explode`` over the level list of
-    its column, so the work is spread over the input partitions.
+    Levels are the distinct non-NULL values of a text column, however many; the
+    alphabetically first of each column is dropped (it is implied by all
+    zeros). A subquery finds them once and each row is expanded where it lies.
     """
-    parts = []
-    for column in columns:
-        levels = category_levels(df, column)
-        kept = levels[1:] if drop_first else levels
-        if not kept:
-            continue
-        level = F.explode(F.array(*[F.lit(v) for v in kept])).alias("level")
-        expanded = df.select(key, F.col(column).alias("_value"), level)
-        parts.append(
-            expanded.select(
-                key, F.lit(column).alias("column_name"), "level",
-                F.coalesce((F.col("_value") == F.col("level")).cast("int"), F.lit(0)).alias("indicator"),
-            )
-        )
-    if not parts:
-        return df.sparkSession.createDataFrame([], f"{key} string, column_name string, level string, indicator int")
-    return reduce(DataFrame.unionByName, parts)
+    found = F.struct(*(F.array_sort(F.collect_set(c)).alias(c) for c in columns))
+    levels = df.agg(found.alias("levels")).scalar()
+    cells = F.array(*(
+        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value"), F.col("_levels")[c].alias("levels"))
+        for c in columns
+    ))
+    rows = df.select(key, *columns, levels.alias("_levels")).select(key, F.explode(cells).alias("cell")).select(key, "cell.*")
+    kept = F.slice("levels", 2, F.size("levels")) if drop_first else F.col("levels")
+    return rows.select(key, "column_name", "value", F.explode(kept).alias("level")).select(
+        key, "column_name", "level", F.coalesce((F.col("value") == F.col("level")).cast("int"), F.lit(0)).alias("indicator")
+    )

@@ -132,13 +132,18 @@ def merge(template: Node, tree: Node) -> None:
         a.children += [child for child in b.children if id(child) not in partner]
 
 
+def _is_article(label: str) -> bool:
+    tag, *names = label.split(" ")
+    return tag in ("article", "main") or not ARTICLE_NAMES.isdisjoint(names)
+
+
 def content_places(template: Node) -> list[tuple[str, int]]:
     """The (layout, node) places that hold the main text of a host's pages."""
     slots: list[tuple[Node, tuple[Node, ...]]] = []
 
     def visit(node: Node, above: tuple[Node, ...], in_article: bool) -> None:
         tag, *names = node.label.split(" ")
-        in_article = in_article or tag in ("article", "main") or not ARTICLE_NAMES.isdisjoint(names)
+        in_article = in_article or _is_article(node.label)
         if tag in SKIPPED_TAGS or not SKIPPED_NAMES.isdisjoint(names):
             return
         if not in_article and (tag == "header" or "header" in names):
@@ -153,17 +158,17 @@ def content_places(template: Node) -> list[tuple[str, int]]:
     if any(len(node.texts) > 1 for node, _ in slots):
         slots = [(node, path) for node, path in slots if node.pages < 3 or len(node.texts) > 1]
     weight: dict[int, int] = {}
+    placed: list[tuple[tuple[str, int], int | None]] = []
     for node, path in slots:
-        for region in path:
-            tag, *names = region.label.split(" ")
-            if tag in ("article", "main") or not ARTICLE_NAMES.isdisjoint(names):
-                weight[id(region)] = weight.get(id(region), 0) + node.size
-                break
-    if weight:
-        most = max(weight.values())
-        regions = {region for region, size in weight.items() if 2 * size >= most}
-        slots = [(node, path) for node, path in slots if not regions.isdisjoint(map(id, path))]
-    return [place for node, _ in slots for place in node.places]
+        region = next((id(part) for part in path if _is_article(part.label)), None)
+        if region is not None:
+            weight[region] = weight.get(region, 0) + node.size
+        placed += [(place, region) for place in node.places]
+    # Only regions of one layout compete: pages of another layout hold their article elsewhere.
+    most: dict[str, int] = {}
+    for (layout, _), region in placed:
+        most[layout] = max(most.get(layout, 0), weight.get(region, 0))
+    return [place for place, region in placed if 2 * weight.get(region, 0) >= most[place[0]]]
 
 
 def induce_wrapper(rows: pd.DataFrame) -> pd.DataFrame:

@@ -210,9 +210,10 @@ def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html") ->
     parsed = map_texts(
         source, "parsed", "struct<layout:string,blocks:array<struct<node:int,text:string>>>", parsed_type, start
     ).select("row", "host", "parsed.*")
-    held = parsed.select("host", "layout", F.posexplode("blocks").alias("at", "block"))
+    # Copies of a page say nothing about what different pages share.
+    held = parsed.select("host", "layout", F.xxhash64("blocks").alias("page"), F.explode("blocks").alias("block"))
     stats = held.groupBy("host", "layout", F.col("block.node").alias("node")).agg(
-        F.count("*").alias("pages"), F.sum(F.length("block.text")).alias("size"),
+        F.count_distinct("page").alias("pages"), F.sum(F.length("block.text")).alias("size"),
         F.min(F.xxhash64("block.text")).alias("first_text"), F.max(F.xxhash64("block.text")).alias("last_text"),
     )
     wrappers = stats.groupBy("host").applyInPandas(induce_wrapper, "host string, layout string, kept array<int>")

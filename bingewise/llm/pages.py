@@ -1,31 +1,33 @@
 """Main text of web pages by wrapper induction.
 
 Each page becomes a tree of its block elements, in which siblings with one
-label are one node. The trees of a host are aligned by simple tree matching
-into one template. Template nodes that hold the same text on all pages are
-boilerplate; the others are slots. Slots in menus, adverts, forms and the like
-are left out, and among the rest the article's part of the tree is the content.
-
-What a host's pages share is aggregated first, per distinct tree, so a host
-with very many pages costs its task no more than its number of layouts.
+label are one node. So the labels from the root down name a node on all pages
+of a host, and aligning the pages' trees is grouping by that path. Nodes that
+hold the same text on all pages are boilerplate; the others are slots. Slots in
+menus, adverts, forms and the like are left out, and among the rest the
+article's part of the tree is the content.
+
+Paths and layouts are held as hashes, and all that pages share is aggregated by
+them, so neither a host's pages nor its layouts ever meet in one task.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Callable
-from dataclasses import dataclass, field
 from html import unescape
+from typing import NamedTuple
 
-import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bingewise.llm.mapping import map_texts
+from bingewise.session import ensure_checkpoint_dir
 
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([A-Za-z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*+)>""", re.S)
-NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
+NAMES = re.compile(r"""(?:^|\s)(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 RAW = frozenset("script style noscript template textarea title iframe svg".split())
 BLOCKS = frozenset(
     "html head body article section main nav header footer aside form div p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd "
@@ -44,6 +46,17 @@ SKIPPED_NAMES = frozenset(
     "breadcrumbs footer share sharing social related recommended login search widget".split()
 )
 ARTICLE_NAMES = frozenset("article main content post entry story".split())
+KNOWN_NAMES = SKIPPED_NAMES | ARTICLE_NAMES | {"header"}
+MAX_CACHED = 10_000
+
+
+def _label(tag: str, attributes: str) -> str:
+    """The tag and its class, id and role words. Most ids name one place of one page, so only known words of them count."""
+    names: set[str] = set()
+    for attribute, value in NAMES.findall(attributes):
+        words = re.findall("[a-z]+", value.lower())
+        names.update(KNOWN_NAMES.intersection(words) if attribute.lower() == "id" else words)
+    return " ".join([tag, *sorted(names)])
 
 
 def parse_page(html: str | None) -> tuple[str, list[tuple[int, str]]]:
@@ -82,115 +95,87 @@ def parse_page(html: str | None) -> tuple[str, list[tuple[int, str]]]:
             while stack and stack[-1][0] in (*CLOSES.get(tag, ()), "p"):
                 stack.pop()
             if tag != "hr":
-                names = " ".join(value.strip("\"'").lower() for value in NAMES.findall(attributes))
-                label = " ".join([tag, *sorted(set(re.findall("[a-z]+", names)))])
                 parent = stack[-1][1] if stack else -1
-                stack.append((tag, nodes.setdefault((parent, label), len(nodes))))
+                stack.append((tag, nodes.setdefault((parent, _label(tag, attributes)), len(nodes))))
     text.append(html[at:])
     end_block()
     return "\n".join(f"{parent} {label}" for parent, label in nodes), blocks
 
 
-@dataclass
-class Node:
-    """A template node, with what its pages hold there."""
-
-    label: str
-    children: list[Node] = field(default_factory=list)
-    pages: int = 0
-    size: int = 0
-    texts: set[int] = field(default_factory=set)
-    places: list[tuple[str, int]] = field(default_factory=list)
-
-
-def match(a: Node, b: Node) -> tuple[int, list[tuple[Node, Node]]]:
-    """Simple tree matching: the most node pairs with equal labels that keep order and depth."""
-    if a.label != b.label:
-        return 0, []
-    best: list[tuple[int, list]] = [(0, [])] * (len(b.children) + 1)
-    for x in a.children:
-        row = [(0, [])]
-        for j, y in enumerate(b.children):
-            options = [best[j + 1], row[j]]
-            if x.label == y.label:
-                size, pairs = match(x, y)
-                options.append((best[j][0] + size, best[j][1] + pairs))
-            row.append(max(options, key=lambda option: option[0]))
-        best = row
-    return best[-1][0] + 1, [(a, b), *best[-1][1]]
-
-
-def merge(template: Node, tree: Node) -> None:
-    """Align ``tree`` with the template; what has no partner joins it as an optional part."""
-    _, pairs = match(template, tree)
-    partner = {id(b): a for a, b in pairs}
-    for b in (b for _, b in pairs):
-        a = partner[id(b)]
-        a.pages, a.size = a.pages + b.pages, a.size + b.size
-        a.texts |= set(sorted(b.texts)[:2])
-        a.places += b.places
-        a.children += [child for child in b.children if id(child) not in partner]
-
-
-def _is_article(label: str) -> bool:
-    tag, *names = label.split(" ")
-    return tag in ("article", "main") or not ARTICLE_NAMES.isdisjoint(names)
-
-
-def content_places(template: Node) -> list[tuple[str, int]]:
-    """The (layout, node) places that hold the main text of a host's pages."""
-    slots: list[tuple[Node, tuple[Node, ...]]] = []
-
-    def visit(node: Node, above: tuple[Node, ...], in_article: bool) -> None:
-        tag, *names = node.label.split(" ")
-        in_article = in_article or _is_article(node.label)
-        if tag in SKIPPED_TAGS or not SKIPPED_NAMES.isdisjoint(names):
-            return
-        if not in_article and (tag == "header" or "header" in names):
-            return
-        if node.size:
-            slots.append((node, (*above, node)))
-        for child in node.children:
-            visit(child, (*above, node), in_article)
-
-    visit(template, (), False)
-    # One text on all pages is template only where other slots do vary.
-    if any(len(node.texts) > 1 for node, _ in slots):
-        slots = [(node, path) for node, path in slots if node.pages < 3 or len(node.texts) > 1]
-    weight: dict[int, int] = {}
-    placed: list[tuple[tuple[str, int], int | None]] = []
-    for node, path in slots:
-        region = next((id(part) for part in path if _is_article(part.label)), None)
-        if region is not None:
-            weight[region] = weight.get(region, 0) + node.size
-        placed += [(place, region) for place in node.places]
+def _hash(*parts: object) -> int:
+    return xxhash.xxh3_64_intdigest(repr(parts)) - (1 << 63)
+
+
+class Slot(NamedTuple):
+    """A node of a layout: the hash of its path, that of the article region it is in, and whether it is left out."""
+
+    place: int
+    region: int | None
+    skipped: bool
+
+
+def find_slots(layout: str) -> list[Slot]:
+    """The nodes of a layout in order. The outermost node that is named like an article is a region."""
+    slots: list[Slot] = []
+    for line in layout.split("\n") if layout else []:
+        parent, label = line.split(" ", 1)
+        above = slots[int(parent)] if int(parent) >= 0 else Slot(0, None, False)
+        tag, *names = label.split(" ")
+        region = above.region
+        if region is None and (tag in ("article", "main") or not ARTICLE_NAMES.isdisjoint(names)):
+            region = _hash(above.place, tag, sorted(ARTICLE_NAMES.intersection(names)))
+        skipped = above.skipped or tag in SKIPPED_TAGS or not SKIPPED_NAMES.isdisjoint(names)
+        skipped = skipped or region is None and (tag == "header" or "header" in names)
+        slots.append(Slot(_hash(above.place, label), region, skipped))
+    return slots
+
+
+def page_reader() -> Callable:
+    """A function from pages to (layout, version, blocks); blocks are (place, region, text) and may be content.
+
+    Pages with the same article, or without one the same blocks, have one ``version``.
+    """
+    known: dict[str, tuple[int, list[Slot]]] = {}
+
+    def read(html: str | None) -> tuple[int, int, list[tuple[int, int | None, str]]]:
+        layout, blocks = parse_page(html)
+        if layout not in known:
+            if len(known) >= MAX_CACHED:
+                known.clear()
+            known[layout] = _hash(layout), find_slots(layout)
+        name, slots = known[layout]
+        found = [(slots[node].place, slots[node].region, text) for node, text in blocks if not slots[node].skipped]
+        return name, _hash([block for block in found if block[1] is not None] or found), found
+
+    return lambda texts: [read(text) for text in texts]
+
+
+def content_places(parsed: DataFrame) -> DataFrame:
+    """``(host, layout, kept)``: the places that hold the main text of each layout's pages."""
+    ensure_checkpoint_dir(parsed.sparkSession)
+    held = parsed.select("host", "layout", "version", F.explode("blocks").alias("block"))
+    held = held.select("host", "layout", "version", "block.place", "block.region", "block.text")
+    held = held.groupBy("host", "layout", "version", "place", "region").agg(
+        F.sum(F.length("text")).alias("size"),
+        F.min(F.xxhash64("text")).alias("first_text"), F.max(F.xxhash64("text")).alias("last_text"),
+    ).checkpoint()
+
+    # One text is template where it recurs on pages that differ otherwise; copies of a page are no evidence.
+    texts = [F.min("first_text").alias("first_text"), F.max("last_text").alias("last_text")]
+    pages = held.groupBy("host", "place", "version").agg(*texts)
+    pages = pages.groupBy("host", "place").agg(F.count("*").alias("pages"), *texts)
+    template = pages.where("pages >= 3 and first_text = last_text").select("host", "place")
+
+    slots = held.groupBy("host", "layout", "place", "region").agg(F.sum("size").alias("size"))
+    slots = slots.join(template, ["host", "place"], "left_anti")
+    regions = slots.groupBy("host", "layout", "region").agg(F.sum("size").alias("size"), F.collect_list("place").alias("places"))
     # Only regions of one layout compete: pages of another layout hold their article elsewhere.
-    most: dict[str, int] = {}
-    for (layout, _), region in placed:
-        most[layout] = max(most.get(layout, 0), weight.get(region, 0))
-    return [place for place, region in placed if 2 * weight.get(region, 0) >= most[place[0]]]
-
-
-def induce_wrapper(rows: pd.DataFrame) -> pd.DataFrame:
-    """The content nodes of each layout of one host, from the statistics of its nodes."""
-    template = Node("")
-    layouts = rows.groupby("layout", sort=False)
-    order = layouts["pages"].max().sort_values(ascending=False, kind="stable").index
-    for layout in order:
-        root = Node("")
-        nodes: list[Node] = []
-        for number, line in enumerate(layout.split("\n") if layout else []):
-            parent, label = line.split(" ", 1)
-            nodes.append(Node(label, places=[(layout, number)]))
-            (nodes[int(parent)] if int(parent) >= 0 else root).children.append(nodes[-1])
-        for row in layouts.get_group(layout).itertuples():
-            node = nodes[row.node]
-            node.pages, node.size, node.texts = int(row.pages), int(row.size), {int(row.first_text), int(row.last_text)}
-        merge(template, root)
-    kept: dict[str, list[int]] = {layout: [] for layout in order}
-    for layout, number in content_places(template):
-        kept[layout].append(number)
-    return pd.DataFrame({"host": rows["host"].iloc[0], "layout": list(kept), "kept": list(kept.values())})
+    layouts = regions.groupBy("host", "layout").agg(
+        F.max(F.when(F.col("region").isNotNull(), F.col("size"))).alias("most"),
+        F.collect_list(F.struct("region", "size", "places")).alias("regions"),
+    )
+    chosen = F.filter("regions", lambda r: F.col("most").isNull() | r["region"].isNotNull() & (2 * r["size"] >= F.col("most")))
+    return layouts.select("host", "layout", F.flatten(F.transform(chosen, lambda r: r["places"])).alias("kept"))
 
 
 def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
@@ -199,26 +184,14 @@ def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html") ->
     A null or empty page, or one without content, has the empty text. Pages
     without a host in their address count as one host.
     """
-    block = pa.struct([("node", pa.int32()), ("text", pa.string())])
-    parsed_type = pa.struct([("layout", pa.string()), ("blocks", pa.list_(block))])
+    block = pa.struct([("place", pa.int64()), ("region", pa.int64()), ("text", pa.string())])
+    parsed_type = pa.struct([("layout", pa.int64()), ("version", pa.int64()), ("blocks", pa.list_(block))])
+    spark_type = "struct<layout:bigint,version:bigint,blocks:array<struct<place:bigint,region:bigint,text:string>>>"
     host = F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"^[^/]*//([^/:?#]+)", 1))
     source = pages.select(F.struct(*pages.drop(html).columns).alias("row"), host.alias("host"), F.col(html).alias("text"))
-
-    def start() -> Callable:
-        return lambda texts: [parse_page(text) for text in texts]
-
-    parsed = map_texts(
-        source, "parsed", "struct<layout:string,blocks:array<struct<node:int,text:string>>>", parsed_type, start
-    ).select("row", "host", "parsed.*")
-    # Copies of a page say nothing about what different pages share.
-    held = parsed.select("host", "layout", F.xxhash64("blocks").alias("page"), F.explode("blocks").alias("block"))
-    stats = held.groupBy("host", "layout", F.col("block.node").alias("node")).agg(
-        F.count_distinct("page").alias("pages"), F.sum(F.length("block.text")).alias("size"),
-        F.min(F.xxhash64("block.text")).alias("first_text"), F.max(F.xxhash64("block.text")).alias("last_text"),
-    )
-    wrappers = stats.groupBy("host").applyInPandas(induce_wrapper, "host string, layout string, kept array<int>")
-    kept = F.filter("blocks", lambda b: F.array_contains("kept", b["node"]))
+    parsed = map_texts(source, "parsed", spark_type, parsed_type, page_reader).select("row", "host", "parsed.*")
+    kept = F.filter("blocks", lambda b: F.array_contains("kept", b["place"]))
     text = F.array_join(F.transform(kept, lambda b: b["text"]), "\n")
-    return parsed.join(wrappers, ["host", "layout"], "left").select(
+    return parsed.join(content_places(parsed), ["host", "layout"], "left").select(
         "row.*", F.coalesce(text, F.lit("")).alias("main_text")
     )

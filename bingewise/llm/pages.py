@@ -43,19 +43,34 @@ SKIPPED_TAGS = frozenset("head nav footer aside form select button dialog".split
 SKIPPED_NAMES = frozenset(
     "ad ads advert adverts advertisement banner sponsor sponsored promo cookie cookies consent notice popup modal "
     "newsletter subscribe comment comments reply replies discussion sidebar menu nav navbar navigation breadcrumb "
-    "breadcrumbs footer share sharing social related recommended login search widget".split()
+    "breadcrumbs footer share sharing social related recommended login search widget "
+    "ad-box ad-container ad-slot comment-form comment-list comment-respond comments-area cookie-banner cookie-notice "
+    "main-menu nav-menu navbar-nav newsletter-signup page-footer related-articles related-posts search-form "
+    "share-buttons sidebar-widget site-footer site-navigation social-links social-share widget-area".split()
 )
+HEADER_NAMES = frozenset("header page-header site-header".split())
 ARTICLE_NAMES = frozenset("article main content post entry story".split())
-KNOWN_NAMES = SKIPPED_NAMES | ARTICLE_NAMES | {"header"}
 MAX_CACHED = 10_000
 
 
 def _label(tag: str, attributes: str) -> str:
-    """The tag and its class, id and role words. Most ids name one place of one page, so only known words of them count."""
+    """The tag and its class and role names, and the words in them and in ids that tell an article.
+
+    Names with digits and other ids are left out, as they mostly belong to one
+    page; so are the ids of headings and the like, which repeat their text.
+    """
     names: set[str] = set()
     for attribute, value in NAMES.findall(attributes):
-        words = re.findall("[a-z]+", value.lower())
-        names.update(KNOWN_NAMES.intersection(words) if attribute.lower() == "id" else words)
+        is_id = attribute.lower() == "id"
+        if is_id and tag not in CONTAINERS:
+            continue
+        for name in value.strip("\"'").lower().split():
+            if name in SKIPPED_NAMES or name in HEADER_NAMES:
+                names.add(name)
+                continue
+            names.update(ARTICLE_NAMES.intersection(re.findall("[a-z]+", name)))
+            if not is_id and not re.search(r"\d", name):
+                names.add(name)
     return " ".join([tag, *sorted(names)])
 
 
@@ -106,30 +121,59 @@ def _hash(*parts: object) -> int:
     return xxhash.xxh3_64_intdigest(repr(parts)) - (1 << 63)
 
 
+# How far a node is left out: not, as part of a form, by a name at or above its article region, or in any case.
+SHOWN, IN_FORM, AROUND_ARTICLE, LEFT_OUT = range(4)
+
+
 class Slot(NamedTuple):
-    """A node of a layout: the hash of its path, that of the article region it is in, and whether it is left out."""
+    """A node of a layout: the hash of its path, that of the article region it is in, and how far it is left out."""
 
     place: int
     region: int | None
-    skipped: bool
+    hidden: int
 
 
 def find_slots(layout: str) -> list[Slot]:
-    """The nodes of a layout in order. The outermost node that is named like an article is a region."""
+    """The nodes of a layout in order. The outermost container that is named like an article is a region."""
     slots: list[Slot] = []
     for line in layout.split("\n") if layout else []:
         parent, label = line.split(" ", 1)
-        above = slots[int(parent)] if int(parent) >= 0 else Slot(0, None, False)
+        above = slots[int(parent)] if int(parent) >= 0 else Slot(0, None, SHOWN)
         tag, *names = label.split(" ")
-        region = above.region
-        if region is None and (tag in ("article", "main") or not ARTICLE_NAMES.isdisjoint(names)):
+        region, hidden = above.region, SHOWN
+        named = tag in CONTAINERS and tag not in ("html", "body") and not ARTICLE_NAMES.isdisjoint(names)
+        if region is None and (tag in ("article", "main") or named):
             region = _hash(above.place, tag, sorted(ARTICLE_NAMES.intersection(names)))
-        skipped = above.skipped or tag in SKIPPED_TAGS or not SKIPPED_NAMES.isdisjoint(names)
-        skipped = skipped or region is None and (tag == "header" or "header" in names)
-        slots.append(Slot(_hash(above.place, label), region, skipped))
+        if tag == "form":
+            hidden = IN_FORM
+        elif tag in SKIPPED_TAGS:
+            hidden = LEFT_OUT
+        elif region is None and tag == "header":
+            hidden = AROUND_ARTICLE
+        if tag not in ("html", "body", "article", "main") and (
+            not SKIPPED_NAMES.isdisjoint(names) or region is None and not HEADER_NAMES.isdisjoint(names)
+        ):
+            hidden = max(hidden, AROUND_ARTICLE if above.region is None else LEFT_OUT)
+        slots.append(Slot(_hash(above.place, label), region, max(above.hidden, hidden)))
     return slots
 
 
+def shown_blocks(blocks: list[tuple[Slot, str]]) -> list[tuple[Slot, str]]:
+    """The blocks of a page that may be content.
+
+    A form that holds most of the text is the page's frame and not a part to
+    leave out; so is a part around the article if no other article is shown.
+    """
+
+    def size(hidden: int) -> int:
+        return sum(len(text) for slot, text in blocks if slot.hidden == hidden and (hidden < AROUND_ARTICLE or slot.region))
+
+    shown = {SHOWN, IN_FORM} if size(IN_FORM) > size(SHOWN) else {SHOWN}
+    if not any(slot.region and slot.hidden in shown for slot, _ in blocks) and size(AROUND_ARTICLE) > sum(map(size, shown)):
+        shown.add(AROUND_ARTICLE)
+    return [(slot, text) for slot, text in blocks if slot.hidden in shown and (slot.hidden < AROUND_ARTICLE or slot.region)]
+
+
 def page_reader() -> Callable:
     """A function from pages to (layout, version, blocks); blocks are (place, region, text) and may be content.
 
@@ -144,7 +188,7 @@ def page_reader() -> Callable:
                 known.clear()
             known[layout] = _hash(layout), find_slots(layout)
         name, slots = known[layout]
-        found = [(slots[node].place, slots[node].region, text) for node, text in blocks if not slots[node].skipped]
+        found = [(slot.place, slot.region, text) for slot, text in shown_blocks([(slots[node], text) for node, text in blocks])]
         return name, _hash([block for block in found if block[1] is not None] or found), found
 
     return lambda texts: [read(text) for text in texts]

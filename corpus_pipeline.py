@@ -17,20 +17,31 @@ from bingewise.session import new_run_dir
 from bingewise.sources.tables import table_path
 
 
+def _with_row_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with a unique ``__row``, as ids may be null or repeated; stored, so that each read finds the same keys."""
+    path = f"{new_run_dir(spark, 'corpus_rows')}/documents"
+    docs.withColumn("__row", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(path)
+    return spark.read.parquet(path)
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that fail the basic limits or a learned quality rule."""
-    labels = spark.read.parquet(table_path(data_dir, "labels"))
-    labels = labels.select(F.col("doc_id").alias("key"), F.col("quality").alias("label"))
-    judged = quality_rules.judge_quality(docs.select(F.col("doc_id").alias("key"), "text"), labels)
-    good = judged.where("not base_failed and rule = 0").select(F.col("key").alias("doc_id"))
-    return docs.join(good, "doc_id", "left_semi").select(docs.columns)
+    rows = _with_row_keys(spark, docs)
+    labels = spark.read.parquet(table_path(data_dir, "labels")).select("doc_id", F.col("quality").alias("label"))
+    labels = rows.select("doc_id", F.col("__row").alias("key")).join(labels, "doc_id").select("key", "label")
+    judged = quality_rules.judge_quality(rows.select(F.col("__row").alias("key"), "text"), labels)
+    good = judged.where("not base_failed and rule = 0").select(F.col("key").alias("__row"))
+    return rows.join(good, "__row", "left_semi").select(docs.columns)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    groups = similarity.similar_groups(docs.select(F.col("doc_id").alias("key"), "text"))
-    first = groups.where("key = component").select(F.col("key").alias("doc_id"))
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    """Keep one document of each group of near copies: that with the smallest id, if any has one."""
+    rows = _with_row_keys(spark, docs)
+    groups = similarity.similar_groups(rows.select(F.col("__row").alias("key"), "text"))
+    members = groups.join(rows.select(F.col("__row").alias("key"), "doc_id"), "key")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "key")
+    first = members.groupBy("component").agg(F.min(order).alias("first")).select(F.col("first.key").alias("__row"))
+    return rows.join(first, "__row", "left_semi").select(docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

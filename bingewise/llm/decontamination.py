@@ -110,8 +110,8 @@ def find_passages(docs: DataFrame, items: DataFrame, max_words: int = 200_000) -
     ``docs`` has a column ``text`` and any others but these three; ``items`` has
     ``item`` (an integer) and ``text``. ``ranges`` are the word ranges, end
     exclusive, where windows of items occur, sorted; ``items`` are their distinct
-    items. Null texts have no words. ``max_words`` bounds the block of items
-    that a task holds.
+    items. Texts with a null ``item`` add ranges but no item. Null texts have no
+    words. ``max_words`` bounds the block of items that a task holds.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     names = [*docs.columns, "n_words", "ranges", "items"]
@@ -120,7 +120,7 @@ def find_passages(docs: DataFrame, items: DataFrame, max_words: int = 200_000) -
     result_type = "struct<n_words:bigint,ranges:array<struct<start:int,end:int>>,items:array<bigint>>"
     found = docs.withColumn("__found", F.lit(None).cast(result_type))
     # Without items there is one empty block, as the words are counted all the same.
-    blocks = _blocks(items.select("item", "text").where("item is not null").toLocalIterator(), max_words)
+    blocks = _blocks(items.select("item", "text").toLocalIterator(), max_words)
     for number, block in enumerate(blocks):
         frequency = document_frequencies(docs, frozenset(word for _, words in block for word in words))
         index = WindowIndex(block, frequency)
@@ -131,7 +131,7 @@ def find_passages(docs: DataFrame, items: DataFrame, max_words: int = 200_000) -
                 for text in texts:
                     words = split_words(text)
                     ranges, held = index.search(words)
-                    rows.append((len(words), ranges, list(held)))
+                    rows.append((len(words), ranges, list(held - {None})))
                 return rows
 
             return search

@@ -8,16 +8,19 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bingewise.llm import (
     decontamination,
+    divergence,
+    mixing,
     pages,
     personal_data,
     pieces,
     quality_model,
     quality_rules,
+    search,
     secret_scan,
     similarity,
     token_counts,
@@ -143,3 +146,31 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.extract_main_text(source).select(
         "page_id", "url", text.alias("text"), F.length(text).cast("long").alias("n_chars")
     )
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words a mix by source weights takes of each document.
+
+    The mix has one and a half times the words of all documents; the sources
+    weigh 3, 1 and 2 in turn, in the order of their names, one without a name last.
+    """
+    docs = _documents(spark, data_dir)
+    place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last()))
+    weights = docs.select("source").distinct().select(
+        "source", F.element_at(F.array(*map(F.lit, (3, 1, 2))), (place - 1) % 3 + 1).alias("weight")
+    )
+    n_words = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+    mix = mixing.mix_sources(docs.select(F.col("doc_id").alias("key"), "source", n_words.alias("size")), weights)
+    return mix.select(F.col("key").alias("doc_id"), "size", "source_size", "target", "taken")
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language lie apart, and the terms that mark each of them."""
+    return divergence.audit_sources(_documents(spark, data_dir))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that best match the words of each benchmark item."""
+    docs = _documents(spark, data_dir).select(F.col("doc_id").alias("key"), "text")
+    items = spark.read.parquet(table_path(data_dir, "benchmark")).select(F.col("item_id").alias("item"), "text")
+    return search.search(docs, items).select(F.col("item").alias("item_id"), "rank", F.col("key").alias("doc_id"), "score")

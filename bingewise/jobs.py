@@ -7,13 +7,16 @@ lineage of long plans."""
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bingewise.functions.columns import iso_date
+from bingewise.operators.contributions import feature_contributions, read_leaves
 from bingewise.operators.encoding import one_hot_long
 from bingewise.operators.fill import nan_as_null, zero_fill_numeric
 from bingewise.operators.profile import missing_value_report as _missing_report
@@ -23,6 +26,7 @@ from bingewise.operators.smote import smote
 from bingewise.plans import (
     approx,
     cleaning,
+    cohorts,
     content,
     diagnosis,
     exploration,
@@ -32,11 +36,14 @@ from bingewise.plans import (
     segments,
     targeting,
 )
+from bingewise.plans.history import churn_history, month_ends, write_snapshots
 from bingewise.plans.pipeline import DEFAULT_SNAPSHOT, ServiceData
+from bingewise.plans.removed_rows import removed_rows
+from bingewise.plans.selection import select_model
 from bingewise.session import ensure_checkpoint_dir, new_run_dir, shared_dir
 from bingewise.sources.schemas import CLEANED_TABLES, RAW_SCHEMAS
 from bingewise.sources.sinks import export_dated_csv, latest_run, write_csv, write_parquet, write_typed_and_csv
-from bingewise.sources.tables import read_tables, table_path
+from bingewise.sources.tables import read_tables, run_sql_over, table_path
 from bingewise.streaming.feature_refresh import ChurnFeatureRefresh
 from bingewise.streaming.monitors import RecClickThroughStream, SearchFailureStream
 from bingewise.streaming.watch import WatchStream
@@ -113,6 +120,11 @@ def cleaned_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return table_profile(ServiceData(spark, data_dir).cleaned())
 
 
+def cleaning_removed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows each rule of the cleaning removes from each export."""
+    return removed_rows(ServiceData(spark, data_dir).raw)
+
+
 # ------------------------------------------------------------------ features
 
 def build_churn_features(spark: SparkSession, data_dir: str, snapshot: str = DEFAULT_SNAPSHOT) -> DataFrame:
@@ -122,6 +134,49 @@ def build_churn_features(spark: SparkSession, data_dir: str, snapshot: str = DEF
     return spark.read.parquet(path)
 
 
+def churn_training_history(
+    spark: SparkSession, data_dir: str, first: str = "2023-01-31", last: str = "2025-11-30"
+) -> DataFrame:
+    """Month-end features of every user with the churn risk 30 days later, stored by snapshot."""
+    data = ServiceData(spark, data_dir)
+    data.prepare_medians("watch_sessions", "rec_events", "search_events", "title_reviews")
+    history = churn_history(
+        data.subscribers, data.watch_sessions, data.rec_events, data.search_events, data.title_reviews,
+        month_ends(dt.date.fromisoformat(first), dt.date.fromisoformat(last)),
+    )
+    folder = f"{new_run_dir(spark, 'churn_training_history')}/history"
+    write_snapshots(history, folder)
+    return spark.read.schema(history.schema).parquet(folder).select(*history.columns)
+
+
+def watch_days_since_signup(spark: SparkSession, data_dir: str) -> DataFrame:
+    data = ServiceData(spark, data_dir)
+    return cohorts.watch_days_since_signup(data.watch_sessions, data.subscribers)
+
+
+def signup_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    data = ServiceData(spark, data_dir)
+    return cohorts.cohort_retention(data.unfilled_sessions.join(data.movie_ids, "movie_id", "left_semi"), data.subscribers, data.snapshot)
+
+
+# The setting that holds the SQL text of the report, and the text where it is not set.
+REPORT_SQL_SETTING = "spark.bingewise.report.sql"
+REPORT_SQL = """
+SELECT s.country, f.subscription_plan, COUNT(*) AS users,
+       AVG(CASE WHEN f.watch_decline_ratio < 0.2 THEN 1 ELSE 0 END) AS churn_share,
+       SUM(f.monthly_spend) AS monthly_revenue
+FROM churn_features f JOIN subscribers s ON s.user_id = f.user_id
+GROUP BY s.country, f.subscription_plan"""
+
+
+def sql_text_report(spark: SparkSession, data_dir: str, sql: str | None = None) -> DataFrame:
+    """The rows of an analyst's SQL text over the cleaned tables and ``churn_features``."""
+    data = ServiceData(spark, data_dir)
+    builders = {name: partial(data.cleaned_table, name) for name in CLEANED_TABLES}
+    builders["churn_features"] = lambda: data.features
+    return run_sql_over(spark, builders, sql or spark.conf.get(REPORT_SQL_SETTING, REPORT_SQL))
+
+
 def latest_watch_date(spark: SparkSession, data_dir: str) -> DataFrame:
     data = ServiceData(spark, data_dir)
     return features.latest_watch_date(data.unfilled_sessions.join(data.movie_ids, "movie_id", "left_semi"))
@@ -203,6 +258,12 @@ def content_title_count_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     return content.title_count_pivot(ServiceData(spark, data_dir).title_facts)
 
 
+def title_performance_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    data = ServiceData(spark, data_dir)
+    data.prepare_medians("titles", "watch_sessions", "title_reviews")
+    return content.title_performance(data.title_facts, data.watch_sessions, data.title_reviews)
+
+
 def _write_report(spark: SparkSession, report: str, tables: dict[str, DataFrame]) -> DataFrame:
     """Write each table of a report and return the manifest (table, rows, path)."""
     folder = new_run_dir(spark, report)
@@ -380,6 +441,12 @@ def target_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return targeting.target_preview(_stand_in_targets(spark, data_dir))
 
 
+def retention_offer_simulation(spark: SparkSession, data_dir: str) -> DataFrame:
+    data = ServiceData(spark, data_dir)
+    targets = targeting.target_filter(targeting.stand_in_scores(data.features))
+    return targeting.simulate_offers(targets, data.raw("plan_catalog"))
+
+
 def threshold_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return targeting.threshold_predictions(ServiceData(spark, data_dir).features)
 
@@ -613,6 +680,24 @@ def boosted_trees_churn(spark: SparkSession, data_dir: str, rounds: int = 500) -
     return modelling.boosted_trees(train, test, rounds=rounds)
 
 
+def boosted_churn_contributions(spark: SparkSession, data_dir: str, rounds: int = 500) -> DataFrame:
+    """How much each feature moves each test user's score; the means per feature are stored beside it."""
+    train, test = modelling.prepared_parts(_stored_features(spark, data_dir))
+    folder = new_run_dir(spark, "boosted_churn_contributions")
+    leaves = read_leaves(modelling.fit_boosted_trees(train, rounds=rounds), f"{folder}/model", spark)
+    found = feature_contributions(test, modelling.KEY, modelling.MODEL_FEATURES, leaves)
+    found = spark.read.parquet(write_parquet(found, f"{folder}/contributions"))
+    strength = found.groupBy("feature").agg(F.avg(F.abs("contribution")).alias("mean_contribution"))
+    write_csv(strength.orderBy(F.desc("mean_contribution"), "feature"), f"{folder}/mean_contributions_csv")
+    return found
+
+
+def select_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-validate three kinds of churn model and store the best."""
+    train, test = modelling.unscaled_parts(_stored_features(spark, data_dir))
+    return select_model(train, test, new_run_dir(spark, "select_churn_model"))
+
+
 def mlp_inactive_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return modelling.inactive_mlp(user_activity_summary(spark, data_dir))
 

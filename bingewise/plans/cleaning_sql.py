@@ -173,3 +173,32 @@ CLEANED_TABLE_PROFILE_SQL = f"WITH {CLEANED_CTES} " + " UNION ALL ".join([
     _profile_row("search_events", "clean_search_events", 11),
     _profile_row("title_reviews", "clean_title_reviews", 12),
 ])
+
+
+def _removed(table: str, key: str, rules: dict[str, str]) -> str:
+    """One row per rule of a table; a rule maps to the condition that keeps a row."""
+    parts, left = [], f"(SELECT DISTINCT ON ({key}) * FROM {table})"
+    parts.append(f"SELECT '{table}', 'repeated', 1, (SELECT count(*) FROM {table}), "
+                 f"(SELECT count(*) FROM {table}) - (SELECT count(*) FROM {left})")
+    for position, (rule, keeps) in enumerate(rules.items(), 2):
+        kept = f"(SELECT * FROM {left} WHERE {keeps})"
+        parts.append(f"SELECT '{table}', '{rule}', {position}, (SELECT count(*) FROM {left}), "
+                     f"(SELECT count(*) FROM {left}) - (SELECT count(*) FROM {kept})")
+        left = kept
+    return " UNION ALL ".join(parts)
+
+
+_BY_USER = {"user_id": "user_id IN (SELECT user_id FROM users_ok)"}
+_BY_PARENTS = {**_BY_USER, "movie_id": "movie_id IN (SELECT movie_id FROM titles)"}
+CLEANING_REMOVED_ROWS_SQL = f"""
+WITH {CLEANED_CTES},
+found(table_name, rule, position, rows_before, removed_rows) AS (
+  {_removed('subscribers', 'user_id', {
+      'age': 'age > 0 AND NOT isnan(age)', 'household_size': 'household_size > 0 AND NOT isnan(household_size)',
+      'monthly_spend': 'monthly_spend >= 0 AND NOT isnan(monthly_spend)'})}
+  UNION ALL {_removed('titles', 'movie_id', {})}
+  UNION ALL {_removed('watch_sessions', 'session_id', _BY_PARENTS)}
+  UNION ALL {_removed('rec_events', 'recommendation_id', _BY_PARENTS)}
+  UNION ALL {_removed('search_events', 'search_id', _BY_USER)}
+  UNION ALL {_removed('title_reviews', 'review_id', _BY_PARENTS)})
+SELECT * FROM found"""

@@ -308,3 +308,28 @@ def highly_rated_titles(titles: DataFrame, min_rating: float = 8.0) -> DataFrame
     return titles.where(F.col("imdb_rating") >= min_rating).select(
         "movie_id", "title", "genre_primary", "imdb_rating"
     )
+
+
+def title_performance(titles: DataFrame, sessions: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Each watched title with how long its viewers stay and how reviewers feel, ranked within its rating bucket.
+
+    A viewer stays from their first session of the title to their latest session
+    of any title. Sessions are reduced per viewer and title first, so that a hit
+    is spread over its viewers.
+    """
+    dated = sessions.where(F.col("watch_date").isNotNull())
+    first = dated.groupBy("user_id", "movie_id").agg(F.min("watch_date").alias("first_watch"))
+    last = dated.groupBy("user_id").agg(F.max("watch_date").alias("last_watch"))
+    stays = first.join(last, "user_id").groupBy("movie_id").agg(
+        F.avg(F.datediff("last_watch", "first_watch")).alias("retention_days")
+    )
+    felt = reviews.groupBy("movie_id").agg(F.count("*").alias("reviews"), F.avg("sentiment_score").alias("avg_sentiment"))
+    rows = titles.join(stays, "movie_id", "left").join(felt, "movie_id", "left").withColumn(
+        "rating_bucket", rating_bucket("imdb_rating")
+    )
+    order = Window.partitionBy("rating_bucket").orderBy(F.desc_nulls_last("retention_days"), "movie_id")
+    return rows.select(
+        "movie_id", "title", "genre_primary", "imdb_rating", "rating_bucket", "unique_viewers", "avg_completion",
+        "retention_days", F.coalesce("reviews", F.lit(0)).cast("long").alias("reviews"), "avg_sentiment",
+        F.row_number().over(order).alias("position"),
+    )

@@ -160,3 +160,19 @@ SELECT week_start, rank, movie_id, sessions, viewers FROM r WHERE rank <= 10"""
 HIGHLY_RATED_TITLES_SQL = f"""
 WITH {CONTENT_CTES}
 SELECT movie_id, title, genre_primary, imdb_rating FROM clean_titles WHERE imdb_rating >= 8.0"""
+
+TITLE_PERFORMANCE_MATRIX_SQL = f"""
+WITH {CONTENT_CTES},
+dated AS (SELECT * FROM clean_watch_sessions WHERE watch_date IS NOT NULL),
+stays AS (
+  SELECT movie_id, avg(last_watch - first_watch) AS retention_days
+  FROM (SELECT movie_id, user_id, min(watch_date) AS first_watch FROM dated GROUP BY ALL)
+  JOIN (SELECT user_id, max(watch_date) AS last_watch FROM dated GROUP BY ALL) USING (user_id)
+  GROUP BY ALL),
+felt AS (SELECT movie_id, count(*) AS reviews, avg(sentiment_score) AS avg_sentiment FROM clean_title_reviews GROUP BY ALL),
+found AS (
+  SELECT movie_id, title, genre_primary, imdb_rating, {BUCKET} AS rating_bucket, unique_viewers, avg_completion,
+         retention_days, coalesce(reviews, 0) AS reviews, avg_sentiment
+  FROM title_facts LEFT JOIN stays USING (movie_id) LEFT JOIN felt USING (movie_id))
+SELECT *, row_number() OVER (PARTITION BY rating_bucket ORDER BY retention_days DESC NULLS LAST, movie_id) AS position
+FROM found"""

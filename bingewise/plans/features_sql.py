@@ -59,3 +59,9 @@ counts AS (
   UNION ALL
   SELECT 'inactive', inactive, count(*) FROM churn_labels GROUP BY 2)
 SELECT label_name, class_value, users, users / sum(users) OVER (PARTITION BY label_name) AS share FROM counts"""
+
+SQL_TEXT_REPORT_SQL = f"""
+WITH {FEATURE_CTES}
+SELECT country, f.subscription_plan, count(*) AS users,
+       avg(CASE WHEN watch_decline_ratio < 0.2 THEN 1 ELSE 0 END) AS churn_share, sum(f.monthly_spend) AS monthly_revenue
+FROM churn_features f JOIN clean_subscribers USING (user_id) GROUP BY ALL"""

@@ -311,13 +311,17 @@ def train_test_parts(artifacts_or_matrix: DataFrame, split: DataFrame):
     return parts.where(F.col("split") == "train").drop("split"), parts.where(F.col("split") == "test").drop("split")
 
 
-def prepared_parts(features: DataFrame, seed: int = 42, test_share: float = 0.2):
-    """Scaled train and test parts of the prepared matrix, as the forest sees them."""
+def unscaled_parts(features: DataFrame, seed: int = 42, test_share: float = 0.2):
+    """Train and test parts of the prepared matrix before scaling."""
     ensure_checkpoint_dir(features.sparkSession)
     segments = fit_segments(features, k=4, seed=seed)
     matrix = prepared_matrix(features, segments).checkpoint(eager=True)
-    split = stratified_split(matrix.select(KEY, LABEL), test_share=test_share, seed=seed)
-    train, test = train_test_parts(matrix, split)
+    return train_test_parts(matrix, stratified_split(matrix.select(KEY, LABEL), test_share=test_share, seed=seed))
+
+
+def prepared_parts(features: DataFrame, seed: int = 42, test_share: float = 0.2):
+    """Scaled train and test parts of the prepared matrix, as the forest sees them."""
+    train, test = unscaled_parts(features, seed, test_share)
     stats = fit_population_scaler(train, MODEL_FEATURES)
     return apply_scaler(train, stats).checkpoint(eager=True), apply_scaler(test, stats).checkpoint(eager=True)
 
@@ -368,13 +372,19 @@ def logistic_inactive(features: DataFrame, labels: DataFrame) -> DataFrame:
     return data.select(KEY).join(scored, KEY, "left")
 
 
-def boosted_trees(train: DataFrame, test: DataFrame, rounds: int = 500, depth: int = 6, step: float = 0.05, seed: int = 42) -> DataFrame:
-    """Gradient-boosted trees; test metrics at the default and the 0.4 rule."""
-    spark = train.sparkSession
-    model = fit_model(GBTClassifier(
+def fit_boosted_trees(train: DataFrame, rounds: int = 500, depth: int = 6, step: float = 0.05, seed: int = 42):
+    """Gradient-boosted trees on the scaled train part, its minority oversampled to a fifth of the majority."""
+    balanced = smote(train, MODEL_FEATURES, LABEL, KEY, ratio=0.2, k=5, seed=seed)
+    return fit_model(GBTClassifier(
         featuresCol="features", labelCol=LABEL, maxIter=rounds, maxDepth=depth, stepSize=step, seed=seed,
         cacheNodeIds=True, checkpointInterval=10,
-    ), assemble(train, MODEL_FEATURES).checkpoint(eager=True))
+    ), assemble(balanced, MODEL_FEATURES).checkpoint(eager=True))
+
+
+def boosted_trees(train: DataFrame, test: DataFrame, **settings) -> DataFrame:
+    """Gradient-boosted trees; test metrics at the default and the 0.4 rule. ``settings`` go to the fit."""
+    spark = train.sparkSession
+    model = fit_boosted_trees(train, **settings)
     scored = model.transform(assemble(test, MODEL_FEATURES))
     rules = {
         "default": F.when(class_probability("probability", 1) > 0.5, 1).otherwise(0),

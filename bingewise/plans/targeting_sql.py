@@ -54,3 +54,15 @@ WITH {TARGET_CTES},
 p AS (SELECT user_id, CAST((TRY_CAST(substr(user_id, 2) AS BIGINT) * 7919) % 1000 AS DOUBLE) / 1000.0 AS p0
       FROM churn_features)
 SELECT user_id, p0, CAST(CASE WHEN p0 > 0.3 THEN 0 ELSE 1 END AS INTEGER) AS predicted FROM p"""
+
+RETENTION_OFFER_SIMULATION_SQL = f"""
+WITH {TARGET_CTES},
+priced AS (
+  SELECT monthly_price AS m, churn_probability_pct / 100 AS p
+  FROM targets JOIN plan_catalog ON lower(trim(subscription_plan)) = lower(trim(plan_name))),
+offers AS (SELECT d, e FROM (VALUES (10), (20), (30)) x(d), (VALUES (25), (50), (75)) y(e)),
+found AS (
+  SELECT d AS discount_pct, e AS effect_pct, count(m) AS users, coalesce(sum(m * (1 - p)), 0) AS revenue_without,
+         coalesce(sum(m * (1 - d / 100) * (1 - p * (1 - e / 100))), 0) AS revenue_with
+  FROM offers LEFT JOIN priced ON true GROUP BY ALL)
+SELECT *, revenue_with - revenue_without AS net_gain FROM found"""

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import logging
 import os
+import re
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -76,6 +78,31 @@ def run_sql(spark: SparkSession, tables: dict[str, DataFrame], sql: str, env_var
     return spark.sql(text or sql)
 
 
+def named_tables(spark: SparkSession, sql: str) -> set[str]:
+    """The tables that a SQL text reads, as its parsed plan names them; its own WITH names are left out."""
+    plan = spark._jsparkSession.sessionState().sqlParser().parsePlan(sql).toString()
+    own = {name.strip().lower() for names in re.findall(r"CTE \[(.*?)\]", plan) for name in names.split(",")}
+    found = {name.replace(", ", ".").lower() for name in re.findall(r"'UnresolvedRelation \[(.*?)\]", plan)}
+    return found - own
+
+
+def run_sql_over(spark: SparkSession, builders: dict[str, Callable[[], DataFrame]], sql: str) -> DataFrame:
+    """The rows of a SQL text that may name the given tables; only those it names are built.
+
+    A text that names any other table is an error. While the text is analysed,
+    the tables are temporary views under their names.
+    """
+    named = named_tables(spark, sql)
+    unknown = sorted(named - builders.keys())
+    if unknown:
+        raise ValueError(f"unknown tables: {', '.join(unknown)}; known are {', '.join(sorted(builders))}")
+    try:
+        return run_sql(spark, {name: builders[name]() for name in sorted(named)}, sql)
+    finally:
+        for name in named:
+            spark.catalog.dropTempView(name)
+
+
 def head_sample(df: DataFrame, n: int, order_by: list[str]) -> DataFrame:
     """The first ``n`` rows in a stated order (a bounded top-k, repeatable)."""
     return df.orderBy(*order_by).limit(n)

@@ -1,7 +1,9 @@
 import pytest
+from pyspark.sql import functions as F
 
 from bingewise import jobs
-from bingewise.plans import cleaning_sql, content_sql, diagnosis_sql, features_sql, targeting_sql
+from bingewise.plans import cleaning_sql, cohorts_sql, content_sql, diagnosis_sql, features_sql, targeting_sql
+from bingewise.sources.tables import run_sql_over
 from tests.compare import assert_same_rows
 
 CASES = [
@@ -43,6 +45,12 @@ CASES = [
     (jobs.target_segment_counts, targeting_sql.TARGET_SEGMENT_COUNTS_SQL, ["segment"]),
     (jobs.target_preview, targeting_sql.TARGET_PREVIEW_SQL, ["position"]),
     (jobs.threshold_predictions, targeting_sql.THRESHOLD_PREDICTIONS_SQL, ["user_id"]),
+    (jobs.cleaning_removed_rows, cleaning_sql.CLEANING_REMOVED_ROWS_SQL, ["table_name", "position"]),
+    (jobs.watch_days_since_signup, cohorts_sql.WATCH_DAYS_SINCE_SIGNUP_SQL, ["session_id"]),
+    (jobs.signup_cohort_retention, cohorts_sql.SIGNUP_COHORT_RETENTION_SQL, ["cohort_month", "month_index"]),
+    (jobs.title_performance_matrix, content_sql.TITLE_PERFORMANCE_MATRIX_SQL, ["movie_id"]),
+    (jobs.retention_offer_simulation, targeting_sql.RETENTION_OFFER_SIMULATION_SQL, ["discount_pct", "effect_pct"]),
+    (jobs.sql_text_report, features_sql.SQL_TEXT_REPORT_SQL, ["country", "subscription_plan"]),
 ]
 
 
@@ -53,10 +61,43 @@ def test_job_matches_sql(spark, sf_dir, duck, job, sql, key):
 
 ODD_CASES = [c for c in CASES if c[0].__name__ in {
     "build_churn_features", "content_titles", "diag_failed_queries", "content_box_stats",
-    "target_revenue_by_plan", "diag_tenure", "trending_titles_weekly",
+    "target_revenue_by_plan", "diag_tenure", "trending_titles_weekly", "cleaning_removed_rows",
+    "watch_days_since_signup", "signup_cohort_retention", "title_performance_matrix", "sql_text_report",
 }]
 
 
 @pytest.mark.parametrize("job,sql,key", ODD_CASES, ids=[c[0].__name__ for c in ODD_CASES])
 def test_job_matches_sql_on_odd_rows(spark, odd_dir, duck_odd, job, sql, key):
     assert_same_rows(job(spark, odd_dir), duck_odd, sql, key=key)
+
+
+def test_removed_rows_add_up_to_the_cleaned_tables(spark, odd_dir):
+    rows = jobs.cleaning_removed_rows(spark, odd_dir).collect()
+    left = {row["table_name"]: row["rows_before"] for row in rows if row["position"] == 1}
+    for row in rows:
+        left[row["table_name"]] -= row["removed_rows"]
+    profile = jobs.cleaned_table_profile(spark, odd_dir).collect()
+    assert left == {row["table_name"]: row[1] for row in profile}
+
+
+def test_a_sql_text_builds_only_the_tables_it_names(spark):
+    built = []
+
+    def table(name):
+        return lambda: built.append(name) or spark.range(3).withColumn("name", F.lit(name))
+
+    known = {name: table(name) for name in ("titles", "sessions", "users")}
+    text = "WITH own AS (SELECT id FROM Titles) SELECT o.id FROM own o WHERE id IN (SELECT id FROM users WHERE name <> 'sessions')"
+    assert run_sql_over(spark, known, text).count() == 3
+    assert sorted(built) == ["titles", "users"]
+    spark.range(1).createOrReplaceTempView("left_over")
+    with pytest.raises(ValueError, match="left_over"):
+        run_sql_over(spark, known, "SELECT * FROM left_over JOIN titles")
+
+
+def test_the_report_text_can_be_set(spark, sf_dir):
+    spark.conf.set(jobs.REPORT_SQL_SETTING, "SELECT count(*) AS n FROM subscribers")
+    try:
+        assert jobs.sql_text_report(spark, sf_dir).first()["n"] == jobs.clean_subscribers(spark, sf_dir).count()
+    finally:
+        spark.conf.unset(jobs.REPORT_SQL_SETTING)

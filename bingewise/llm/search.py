@@ -25,10 +25,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bingewise.session import new_run_dir
+from bingewise.llm.storage import table_store
 
 BLOCK = 128
-SHARD_TERMS = 1 << 22
+SHARD_BYTES = 2_500_000  # arrays beyond 4 MB can cost more time for memory than the sort itself
 QUERIES_AT_ONCE = 64
 # Terms are runs of letters, digits and characters beyond ASCII; A-Z become a-z and the rest a space.
 TERM_BYTES = bytes(c if c >= 128 else ord(chr(c).lower()) if chr(c).isalnum() else 32 for c in range(256))
@@ -130,7 +130,7 @@ def build_index(docs: DataFrame, shard_docs: int = 1 << 16) -> DataFrame:
                 held.append(batch.slice(at, BLOCK))
                 size += held[-1].column(1).nbytes
                 rows += held[-1].num_rows
-                if size >= 6 * SHARD_TERMS or rows >= shard_docs:
+                if size >= SHARD_BYTES or rows >= shard_docs:
                     yield shard()
                     number, held, size, rows = number + 1, [], 0, 0
         if held:
@@ -142,35 +142,37 @@ def build_index(docs: DataFrame, shard_docs: int = 1 << 16) -> DataFrame:
     return docs.select("key", "text").mapInArrow(index, schema)
 
 
+def _impact(weight: np.ndarray | int, times: np.ndarray, norm: np.ndarray) -> np.ndarray:
+    return weight * (1_000_000_000 * times // (1000 * times + 8 * norm))
+
+
 class PostingList:
     """The blocks of a term in one shard, in the order of their documents."""
 
-    def __init__(self, rows: pa.Table, weight: int, norm: np.ndarray, norm_of: callable):
-        rows = rows.sort_by("last")
-        self.last, self.weight, self.norm = rows["last"].to_numpy(), weight, norm
-        self.packed = rows["postings"].to_pylist()
-        self.n = rows["n"].to_numpy()
-        self.bounds = self.impact(rows["most"].to_numpy(), norm_of(rows["shortest"].to_numpy()))
-        self.bound = int(self.bounds.max())
+    def __init__(self, last: np.ndarray, n: np.ndarray, bounds: np.ndarray, packed: list[bytes], weight: int, norm: np.ndarray):
+        self.last, self.n, self.bounds, self.packed = last, n, bounds, packed
+        self.weight, self.norm = weight, norm
+        self.bound = int(bounds.max())
         self.whole: tuple[np.ndarray, np.ndarray] | None = None
 
-    def impact(self, times: np.ndarray, norm: np.ndarray) -> np.ndarray:
-        return self.weight * (1_000_000_000 * times // (1000 * times + 8 * norm))
+    def postings(self, blocks: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Documents of some blocks, or of all, and how often each holds the term."""
+        chosen = self.packed if blocks is None else [self.packed[at] for at in blocks.tolist()]
+        steps, times = unpack(b"".join(chosen)).reshape(-1, 2).T
+        n = self.n if blocks is None else self.n[blocks]
+        summed = np.cumsum(steps)
+        begins = np.cumsum(n) - n
+        return summed - np.repeat(summed[begins] - steps[begins], n), times
 
     def read(self, blocks: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Documents of some blocks, or of all, and what the term adds to each of them."""
-        if self.whole is None:
-            chosen = range(len(self.packed)) if blocks is None else blocks.tolist()
-            steps, times = unpack(b"".join(self.packed[at] for at in chosen)).reshape(-1, 2).T
-            n = self.n if blocks is None else self.n[blocks]
-            summed = np.cumsum(steps)
-            begins = np.cumsum(n) - n
-            docs = summed - np.repeat(summed[begins] - steps[begins], n)
-            found = docs, self.impact(times, self.norm[docs])
-            if blocks is not None:
-                return found
+        if self.whole is not None:
+            return self.whole
+        docs, times = self.postings(blocks)
+        found = docs, _impact(self.weight, times, self.norm[docs])
+        if blocks is None:
             self.whole = found
-        return self.whole
+        return found
 
 
 def best_documents(lists: list[tuple[PostingList, int]], n_docs: int, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -216,45 +218,47 @@ def search_index(index: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame
     left out; equal scores are ranked by key, a missing key last. Rows of
     ``queries`` with the same item are one query of all their different texts.
     """
+    stored = table_store(index.sparkSession, "search_queries")
     size = index.where(F.col("term") == ALL_DOCS).agg(F.sum("n"), F.sum("total")).first()
     n_docs, n_terms = size[0] or 0, size[1] or 1
     words = F.explode(F.split(F.translate("text", CAPITALS, CAPITALS.lower()), SEPARATORS)).alias("term")
     asked = queries.select("item", "text").distinct().select("item", words).where("term <> ''")
-    asked = asked.groupBy("item", "term").agg(F.count("*").alias("uses"))
+    # Stored, so that its size is known: a small table goes to the index, a large one meets it in a shuffle.
+    asked = stored(asked.groupBy("item", "term").agg(F.count("*").alias("uses")))
+    held = index.select("term", "n").join(asked.select("term").distinct(), "term").groupBy("term").agg(F.sum("n").alias("held"))
+    held = stored(held)
+    weight = F.floor(1000 * F.log((2 * F.lit(n_docs) + 2) / (2 * F.col("held") + 1)))
     parts = max(1, -(-queries.count() // QUERIES_AT_ONCE))
-    asked = asked.groupBy(F.pmod(F.xxhash64("item"), F.lit(parts)).alias("part"), "term").agg(
+    asked = asked.withColumn("part", F.pmod(F.xxhash64("item"), F.lit(parts))).groupBy("part", "term").agg(
         F.collect_list(F.struct("item", "uses")).alias("uses")
     )
     every = asked.select("part").distinct().select("part", F.lit(ALL_DOCS).alias("term"), F.lit(None).alias("uses"))
-    held = index.groupBy("term").agg(F.sum("n").alias("held"))
-    weight = F.floor(1000 * F.log((2 * F.lit(n_docs) + 2) / (2 * F.col("held") + 1)))
     asked = asked.join(held, "term").select("part", "term", "uses", weight.alias("weight"))
-    asked = asked.where("weight > 0").unionByName(every.withColumn("weight", F.lit(0).cast("long")))
+    # The stored union is small or large as a whole, which decides how it meets the index.
+    asked = stored(asked.where("weight > 0").unionByName(every.withColumn("weight", F.lit(0).cast("long"))))
 
     def norm_of(lengths: np.ndarray) -> np.ndarray:
         return 25 + 75 * lengths * n_docs // n_terms
 
     def search(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("term")
-        term = rows["term"].combine_chunks().dictionary_encode()
-        term = term.chunk(0) if isinstance(term, pa.ChunkedArray) else term
-        begins = np.searchsorted(term.indices.to_numpy(), np.arange(len(term.dictionary) + 1))
-        docs = rows.slice(0, begins[1]).sort_by("last")
-        steps, lengths = unpack(b"".join(docs["postings"].to_pylist())).reshape(-1, 2).T
-        norm = np.zeros(docs["last"][-1].as_py() + 1, dtype=np.int64)
-        filled = PostingList(docs, 0, norm, norm_of).read()[0]
+        rows = rows.sort_by([("term", "ascending"), ("last", "ascending")])
+        last, n, most, shortest, weight = (rows[c].to_numpy() for c in ("last", "n", "most", "shortest", "weight"))
+        packed, term = rows["postings"].to_pylist(), rows["term"].to_numpy()
+        begins = np.append(np.flatnonzero(np.append(True, term[1:] != term[:-1])), len(term)).tolist()
+        filled, lengths = PostingList(last[: begins[1]], n[: begins[1]], n, packed[: begins[1]], 1, last).postings()
+        norm = np.zeros(filled[-1] + 1, dtype=np.int64)
         norm[filled] = norm_of(lengths)
-        keys = docs["keys"].combine_chunks().flatten()
+        bounds = _impact(weight, most, norm_of(shortest))
+        keys, uses = rows["keys"].slice(0, begins[1]).combine_chunks().flatten(), rows["uses"]
         by_item = defaultdict(list)
-        for start, end in zip(begins[1:-1], begins[2:], strict=True):
-            of_term = rows.slice(start, end - start)
-            found = PostingList(of_term, of_term["weight"][0].as_py(), norm, norm_of)
-            for use in of_term["uses"][0]:
-                by_item[use["item"]].append((found, use["uses"].as_py()))
+        for at, end in zip(begins[1:-1], begins[2:], strict=True):
+            found = PostingList(last[at:end], n[at:end], bounds[at:end], packed[at:end], int(weight[at]), norm)
+            for use in uses[at].as_py():
+                by_item[use["item"]].append((found, use["uses"]))
         items, best, scores = [], [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.int64)]
         for item, lists in by_item.items():
             docs, score = best_documents(lists, len(norm), k)
-            items += [item.as_py()] * len(docs)
+            items += [item] * len(docs)
             best.append(np.searchsorted(filled, docs))
             scores.append(score)
         found = pa.array(items, rows.schema.field("uses").type.value_type.field("item").type)
@@ -269,6 +273,4 @@ def search_index(index: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame
 
 def search(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` best of ``docs`` for each query, by a new index that is stored in the shared folder."""
-    path = f"{new_run_dir(docs.sparkSession, 'search_index')}/postings"
-    build_index(docs).write.parquet(path)
-    return search_index(docs.sparkSession.read.parquet(path), queries, k)
+    return search_index(table_store(docs.sparkSession, "search_index")(build_index(docs)), queries, k)

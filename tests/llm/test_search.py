@@ -68,23 +68,20 @@ def test_numbers_survive_packing():
     assert ends.tolist() == [1, 2, 3, 5, 7, 10, 16, 17]
 
 
-def test_blocks_are_turned_down_before_decompression(spark, rows):
-    read = []
-
-    class Watched(search.PostingList):
-        def read(self, blocks=None):
-            read.append((len(self.packed), len(self.packed) if blocks is None else len(blocks)))
-            return super().read(blocks)
-
-    keys = search.pa.array([key for key, _ in rows])
-    index = search.pa.Table.from_batches([search._index_shard(0, keys, [text and text.encode() for _, text in rows])])
-    norm = np.full(len(rows), 100)
-    lists = []
-    for term, weight in (("w0", 1), ("w1", 2), ("w300", 9000)):
-        mask = search.pc.equal(index["term"], term)
-        lists.append((Watched(index.filter(mask), weight, norm, lambda lengths: np.full(len(lengths), 100)), 1))
-    search.best_documents(lists, len(rows), 2)
-    assert sum(part for _, part in read) < sum(len(x.packed) for x, _ in lists)
+def test_blocks_are_turned_down_before_decompression(monkeypatch):
+    def postings(docs, weight):
+        blocks = [docs[at : at + 128] for at in range(0, len(docs), 128)]
+        packed = [search.pack(np.column_stack([np.diff(b, prepend=0), np.ones(len(b), int)]).ravel())[0].tobytes() for b in blocks]
+        last, n = np.array([b[-1] for b in blocks]), np.array([len(b) for b in blocks])
+        return search.PostingList(last, n, np.full(len(blocks), weight * 555_555), packed, weight, np.full(5000, 100)), 1
+
+    unpacked = []
+    monkeypatch.setattr(search, "unpack", lambda packed, unpack=search.unpack: unpacked.append(len(packed)) or unpack(packed))
+    lists = [postings(np.arange(5000), 1), postings(np.arange(0, 5000, 2), 2), postings(np.array([7, 8, 4000]), 9000)]
+    docs, scores = search.best_documents(lists, 5000, 2)
+    assert docs.tolist() == [8, 4000]
+    assert scores.tolist() == [9003 * 555_555] * 2
+    assert sum(unpacked) < sum(len(part) for x, _ in lists for part in x.packed) / 5
 
 
 def test_empty_tables(spark):

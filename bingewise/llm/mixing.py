@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bingewise.session import new_run_dir
+from bingewise.llm.storage import table_store
 
 
 def source_targets(totals: DataFrame, share: float, most_copies: int) -> DataFrame:
@@ -75,7 +75,7 @@ def mix_sources(
     share: float = 1.5,
     most_copies: int = 2,
     block_words: int = 16,
-    shard_words: int = 1 << 24,
+    shard_words: int = 1 << 20,
     seed: int = 42,
 ) -> DataFrame:
     """What a mix by weights takes of each document: ``(key, source, size, source_size, target, copies, parts, taken)``.
@@ -87,14 +87,8 @@ def mix_sources(
     these words. Equal inputs give equal results; rows with the same key, source
     and size may swap theirs. An empty table gives an empty mix.
     """
-    spark = sizes.sparkSession
-    folder = new_run_dir(spark, "source_mix")
-
-    def stored(table: DataFrame, name: str) -> DataFrame:
-        table.write.parquet(f"{folder}/{name}")
-        return spark.read.parquet(f"{folder}/{name}")
-
-    sizes = stored(sizes.select("key", "source", "size", F.xxhash64(F.lit(seed), "key", "size").alias("order")), "sizes")
+    stored = table_store(sizes.sparkSession, "source_mix")
+    sizes = stored(sizes.select("key", "source", "size", F.xxhash64(F.lit(seed), "key", "size").alias("order")))
     weights = weights.select(F.col("source").alias("weighted"), "weight")
     totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
     totals = totals.join(weights, F.col("source").eqNullSafe(F.col("weighted")), "left").drop("weighted")
@@ -105,7 +99,7 @@ def mix_sources(
     quotas = stored(apportion(mix, "mix", "place", "target", "blocks").select(
         F.col("source").alias("of"), "place", "source_size", "target", "quota",
         F.ceil(F.greatest(F.col("source_size"), F.lit(1)) / shard_words).alias("shards"),
-    ), "sources")
+    ))
 
     rows = sizes.join(quotas, F.col("source").eqNullSafe(F.col("of"))).withColumn("shard", F.pmod("order", "shards"))
     shards = rows.groupBy("place", "shard", "quota").agg(F.sum("size").alias("words"))
@@ -115,7 +109,7 @@ def mix_sources(
     shards = stored(shards.withColumn("cut", cut).select(
         "place", "shard", "words", "cut", taken.alias("blocks"),
         F.pmod(F.xxhash64(F.lit(seed), "place", "shard"), F.col("cut")).alias("first"),
-    ), "shards")
+    ))
 
     before = Window.partitionBy("place", "shard").orderBy("order", "key", "size").rowsBetween(Window.unboundedPreceding, -1)
     rows = rows.drop("quota").withColumn("start", F.coalesce(F.sum("size").over(before), F.lit(0)))

@@ -17,9 +17,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bingewise.session import new_run_dir
+from bingewise.llm.storage import table_store
 
-SHARD_BYTES = 1 << 24
+SHARD_BYTES = 1 << 21  # arrays beyond 4 MB can cost more time for memory than the sort itself
+ROWS_AT_ONCE = 64
 MATRIX_CELLS = 1 << 20
 ONE = 1_000_000_000
 # Letters are A-Z, a-z and every character beyond ASCII; A-Z become a-z and the rest 0.
@@ -110,12 +111,12 @@ def _count_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         return pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
     for batch in batches:
-        if batch.num_rows:
-            held.append(batch)
-            size += batch.nbytes
-        if size >= SHARD_BYTES:
-            yield count()
-            held, size = [], 0
+        for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+            held.append(batch.slice(at, ROWS_AT_ONCE))
+            size += held[-1].nbytes
+            if size >= SHARD_BYTES:
+                yield count()
+                held, size = [], 0
     if held:
         yield count()
 
@@ -165,13 +166,7 @@ def audit_sources(docs: DataFrame, min_docs: int = 10, top: int = 10, slice_term
     without terms is compared all the same; repeated rows count as often as
     they come. An empty table gives an empty result.
     """
-    spark = docs.sparkSession
-    folder = new_run_dir(spark, "source_audit")
-
-    def stored(table: DataFrame, name: str) -> DataFrame:
-        table.write.parquet(f"{folder}/{name}")
-        return spark.read.parquet(f"{folder}/{name}")
-
+    stored = table_store(docs.sparkSession, "source_audit")
     docs = docs.select(*(F.coalesce(name, F.lit("")).alias(name) for name in ("text", "lang", "source")))
     # One shuffle by term serves all steps up to the stored table; most terms are rare and end here.
     runs = docs.mapInArrow(_count_shards, RUNS).repartition("lang", "term")
@@ -181,14 +176,14 @@ def audit_sources(docs: DataFrame, min_docs: int = 10, top: int = 10, slice_term
     terms = counts.withColumn("n_lang", F.sum("n").over(of_term)).withColumn(
         "once", (F.row_number().over(of_term.orderBy("source")) == 1).cast("long")
     )
-    terms = stored(terms, "terms")
+    terms = stored(terms)
 
     in_lang = terms.groupBy("lang").agg(F.sum("once").alias("terms"), F.sum(F.col("once") * F.col("n_lang")).alias("all_lang"))
     in_source = terms.groupBy("lang", "source").agg(F.sum("n").alias("all"))
     groups = docs.select("lang", "source").distinct().join(in_source, ["lang", "source"], "left").join(in_lang, "lang", "left")
     groups = groups.na.fill(0, ["all", "terms", "all_lang"])
     place = F.row_number().over(Window.partitionBy("lang").orderBy("source")) - 1
-    groups = stored(groups.withColumn("place", place), "groups")
+    groups = stored(groups.withColumn("place", place))
 
     shares = terms.join(groups, ["lang", "source"]).withColumn("share", _share(F.col("n"), F.col("all"), F.col("terms")))
     usual = _share(F.col("n_lang"), F.col("all_lang"), F.col("terms"))

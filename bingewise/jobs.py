@@ -25,6 +25,7 @@ from bingewise.operators.scaling import stats_frame
 from bingewise.operators.smote import smote
 from bingewise.plans import (
     approx,
+    audience,
     cleaning,
     cohorts,
     content,
@@ -36,7 +37,10 @@ from bingewise.plans import (
     segments,
     targeting,
 )
+from bingewise.plans.backtest import RESULT_SCHEMA, backtest_warnings
+from bingewise.plans.filled_values import REPORT_SCHEMA, fill_caught, find_fills
 from bingewise.plans.history import churn_history, month_ends, write_snapshots
+from bingewise.plans.model_matrix import gap_free_matrix
 from bingewise.plans.pipeline import DEFAULT_SNAPSHOT, ServiceData
 from bingewise.plans.removed_rows import removed_rows
 from bingewise.plans.selection import select_model
@@ -92,12 +96,16 @@ def clean_title_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_all_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Clean all six tables, write typed and CSV copies, return their profile."""
+    """Clean all six tables, write typed and CSV copies, return their profile.
+
+    The run ends with the catch-all fill, for gaps that no rule of a table covers.
+    """
     data = ServiceData(spark, data_dir, report=True)
     folder = out_dir or new_run_dir(spark, "clean_all_tables")
+    fills = find_fills(data.raw, list(CLEANED_TABLES))
     written = {}
     for name, df in data.cleaned().items():
-        written[name], _ = write_typed_and_csv(df, folder, name)
+        written[name], _ = write_typed_and_csv(fill_caught(df, name, fills), folder, name)
         data.counters[name].log_summary()
     return table_profile({name: spark.read.parquet(path) for name, path in written.items()})
 
@@ -125,6 +133,12 @@ def cleaning_removed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return removed_rows(ServiceData(spark, data_dir).raw)
 
 
+def cleaning_filled_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many missing values the cleaning run fills in each column, by which rule and with what."""
+    fills = find_fills(ServiceData(spark, data_dir).raw, list(CLEANED_TABLES))
+    return spark.createDataFrame([tuple(vars(fill).values()) for fill in fills], REPORT_SCHEMA)
+
+
 # ------------------------------------------------------------------ features
 
 def build_churn_features(spark: SparkSession, data_dir: str, snapshot: str = DEFAULT_SNAPSHOT) -> DataFrame:
@@ -149,6 +163,15 @@ def churn_training_history(
     return spark.read.schema(history.schema).parquet(folder).select(*history.columns)
 
 
+def churn_early_warning_backtest(
+    spark: SparkSession, data_dir: str, first: str = "2025-06-30", last: str = "2025-11-30"
+) -> DataFrame:
+    """Per month's end, how well a model trained on the past and today's risk label warn of next month's churn risk."""
+    ensure_checkpoint_dir(spark)
+    test_dates = month_ends(dt.date.fromisoformat(first), dt.date.fromisoformat(last))
+    return spark.createDataFrame(backtest_warnings(churn_training_history(spark, data_dir), test_dates), RESULT_SCHEMA)
+
+
 def watch_days_since_signup(spark: SparkSession, data_dir: str) -> DataFrame:
     data = ServiceData(spark, data_dir)
     return cohorts.watch_days_since_signup(data.watch_sessions, data.subscribers)
@@ -264,6 +287,31 @@ def title_performance_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return content.title_performance(data.title_facts, data.watch_sessions, data.title_reviews)
 
 
+def titles_watched_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    data = ServiceData(spark, data_dir)
+    return audience.titles_watched_together(data.unfilled_sessions.join(data.movie_ids, "movie_id", "left_semi"))
+
+
+def regional_engagement_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    data = ServiceData(spark, data_dir)
+    data.prepare_medians("titles", "watch_sessions")
+    return audience.regional_trends(data.watch_sessions, data.subscribers, data.titles)
+
+
+def quality_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
+    data = ServiceData(spark, data_dir)
+    users, _ = targeting.with_top_value_cohort(data.subscribers, _light_logs(data)[2], data.snapshot)
+    return audience.quality_elasticity(data.session_facts, users.where("_cohort"))
+
+
+def external_rating_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    data = ServiceData(spark, data_dir)
+    data.prepare_medians("titles", "title_reviews")
+    return audience.external_rating_comparison(
+        data.titles, data.raw("title_ratings_ext"), data.title_reviews, data.unfilled_sessions
+    )
+
+
 def _write_report(spark: SparkSession, report: str, tables: dict[str, DataFrame]) -> DataFrame:
     """Write each table of a report and return the manifest (table, rows, path)."""
     folder = new_run_dir(spark, report)
@@ -524,6 +572,16 @@ def one_hot_categoricals(spark: SparkSession, data_dir: str) -> DataFrame:
     return one_hot_long(feats, "user_id", ["gender", "primary_device", "subscription_plan"])
 
 
+def gap_free_model_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Features that every user has, in long form; the dropped ones are stored beside the matrix."""
+    matrix, dropped = gap_free_matrix(_stored_features(spark, data_dir))
+    folder = new_run_dir(spark, "gap_free_model_matrix")
+    log.info("features dropped for their missing values: %s", dropped)
+    report = spark.createDataFrame(list(dropped.items()), "feature string, missing_values long")
+    write_csv(report, f"{folder}/dropped_features_csv")
+    return spark.read.parquet(write_parquet(matrix, f"{folder}/matrix"))
+
+
 def _stored_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table, checkpointed: fits read it many times, the raw logs only once."""
     ensure_checkpoint_dir(spark)

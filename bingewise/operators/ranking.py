@@ -78,3 +78,24 @@ def top_k_per_group(
     candidates = salted.withColumn("_r", F.row_number().over(piece)).where(F.col("_r") <= k).drop("_r", "_salt")
     whole = Window.partitionBy(*groups).orderBy(*order, F.col(tie_key).asc())
     return candidates.withColumn("rank", F.row_number().over(whole).cast("int")).where(F.col("rank") <= k)
+
+
+def place_by_value(df: DataFrame, column: str, place_col: str, step: float = 0.01) -> DataFrame:
+    """Adds 1 + the number of rows with a higher ``column``; equal values share a place.
+
+    Rows are counted per distinct value. Values are sorted within ranges of
+    width ``step``, and the totals of higher ranges are added, so no task sorts
+    all values. Meant for values on a bounded scale, such as ratings.
+    """
+    counts = df.groupBy(column).agg(F.count("*").alias("_n")).withColumn("_range", F.floor(F.col(column) / step))
+    ranges = counts.groupBy("_range").agg(F.sum("_n").alias("_total"))
+
+    def higher(window, n: str) -> F.Column:
+        return F.coalesce(F.sum(n).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    ranges = ranges.select("_range", higher(Window.orderBy(F.desc("_range")), "_total").alias("_above"))
+    within = Window.partitionBy("_range").orderBy(F.desc(column))
+    places = counts.join(ranges, "_range").select(
+        column, (F.lit(1) + F.col("_above") + higher(within, "_n")).cast("long").alias(place_col)
+    )
+    return df.join(places, column)

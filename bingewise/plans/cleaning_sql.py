@@ -202,3 +202,41 @@ found(table_name, rule, position, rows_before, removed_rows) AS (
   UNION ALL {_removed('search_events', 'search_id', _BY_USER)}
   UNION ALL {_removed('title_reviews', 'review_id', _BY_PARENTS)})
 SELECT * FROM found"""
+
+
+def _filled(rows: str, table: str, columns: str, rule: str, fill: str) -> str:
+    """One line per column; ``fill`` is 'median', 'mode' or an SQL constant."""
+    lines = []
+    for column in columns.split():
+        number = f"(SELECT median({column}) FROM {rows})" if fill == "median" else fill if fill == "0.0" else "NULL"
+        text = "(SELECT mode_version FROM rec_mode)" if fill == "mode" else fill if fill.startswith("'") else "NULL"
+        lines.append(f"SELECT '{table}', '{column}', '{rule}', count(*) FILTER ({column} IS NULL), "
+                     f"CAST({number} AS DOUBLE), CAST({text} AS VARCHAR) FROM {rows}")
+    return " UNION ALL ".join(lines)
+
+
+CLEANING_FILLED_VALUES_SQL = f"""
+WITH {CLEANED_CTES},
+subs_kept AS (SELECT DISTINCT * FROM subs_src WHERE {VALID_USER}),
+found(table_name, column_name, rule, filled, fill_number, fill_text) AS (
+  {" UNION ALL ".join([
+      _filled('subs_kept', 'subscribers', 'gender', 'own', "'Unknown'"),
+      _filled('subs_kept', 'subscribers', 'email first_name last_name country state_province city subscription_plan primary_device',
+              'catch-all', "'Unknown'"),
+      _filled('titles_dedup', 'titles', 'genre_secondary', 'own', "'None'"),
+      _filled('titles_dedup', 'titles', 'title content_type genre_primary language country_of_origin', 'catch-all', "'Unknown'"),
+      _filled('titles_dedup', 'titles', 'duration_minutes', 'catch-all', 'median'),
+      _filled('watch_first', 'watch_sessions', 'watch_duration_minutes progress_percentage', 'own', 'median'),
+      _filled('watch_first', 'watch_sessions', 'user_id movie_id device_type quality', 'catch-all', "'Unknown'"),
+      _filled('rec_dedup', 'rec_events', 'recommendation_score', 'own', 'median'),
+      _filled('rec_dedup', 'rec_events', 'algorithm_version', 'own', 'mode'),
+      _filled('rec_dedup', 'rec_events', 'user_id movie_id recommendation_type device_type time_of_day', 'catch-all', "'Unknown'"),
+      _filled('search_dedup', 'search_events', 'search_duration_seconds', 'own', 'median'),
+      _filled('search_dedup', 'search_events', 'user_id search_query device_type location_country', 'catch-all', "'Unknown'"),
+      _filled('review_dedup', 'title_reviews', 'helpful_votes total_votes', 'own', '0.0'),
+      _filled('review_dedup', 'title_reviews', 'review_text', 'own', "''"),
+      _filled('review_dedup', 'title_reviews', 'sentiment_score', 'own', 'median'),
+      _filled('review_dedup', 'title_reviews', 'rating', 'catch-all', 'median'),
+      _filled('review_dedup', 'title_reviews', 'user_id movie_id device_type sentiment', 'catch-all', "'Unknown'"),
+  ])})
+SELECT * FROM found WHERE filled > 0 AND (fill_number IS NOT NULL OR fill_text IS NOT NULL)"""

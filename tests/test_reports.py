@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bingewise import jobs
-from bingewise.plans import cleaning_sql, cohorts_sql, content_sql, diagnosis_sql, features_sql, targeting_sql
+from bingewise.plans import audience_sql, cleaning_sql, cohorts_sql, content_sql, diagnosis_sql, features_sql, targeting_sql
 from bingewise.sources.tables import run_sql_over
 from tests.compare import assert_same_rows
 
@@ -50,6 +50,11 @@ CASES = [
     (jobs.signup_cohort_retention, cohorts_sql.SIGNUP_COHORT_RETENTION_SQL, ["cohort_month", "month_index"]),
     (jobs.title_performance_matrix, content_sql.TITLE_PERFORMANCE_MATRIX_SQL, ["movie_id"]),
     (jobs.retention_offer_simulation, targeting_sql.RETENTION_OFFER_SIMULATION_SQL, ["discount_pct", "effect_pct"]),
+    (jobs.cleaning_filled_values, cleaning_sql.CLEANING_FILLED_VALUES_SQL, ["table_name", "column_name"]),
+    (jobs.titles_watched_together, audience_sql.TITLES_WATCHED_TOGETHER_SQL, ["movie_id", "position"]),
+    (jobs.regional_engagement_trends, audience_sql.REGIONAL_TRENDS_SQL, ["country", "month"]),
+    (jobs.quality_elasticity, audience_sql.QUALITY_ELASTICITY_SQL, ["audience", "origin"]),
+    (jobs.external_rating_comparison, audience_sql.EXTERNAL_RATING_COMPARISON_SQL, ["movie_id"]),
     (jobs.sql_text_report, features_sql.SQL_TEXT_REPORT_SQL, ["country", "subscription_plan"]),
 ]
 
@@ -63,6 +68,8 @@ ODD_CASES = [c for c in CASES if c[0].__name__ in {
     "build_churn_features", "content_titles", "diag_failed_queries", "content_box_stats",
     "target_revenue_by_plan", "diag_tenure", "trending_titles_weekly", "cleaning_removed_rows",
     "watch_days_since_signup", "signup_cohort_retention", "title_performance_matrix", "sql_text_report",
+    "cleaning_filled_values", "titles_watched_together", "regional_engagement_trends", "quality_elasticity",
+    "external_rating_comparison",
 }]
 
 

@@ -20,10 +20,11 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bingewise.llm.components import connected_components
+from bingewise.llm.storage import table_store
 from bingewise.session import ensure_checkpoint_dir
 
 BUCKETS = 1 << 18
@@ -135,7 +136,7 @@ def _with_keys(docs: DataFrame, keys: DataFrame, most_sent: int = 200_000) -> Da
     return docs.join(F.broadcast(keys) if few else keys, "key", "left_semi")
 
 
-def _similar(pairs: DataFrame, classes: DataFrame, docs: DataFrame, cut: Callable, percent: int) -> DataFrame:
+def _similar(pairs: DataFrame, sets: DataFrame, docs: DataFrame, cut: Callable, percent: int) -> DataFrame:
     """Those ``(a, b)`` pairs whose overlap, summed over fragments, is large enough.
 
     The beginnings of the sets are compared first. What two sets share is at most
@@ -144,7 +145,7 @@ def _similar(pairs: DataFrame, classes: DataFrame, docs: DataFrame, cut: Callabl
     """
     enough = (100 + percent) * F.col("shared") >= percent * (F.col("n_a") + F.col("n_b"))
     left, right = (
-        classes.select(F.col("key").alias(x), F.col("n").alias(f"n_{x}"), F.col("ngrams").alias(f"of_{x}")) for x in "ab"
+        sets.select(F.col("key").alias(x), F.col("n").alias(f"n_{x}"), F.col("ngrams").alias(f"of_{x}")) for x in "ab"
     )
     rest = F.greatest(F.col("n_a") - F.size("of_a"), F.col("n_b") - F.size("of_b"))
     begun = pairs.join(left, "a").join(right, "b")
@@ -175,12 +176,14 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     docs = docs.select("key", "text")
     counts = count_buckets(docs, size)
     sets = _beginnings(docs, size, percent, counts).checkpoint()
-    classes = sets.where("n > 0").groupBy("copy_of").agg(
-        F.min("key").alias("key"), F.first("n").alias("n"), F.first("ngrams").alias("ngrams")
-    ).checkpoint()
-    postings = classes.select("key", F.col("n").cast("int").alias("n"), F.posexplode("ngrams").alias("at", "ngram"))
-    shared = postings.groupBy("ngram").count().where("count > 1").select("ngram")
-    postings = postings.join(shared, "ngram").checkpoint()
+    store = table_store(docs.sparkSession, "similar_groups")
+    classes = store(sets.where("n > 0").groupBy("copy_of").agg(F.min("key").alias("key")))
+    # Only n-grams that two classes share can propose a pair; one shuffle finds and keeps them.
+    postings = sets.join(classes.select("key"), "key", "left_semi").select(
+        "key", F.col("n").cast("int").alias("n"), F.posexplode("ngrams").alias("at", "ngram")
+    )
+    holders = F.count("*").over(Window.partitionBy("ngram"))
+    postings = postings.withColumn("holders", holders).where("holders > 1").drop("holders").checkpoint()
 
     # The text with the fewest rarer n-grams before a shared one is the most central.
     rank = F.shiftleft(F.col("at").cast("long"), 40) + F.pmod(F.xxhash64("key"), F.lit(1 << 40))
@@ -191,7 +194,7 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     def cut(texts: DataFrame) -> DataFrame:
         return _fragments(texts, size, counts)
 
-    links = _similar(pairs.distinct(), classes, docs, cut, percent).checkpoint()
+    links = _similar(pairs.distinct(), sets, docs, cut, percent).checkpoint()
 
     known = connected_components(links).withColumnRenamed("node", "key")
     labelled = postings.join(known, "key", "left").withColumn("component", F.coalesce("component", "key"))
@@ -203,7 +206,7 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     met = apart.alias("x").join(labelled.alias("y"), "ngram").where("x.component <> y.component")
     met = met.where("y.component = y.home or x.key < y.key").where(_may_overlap(percent, "x", "y"))
     pairs = met.select(F.least("x.key", "y.key").alias("a"), F.greatest("x.key", "y.key").alias("b")).distinct()
-    links = links.union(_similar(pairs, classes, docs, cut, percent))
+    links = links.union(_similar(pairs, sets, docs, cut, percent))
 
     component = connected_components(links).withColumnRenamed("node", "first")
     classes = classes.select("copy_of", F.col("key").alias("first")).join(component, "first", "left")

@@ -9,19 +9,34 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bingewise.llm import decontamination, personal_data, pieces, quality_rules, similarity
+from bingewise.llm.storage import table_store
 from bingewise.session import new_run_dir
 from bingewise.sources.tables import table_path
 
 
 def _with_row_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """``docs`` with a unique ``__row``, as ids may be null or repeated; stored, so that each read finds the same keys."""
-    path = f"{new_run_dir(spark, 'corpus_rows')}/documents"
-    docs.withColumn("__row", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(path)
-    return spark.read.parquet(path)
+    """``docs`` with a unique ``__row``, as ids may be null or repeated.
+
+    The key is the number of the row's file and its place there, so each read
+    finds the same keys and no text is copied. Documents that don't come
+    straight from Parquet files are written to such files first.
+    """
+    store = table_store(spark, "corpus_rows")
+    try:
+        place = docs.metadataColumn("_metadata")
+        docs.select(place["row_index"])
+    except AnalysisException:
+        docs = store(docs)
+        place = docs.metadataColumn("_metadata")
+    number = F.row_number().over(Window.orderBy("__file")).cast("long").alias("__number")
+    files = store(docs.select(place["file_path"].alias("__file")).distinct().select("__file", number))
+    rows = docs.select("*", place["file_path"].alias("__file"), place["row_index"].alias("__index")).join(files, "__file")
+    return rows.withColumn("__row", F.shiftleft("__number", 40) + F.col("__index")).select(*docs.columns, "__row")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

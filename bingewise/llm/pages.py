@@ -2,10 +2,10 @@
 
 Each page becomes a tree of its block elements, in which siblings with one
 label are one node. So the labels from the root down name a node on all pages
-of a host, and aligning the pages' trees is grouping by that path. Nodes that
-hold the same text on all pages are boilerplate; the others are slots. Slots in
+of a host, and aligning the pages' trees is grouping by that path. Slots in
 menus, adverts, forms and the like are left out, and among the rest the
-article's part of the tree is the content.
+article's part of the tree is the content, whole. Where a page has no such part,
+nodes that hold the same text on all pages are boilerplate, the others content.
 
 Paths and layouts are held as hashes, and all that pages share is aggregated by
 them, so neither a host's pages nor its layouts ever meet in one task.
@@ -205,8 +205,9 @@ def content_places(parsed: DataFrame) -> DataFrame:
     ).checkpoint()
 
     # One text is template where it recurs on pages that differ otherwise; copies of a page are no evidence.
+    # An article is kept whole: its headings may well recur from page to page.
     texts = [F.min("first_text").alias("first_text"), F.max("last_text").alias("last_text")]
-    pages = held.groupBy("host", "place", "version").agg(*texts)
+    pages = held.where("region is null").groupBy("host", "place", "version").agg(*texts)
     pages = pages.groupBy("host", "place").agg(F.count("*").alias("pages"), *texts)
     template = pages.where("pages >= 3 and first_text = last_text").select("host", "place")
 
@@ -222,20 +223,28 @@ def content_places(parsed: DataFrame) -> DataFrame:
     return layouts.select("host", "layout", F.flatten(F.transform(chosen, lambda r: r["places"])).alias("kept"))
 
 
+# Pages of one layout are spread over this many tasks when they meet the places of their text.
+LAYOUT_PARTS = 64
+
+
 def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
     """``pages`` without ``html`` and with ``main_text``, its blocks joined by line feeds.
 
     A null or empty page, or one without content, has the empty text. Pages
-    without a host in their address count as one host.
+    without a host in their address count as one host. A column that is already
+    named ``main_text`` is replaced.
     """
     block = pa.struct([("place", pa.int64()), ("region", pa.int64()), ("text", pa.string())])
     parsed_type = pa.struct([("layout", pa.int64()), ("version", pa.int64()), ("blocks", pa.list_(block))])
     spark_type = "struct<layout:bigint,version:bigint,blocks:array<struct<place:bigint,region:bigint,text:string>>>"
     host = F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"^[^/]*//([^/:?#]+)", 1))
-    source = pages.select(F.struct(*pages.drop(html).columns).alias("row"), host.alias("host"), F.col(html).alias("text"))
+    source = pages.select(F.struct(*pages.drop(html, "main_text").columns).alias("row"), host.alias("host"), F.col(html).alias("text"))
     parsed = map_texts(source, "parsed", spark_type, parsed_type, page_reader).select("row", "host", "parsed.*")
     kept = F.filter("blocks", lambda b: F.array_contains("kept", b["place"]))
     text = F.array_join(F.transform(kept, lambda b: b["text"]), "\n")
-    return parsed.join(content_places(parsed), ["host", "layout"], "left").select(
+    parts = F.explode(F.sequence(F.lit(0), F.lit(LAYOUT_PARTS - 1)))
+    places = content_places(parsed).withColumn("part", parts)
+    parsed = parsed.withColumn("part", F.pmod(F.monotonically_increasing_id(), F.lit(LAYOUT_PARTS)).cast("int"))
+    return parsed.join(places, ["host", "layout", "part"], "left").select(
         "row.*", F.coalesce(text, F.lit("")).alias("main_text")
     )

@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import logging
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -45,6 +45,7 @@ from bingewise.plans.pipeline import DEFAULT_SNAPSHOT, ServiceData
 from bingewise.plans.removed_rows import removed_rows
 from bingewise.plans.selection import select_model
 from bingewise.session import ensure_checkpoint_dir, new_run_dir, shared_dir
+from bingewise.sources.published import TableSet, current_set
 from bingewise.sources.schemas import CLEANED_TABLES, RAW_SCHEMAS
 from bingewise.sources.sinks import export_dated_csv, latest_run, write_csv, write_parquet, write_typed_and_csv
 from bingewise.sources.tables import read_tables, run_sql_over, table_path
@@ -60,6 +61,16 @@ REPORT_PLANS = ["Standard", "Premium"]
 REPORT_ORIGIN = "Original"
 
 
+def _per_data(job: str, data_dir: str) -> str:
+    """Results that later runs read are kept per data folder, so data sets never mix."""
+    digest = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return f"{job}/data={digest}"
+
+
+def _published(spark: SparkSession, job: str, data_dir: str) -> str:
+    return f"{shared_dir(spark)}/bingewise/{_per_data(job, data_dir)}"
+
+
 # ------------------------------------------------------------------ cleaning
 
 def _clean_and_write(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -142,10 +153,20 @@ def cleaning_filled_values(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ features
 
 def build_churn_features(spark: SparkSession, data_dir: str, snapshot: str = DEFAULT_SNAPSHOT) -> DataFrame:
-    """Build and store the feature table; a new version sits beside older ones."""
-    data = ServiceData(spark, data_dir, snapshot)
-    path = write_parquet(data.features, f"{new_run_dir(spark, 'churn_features')}/churn_features")
-    return spark.read.parquet(path)
+    """Build the feature table and store it in place of the previous version.
+
+    ``current_features`` gives readers the newest version that is complete.
+    """
+    new = TableSet(spark, _published(spark, "churn_features", data_dir))
+    stored = new.write("churn_features", ServiceData(spark, data_dir, snapshot).features)
+    new.commit()
+    return stored
+
+
+def current_features(spark: SparkSession, data_dir: str) -> DataFrame | None:
+    """The stored feature table of these exports; None when none was built yet."""
+    folder = current_set(spark, _published(spark, "churn_features", data_dir))
+    return spark.read.parquet(f"{folder}/churn_features") if folder else None
 
 
 def churn_training_history(
@@ -312,9 +333,9 @@ def external_rating_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _write_report(spark: SparkSession, report: str, tables: dict[str, DataFrame]) -> DataFrame:
+def _write_report(spark: SparkSession, report: str, tables: dict[str, DataFrame], folder: str | None = None) -> DataFrame:
     """Write each table of a report and return the manifest (table, rows, path)."""
-    folder = new_run_dir(spark, report)
+    folder = folder or new_run_dir(spark, report)
     rows = []
     for name, df in tables.items():
         path = write_parquet(df, f"{folder}/{name}")
@@ -323,15 +344,19 @@ def _write_report(spark: SparkSession, report: str, tables: dict[str, DataFrame]
 
 
 def content_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every table of the content report from one set of facts; returns the manifest.
+    """Every table of the content report from one set of facts; returns the manifest."""
+    ensure_checkpoint_dir(spark)
+    data = ServiceData(spark, data_dir)
+    sessions, titles = data.session_facts.checkpoint(), data.title_facts.checkpoint()
+    return _write_report(spark, "content_report", _content_tables(sessions, titles))
+
+
+def _content_tables(sessions: DataFrame, titles: DataFrame) -> dict[str, DataFrame]:
+    """The tables of the content report.
 
     The sidebar narrows the session tables; title tables stay unfiltered.
     An empty selection stops the report after the unfiltered tables.
     """
-    ensure_checkpoint_dir(spark)
-    data = ServiceData(spark, data_dir)
-    sessions = data.session_facts.checkpoint(eager=True)
-    titles = data.title_facts.checkpoint(eager=True)
     tables = {
         "session_facts": sessions,
         "title_facts": titles,
@@ -355,7 +380,7 @@ def content_report(spark: SparkSession, data_dir: str) -> DataFrame:
         })
     else:
         log.warning("content report: the sidebar selection holds no sessions")
-    return _write_report(spark, "content_report", tables)
+    return tables
 
 
 def rating_bucket_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -403,7 +428,13 @@ def _diagnosis_parts(data: ServiceData):
 
 def churn_diagnosis_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every table of the diagnosis report; returns the manifest."""
+    ensure_checkpoint_dir(spark)
     data = ServiceData(spark, data_dir)
+    data.use_stored("features", data.features.checkpoint())
+    return _write_report(spark, "churn_diagnosis_report", _diagnosis_tables(data))
+
+
+def _diagnosis_tables(data: ServiceData) -> dict[str, DataFrame]:
     tenure, bounce, search_failure = _diagnosis_parts(data)
     tables = {
         "search_failure": search_failure,
@@ -413,9 +444,40 @@ def churn_diagnosis_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "summary": diagnosis.diagnosis_summary(tenure, bounce, search_failure),
         "bounce_reference": diagnosis.bounce_reference(bounce),
     }
-    folder = _latest_training_run(spark, data_dir)
-    tables["top_drivers"] = diagnosis.importance_top(modelling.stored_importances(spark, folder))
-    return _write_report(spark, "churn_diagnosis_report", tables)
+    folder = _latest_training_run(data.spark, data.data_dir)
+    tables["top_drivers"] = diagnosis.importance_top(modelling.stored_importances(data.spark, folder))
+    return tables
+
+
+def dashboard_refresh(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Build every table that the dashboards read and replace the last set as a whole.
+
+    All tables come from the files that the exports consist of at the start, and
+    each is built from the stored copies of those before it. The target list of
+    the stored churn model is published with them. ``current_set`` names the
+    folder that readers use; a run that fails leaves it as it was. Returns the
+    rows of each table; for the two reports, their number of tables.
+    """
+    data = ServiceData(spark, data_dir)
+    for name in (*CLEANED_TABLES, "title_ratings_ext"):
+        data.raw(name)
+    new = TableSet(spark, root or _published(spark, "dashboard_refresh", data_dir))
+    data.prepare_medians("titles", "watch_sessions", "rec_events", "search_events", "title_reviews")
+    names = {f"clean_{table}": table for table in CLEANED_TABLES} | {
+        "build_churn_features": "features", "churn_labels": "labels",
+        "content_sessions": "session_facts", "content_titles": "title_facts",
+    }
+    stored = {name: data.use_stored(part, new.write(name, getattr(data, part))) for name, part in names.items()}
+    reports = {
+        "content_report": _content_tables(data.session_facts, data.title_facts),
+        "churn_diagnosis_report": _diagnosis_tables(data),
+    }
+    for name, tables in reports.items():
+        stored[name] = new.write(name, _write_report(spark, name, tables, f"{new.folder}/{name}_tables"))
+    new.write("churn_targets", targeting.target_filter(modelling.score_users(data.features, _latest_artifacts(spark, data_dir)), 85.0))
+    rows = [(name, table.count()) for name, table in stored.items()]
+    new.commit()
+    return spark.createDataFrame(rows, "table_name string, rows bigint")
 
 
 def _light_logs(data: ServiceData):
@@ -606,6 +668,7 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def smote_oversample(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
     data = ServiceData(spark, data_dir)
+    data.use_stored("features", data.features.checkpoint())
     scaled, _ = modelling.standardized_features(data.features)
     rows = scaled.join(data.labels.select("user_id", "churn_risk"), "user_id")
     return smote(rows, modelling.STANDARDIZED_FEATURES, "churn_risk", "user_id", ratio=0.2, k=5, seed=42)
@@ -649,39 +712,49 @@ TRAINING_JOB = "train_churn_model"
 COMPLETE = "complete"
 
 
-def _mark_complete(spark: SparkSession, folder: str) -> None:
-    """Written last, so that a run which stopped halfway is never scored with."""
-    spark.range(1).coalesce(1).write.parquet(f"{folder}/{COMPLETE}")
+def _exports_digest(spark: SparkSession, data_dir: str) -> str:
+    """A check sum over all rows of the exports that the features are built from, in any order."""
+    data = ServiceData(spark, data_dir)
+    sums = [
+        data.raw(name).select(F.xxhash64(*data.raw(name).columns).cast("decimal(20,0)").alias("h"))
+        .agg(F.lit(name).alias("name"), F.count("h").alias("n"), F.sum("h").alias("h"))
+        for name in CLEANED_TABLES
+    ]
+    return hashlib.sha1(repr(sorted(map(tuple, reduce(DataFrame.union, sums).collect()))).encode()).hexdigest()
 
 
-def _training_job(data_dir: str) -> str:
-    """Training runs are kept per data folder, so scoring never mixes data sets."""
-    digest = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    return f"{TRAINING_JOB}/data={digest}"
+def _train(spark: SparkSession, data_dir: str, folder: str, n_trees: int = 1000) -> DataFrame:
+    """Train into ``folder``. The mark of completion, which names the exports' state, is
+    written last, so that a run which stopped halfway is never scored with."""
+    state = _exports_digest(spark, data_dir)
+    metrics = modelling.train_churn_model(_stored_features(spark, data_dir), folder, n_trees=n_trees).metrics
+    spark.createDataFrame([(state,)], "exports string").coalesce(1).write.parquet(f"{folder}/{COMPLETE}")
+    return metrics
 
 
 def train_churn_model(spark: SparkSession, data_dir: str, n_trees: int = 1000, out_dir: str | None = None) -> DataFrame:
     """The whole training job; artifacts go to a new run folder."""
-    feats = _stored_features(spark, data_dir)
-    folder = out_dir or new_run_dir(spark, _training_job(data_dir))
-    metrics = modelling.train_churn_model(feats, folder, n_trees=n_trees).metrics
-    _mark_complete(spark, folder)
-    return metrics
+    return _train(spark, data_dir, out_dir or new_run_dir(spark, _per_data(TRAINING_JOB, data_dir)), n_trees)
+
 
+def _latest_training_run(spark: SparkSession, data_dir: str, up_to_date: bool = False) -> str:
+    """Folder of the newest stored training run; trains one first when none exists yet.
 
-def _latest_training_run(spark: SparkSession, data_dir: str) -> str:
-    """Folder of the newest stored training run; trains one first when none exists yet."""
-    root = f"{shared_dir(spark)}/bingewise/{_training_job(data_dir)}"
-    folder = latest_run(spark, root, marker=COMPLETE)
+    With ``up_to_date``, a run on exports that have changed since does not count.
+    """
+    folder = latest_run(spark, _published(spark, TRAINING_JOB, data_dir), marker=COMPLETE)
+    if folder and up_to_date:
+        mark = spark.read.parquet(f"{folder}/{COMPLETE}").first()
+        if mark[0] != _exports_digest(spark, data_dir):
+            folder = None
     if folder is None:
-        folder = new_run_dir(spark, _training_job(data_dir))
-        modelling.train_churn_model(_stored_features(spark, data_dir), folder)
-        _mark_complete(spark, folder)
+        folder = new_run_dir(spark, _per_data(TRAINING_JOB, data_dir))
+        _train(spark, data_dir, folder)
     return folder
 
 
-def _latest_artifacts(spark: SparkSession, data_dir: str) -> modelling.ChurnArtifacts:
-    return modelling.load_artifacts(spark, _latest_training_run(spark, data_dir))
+def _latest_artifacts(spark: SparkSession, data_dir: str, up_to_date: bool = False) -> modelling.ChurnArtifacts:
+    return modelling.load_artifacts(spark, _latest_training_run(spark, data_dir, up_to_date))
 
 
 def score_churn_targets(
@@ -698,13 +771,13 @@ def score_churn_targets(
 
 
 def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    arts = _latest_artifacts(spark, data_dir)
+    arts = _latest_artifacts(spark, data_dir, up_to_date=True)
     return modelling.permutation_importance(arts, arts.test_matrix(spark))
 
 
 def importance_rank_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored metrics to four decimals and importances ranked 1..n, as one table."""
-    folder = _latest_training_run(spark, data_dir)
+    folder = _latest_training_run(spark, data_dir, up_to_date=True)
     metrics = spark.read.parquet(f"{folder}/metrics").select(
         F.lit("metric").alias("table"), F.col("metric").alias("name"),
         F.format_string("%.4f", "value").alias("value"), F.lit(None).cast("int").alias("rank"),
@@ -719,7 +792,7 @@ def importance_rank_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def diag_importance_top(spark: SparkSession, data_dir: str) -> DataFrame:
-    folder = _latest_training_run(spark, data_dir)
+    folder = _latest_training_run(spark, data_dir, up_to_date=True)
     return diagnosis.importance_top(modelling.stored_importances(spark, folder))
 
 
@@ -729,7 +802,9 @@ def logistic_enet_churn(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def logistic_inactive_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    ensure_checkpoint_dir(spark)
     data = ServiceData(spark, data_dir)
+    data.use_stored("features", data.features.checkpoint())
     return modelling.logistic_inactive(data.features, data.labels)
 
 
@@ -757,11 +832,13 @@ def select_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mlp_inactive_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    return modelling.inactive_mlp(user_activity_summary(spark, data_dir))
+    ensure_checkpoint_dir(spark)
+    return modelling.inactive_mlp(user_activity_summary(spark, data_dir).checkpoint())
 
 
 def inactive_forest_demo(spark: SparkSession, data_dir: str) -> DataFrame:
-    return modelling.inactive_forest(user_activity_summary(spark, data_dir))
+    ensure_checkpoint_dir(spark)
+    return modelling.inactive_forest(user_activity_summary(spark, data_dir).checkpoint())
 
 
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,6 +41,11 @@ class ServiceData:
         self.counters[name] = RowCounter(name)
         return self.counters[name]
 
+    def use_stored(self, name: str, table: DataFrame) -> DataFrame:
+        """Take the stored copy of a derived table; those built from it later read the copy."""
+        self.__dict__[name] = table
+        return table
+
     # parents of the event logs
     @cached_property
     def user_ids(self) -> DataFrame:

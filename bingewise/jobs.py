@@ -889,7 +889,7 @@ def refresh_churn_features_incremental(spark: SparkSession, data_dir: str, root:
     ensure_checkpoint_dir(spark)
     data = ServiceData(spark, data_dir)
     refresh = ChurnFeatureRefresh(
-        spark, root or new_run_dir(spark, "churn_feature_refresh"), data.subscribers, data.user_ids, data.movie_ids,
+        spark, root or new_run_dir(spark, "churn_feature_refresh"), data.subscribers, data.movie_ids,
         data.snapshot,
     )
     refresh.run(data_dir)

@@ -3,8 +3,8 @@
 Rebuilding the features re-aggregates every event ever logged. Instead,
 each micro-batch of each log is folded into two small states:
 
-* per user: counts, sums of the known values and counts of the missing
-  ones (overall and inside the 7- and 30-day windows), latest dates;
+* per user and day: counts, sums of the known values and counts of the
+  missing ones, so that features of any snapshot can be read from it;
 * per median-filled column: a histogram (value, rows) of the deduplicated
   rows, from which the exact median is read at any time.
 
@@ -12,7 +12,9 @@ A missing value is filled with the column median in the batch build, so
 its contribution to a sum is ``missing_count * median`` and to a mean that
 over the row count: the feature table is re-materialised from the two
 states with the current medians, one row per account, without touching a
-single raw event. Rows already seen (by id; the first delivery of a
+single raw event. Events whose title is not in the catalogue are summed apart
+under that title and count as soon as it arrives; those of unknown accounts
+wait in the same way. Rows already seen (by id; the first delivery of a
 session) are dropped, so folding a batch twice changes nothing, and every
 state is versioned per batch so a replay after a crash is safe.
 """
@@ -20,6 +22,7 @@ state is versioned per batch so a replay after a crash is safe.
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +35,7 @@ from bingewise.plans.features import CHURN_FEATURE_COLUMNS
 from bingewise.sources.schemas import RAW_SCHEMAS
 from bingewise.sources.sinks import path_exists
 from bingewise.sources.tables import read_stream, table_path
-from bingewise.streaming.state import committed_version, latest_committed, read_appended, write_version
+from bingewise.streaming.state import committed_version, latest_committed, read_all_committed, read_appended, write_version
 
 LOG_KEYS = {
     "watch_sessions": "session_id",
@@ -46,16 +49,41 @@ MEDIAN_COLUMNS = {
     "search_events": ["search_duration_seconds"],
     "title_reviews": ["sentiment_score"],
 }
-HIST_SCHEMA = "column_name string, v double, c bigint"
+DATE_COLUMNS = {
+    "watch_sessions": "watch_date",
+    "rec_events": "recommendation_date",
+    "search_events": "search_date",
+    "title_reviews": "review_date",
+}
 
 
 def _known(c: str) -> F.Column:
     return F.coalesce(F.col(c), F.lit(0.0))
 
 
-def _missing(c: str, where: F.Column | None = None) -> F.Column:
-    cond = F.col(c).isNull() if where is None else (F.col(c).isNull() & where)
-    return cond.cast("long")
+def _missing(c: str) -> F.Column:
+    return F.col(c).isNull().cast("long")
+
+
+# What is summed per user and day, by log.
+DAILY_SUMS: dict[str, dict[str, Callable[[], F.Column]]] = {
+    "watch_sessions": {
+        "min_known": lambda: _known("watch_duration_minutes"), "min_missing": lambda: _missing("watch_duration_minutes"),
+        "prog_known": lambda: _known("progress_percentage"), "prog_missing": lambda: _missing("progress_percentage"),
+    },
+    "rec_events": {
+        "clicked": lambda: F.col("was_clicked").cast("long"),
+        "score_known": lambda: _known("recommendation_score"), "score_missing": lambda: _missing("recommendation_score"),
+    },
+    "search_events": {
+        "clicked": lambda: F.col("clicked_result_position").isNotNull().cast("long"),
+        "sec_known": lambda: _known("search_duration_seconds"), "sec_missing": lambda: _missing("search_duration_seconds"),
+    },
+    "title_reviews": {
+        "rating_sum": lambda: F.col("rating"),
+        "sent_known": lambda: _known("sentiment_score"), "sent_missing": lambda: _missing("sentiment_score"),
+    },
+}
 
 
 class ChurnFeatureRefresh:
@@ -64,16 +92,14 @@ class ChurnFeatureRefresh:
         spark: SparkSession,
         root: str,
         users: DataFrame,
-        user_ids: DataFrame,
         movie_ids: DataFrame,
         snapshot: str = "2025-12-31",
     ):
-        """``users`` are the cleaned accounts; ``user_ids``/``movie_ids`` the parent key sets."""
+        """``users`` are the cleaned accounts, ``movie_ids`` the known titles; both may grow from run to run."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.users = users
-        self.user_ids = user_ids
-        self.movie_ids = movie_ids
+        self.movie_ids = movie_ids.distinct()
         self.snapshot = snapshot
 
     def _dir(self, log: str, part: str) -> str:
@@ -100,75 +126,30 @@ class ChurnFeatureRefresh:
             out = out.unionByName(p)
         return out
 
-    def user_delta(self, log: str, rows: DataFrame) -> DataFrame:
-        s = snapshot_date(self.snapshot)
-        kept = rows.join(self.user_ids, "user_id", "left_semi")
+    def daily_delta(self, log: str, rows: DataFrame) -> DataFrame:
+        """Sums per user and day; ``unknown_title`` is null but for events of titles not in the catalogue."""
+        rows = rows.withColumn("day", iso_date(DATE_COLUMNS[log])).where(F.col("day").isNotNull())
+        title = F.lit(None).cast("string")
         if log != "search_events":
-            kept = kept.join(self.movie_ids, "movie_id", "left_semi")
-        if log == "watch_sessions":
-            d = iso_date("watch_date")
-            kept = kept.withColumn("_d", d).where(F.col("_d") <= s)
-            in7 = F.col("_d") >= F.date_sub(s, 7)
-            in30 = F.col("_d") >= F.date_sub(s, 30)
-            m = "watch_duration_minutes"
-            return kept.groupBy("user_id").agg(
-                F.max("_d").alias("last_date"),
-                F.count(F.lit(1)).alias("n"),
-                F.sum(_known(m)).alias("min_known"), F.sum(_missing(m)).alias("min_missing"),
-                F.sum(_known("progress_percentage")).alias("prog_known"),
-                F.sum(_missing("progress_percentage")).alias("prog_missing"),
-                F.sum(in7.cast("long")).alias("n7"),
-                F.sum(F.when(in7, _known(m)).otherwise(0.0)).alias("min7_known"), F.sum(_missing(m, in7)).alias("min7_missing"),
-                F.sum(in30.cast("long")).alias("n30"),
-                F.sum(F.when(in30, _known(m)).otherwise(0.0)).alias("min30_known"), F.sum(_missing(m, in30)).alias("min30_missing"),
-            )
-        date_col = {"rec_events": "recommendation_date", "search_events": "search_date", "title_reviews": "review_date"}[log]
-        kept = kept.where(iso_date(date_col) <= s)
-        if log == "rec_events":
-            return kept.groupBy("user_id").agg(
-                F.count(F.lit(1)).alias("n"),
-                F.sum(F.col("was_clicked").cast("long")).alias("clicked"),
-                F.sum(_known("recommendation_score")).alias("score_known"),
-                F.sum(_missing("recommendation_score")).alias("score_missing"),
-            )
-        if log == "search_events":
-            return kept.groupBy("user_id").agg(
-                F.count(F.lit(1)).alias("n"),
-                F.sum(F.col("clicked_result_position").isNotNull().cast("long")).alias("clicked"),
-                F.sum(_known("search_duration_seconds")).alias("sec_known"),
-                F.sum(_missing("search_duration_seconds")).alias("sec_missing"),
-            )
-        return kept.groupBy("user_id").agg(
-            F.count(F.lit(1)).alias("n"),
-            F.sum("rating").alias("rating_sum"),
-            F.sum(_known("sentiment_score")).alias("sent_known"),
-            F.sum(_missing("sentiment_score")).alias("sent_missing"),
-        )
-
-    @staticmethod
-    def merge_users(previous: DataFrame | None, delta: DataFrame) -> DataFrame:
-        both = delta if previous is None else previous.unionByName(delta)
-        aggs = [
-            (F.max(c) if c == "last_date" else F.sum(c)).alias(c) for c in delta.columns if c != "user_id"
-        ]
-        return both.groupBy("user_id").agg(*aggs)
+            rows = rows.join(self.movie_ids.withColumn("_known", F.lit(True)), "movie_id", "left")
+            title = F.when(F.col("_known").isNull(), F.coalesce("movie_id", F.lit("")))
+        sums = [F.sum(value()).alias(name) for name, value in DAILY_SUMS[log].items()]
+        return rows.groupBy("user_id", "day", title.alias("unknown_title")).agg(F.count(F.lit(1)).alias("n"), *sums)
 
     @staticmethod
     def merge_histogram(previous: DataFrame | None, delta: DataFrame) -> DataFrame:
         both = delta if previous is None else previous.unionByName(delta)
         return both.groupBy("column_name", "v").agg(F.sum("c").alias("c"))
 
-    def _fold(self, folder: str, batch_id: int, delta: DataFrame, merge) -> None:
-        if committed_version(self.spark, folder, batch_id) is not None:
-            return
-        prev_path = latest_committed(self.spark, folder, before=batch_id)
-        prev = self.spark.read.parquet(prev_path) if prev_path else None
-        write_version(merge(prev, delta), folder, batch_id)
-
     def process_batch(self, log: str, batch: DataFrame, batch_id: int) -> None:
         rows = self.new_rows(log, batch)
-        self._fold(self._dir(log, "histogram"), batch_id, self.histogram_delta(log, rows), self.merge_histogram)
-        self._fold(self._dir(log, "per_user"), batch_id, self.user_delta(log, rows), self.merge_users)
+        histogram, daily = self._dir(log, "histogram"), self._dir(log, "daily")
+        if committed_version(self.spark, histogram, batch_id) is None:
+            path = latest_committed(self.spark, histogram, before=batch_id)
+            previous = self.spark.read.parquet(path) if path else None
+            write_version(self.merge_histogram(previous, self.histogram_delta(log, rows)), histogram, batch_id)
+        if committed_version(self.spark, daily, batch_id) is None:
+            write_version(self.daily_delta(log, rows), daily, batch_id)
         key = LOG_KEYS[log]
         rows.select(key).write.mode("append").parquet(f"{self._dir(log, 'seen')}/batch={batch_id}")
 
@@ -185,9 +166,23 @@ class ChurnFeatureRefresh:
             query.awaitTermination()
 
     # ------------------------------------------------------- materialize
-    def _state(self, log: str) -> DataFrame | None:
-        path = latest_committed(self.spark, self._dir(log, "per_user"))
-        return self.spark.read.parquet(path) if path else None
+    def _state(self, log: str) -> DataFrame:
+        """Sums per user up to the snapshot; for sessions also over its last 7 and 30 days."""
+        s = snapshot_date(self.snapshot)
+        names = ["n", *DAILY_SUMS[log]]
+        types = ", ".join(f"{name} {'double' if name.endswith(('_known', '_sum')) else 'bigint'}" for name in names)
+        days = read_all_committed(self.spark, self._dir(log, "daily"), f"user_id string, day date, unknown_title string, {types}")
+        arrived = self.movie_ids.select(F.col("movie_id").alias("unknown_title"))
+        waiting = days.where(F.col("unknown_title").isNotNull()).join(arrived, "unknown_title", "left_semi")
+        days = days.where(F.col("unknown_title").isNull()).unionByName(waiting).where(F.col("day") <= s)
+        sums = [F.sum(name).alias(name) for name in names]
+        if log == "watch_sessions":
+            sums.append(F.max("day").alias("last_date"))
+            for length in (7, 30):
+                recent = F.col("day") >= F.date_sub(s, length)
+                for short, name in (("n", "n"), ("min", "min_known"), ("min", "min_missing")):
+                    sums.append(F.sum(F.when(recent, F.col(name)).otherwise(0)).alias(name.replace(short, f"{short}{length}", 1)))
+        return days.groupBy("user_id").agg(*sums)
 
     def medians(self) -> dict[str, float]:
         out = {}
@@ -213,51 +208,31 @@ class ChurnFeatureRefresh:
         def filled(known: str, missing: str, column: str) -> F.Column:
             return F.col(known) + F.col(missing) * F.lit(med[column])
 
-        w = self._state("watch_sessions")
-        if w is not None:
-            m = "watch_duration_minutes"
-            w = w.select(
-                "user_id",
-                F.datediff(s, F.col("last_date")).alias("days_since_last_watch"),
-                F.when(F.col("n7") > 0, filled("min7_known", "min7_missing", m)).alias("watch_last_7d"),
-                F.when(F.col("n30") > 0, filled("min30_known", "min30_missing", m)).alias("watch_last_30d"),
-                F.col("n").cast("long").alias("total_sessions"),
-                filled("min_known", "min_missing", m).alias("total_watch_minutes"),
-                (filled("prog_known", "prog_missing", "progress_percentage") / F.col("n")).alias("avg_completion_rate"),
-            )
-            base = base.join(w, "user_id", "left")
-        r = self._state("rec_events")
-        if r is not None:
-            r = r.select(
-                "user_id", (F.col("clicked") / F.col("n")).alias("rec_click_rate"),
-                (filled("score_known", "score_missing", "recommendation_score") / F.col("n")).alias("avg_rec_score_seen"),
-            )
-            base = base.join(r, "user_id", "left")
-        q = self._state("search_events")
-        if q is not None:
-            q = q.select(
-                "user_id", F.col("n").cast("long").alias("total_searches"),
-                (filled("sec_known", "sec_missing", "search_duration_seconds") / F.col("n")).alias("avg_search_time"),
-                (F.col("clicked") / F.col("n")).alias("avg_search_click_rate"),
-            )
-            base = base.join(q, "user_id", "left")
-        v = self._state("title_reviews")
-        if v is not None:
-            v = v.select(
-                "user_id", (F.col("rating_sum") / F.col("n")).alias("avg_rating_given"),
-                (filled("sent_known", "sent_missing", "sentiment_score") / F.col("n")).alias("avg_sentiment_score"),
-            )
-            base = base.join(v, "user_id", "left")
-        defaults = {
-            "days_since_last_watch": "int", "watch_last_7d": "double", "watch_last_30d": "double",
-            "total_sessions": "bigint", "total_watch_minutes": "double", "avg_completion_rate": "double",
-            "rec_click_rate": "double", "avg_rec_score_seen": "double", "total_searches": "bigint",
-            "avg_search_time": "double", "avg_search_click_rate": "double", "avg_rating_given": "double",
-            "avg_sentiment_score": "double",
-        }
-        for c, dtype in defaults.items():
-            if c not in base.columns:
-                base = base.withColumn(c, F.lit(None).cast(dtype))
+        m = "watch_duration_minutes"
+        watched = self._state("watch_sessions").select(
+            "user_id",
+            F.datediff(s, F.col("last_date")).alias("days_since_last_watch"),
+            F.when(F.col("n7") > 0, filled("min7_known", "min7_missing", m)).alias("watch_last_7d"),
+            F.when(F.col("n30") > 0, filled("min30_known", "min30_missing", m)).alias("watch_last_30d"),
+            F.col("n").alias("total_sessions"),
+            filled("min_known", "min_missing", m).alias("total_watch_minutes"),
+            (filled("prog_known", "prog_missing", "progress_percentage") / F.col("n")).alias("avg_completion_rate"),
+        )
+        recommended = self._state("rec_events").select(
+            "user_id", (F.col("clicked") / F.col("n")).alias("rec_click_rate"),
+            (filled("score_known", "score_missing", "recommendation_score") / F.col("n")).alias("avg_rec_score_seen"),
+        )
+        searched = self._state("search_events").select(
+            "user_id", F.col("n").alias("total_searches"),
+            (filled("sec_known", "sec_missing", "search_duration_seconds") / F.col("n")).alias("avg_search_time"),
+            (F.col("clicked") / F.col("n")).alias("avg_search_click_rate"),
+        )
+        reviewed = self._state("title_reviews").select(
+            "user_id", (F.col("rating_sum") / F.col("n")).alias("avg_rating_given"),
+            (filled("sent_known", "sent_missing", "sentiment_score") / F.col("n")).alias("avg_sentiment_score"),
+        )
+        for part in (watched, recommended, searched, reviewed):
+            base = base.join(part, "user_id", "left")
         base = base.withColumns({
             "engagement_ratio_7v30": ratio("watch_last_7d", "watch_last_30d"),
             "watch_decline_ratio": ratio("watch_last_7d", F.col("total_watch_minutes") / 4.0 + 1e-9),

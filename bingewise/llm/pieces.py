@@ -14,9 +14,11 @@ scores. Following the states back gives the pieces of the word.
 from __future__ import annotations
 
 import re
+import sys
 from collections.abc import Callable, Iterable
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
@@ -26,7 +28,7 @@ from bingewise.llm.mapping import map_texts
 MARK = "▁"
 WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 MAX_CACHED = 600_000
-SHORT = (2, 1)
+TAIL = 5
 
 
 class Pieces:
@@ -43,13 +45,16 @@ class Pieces:
         self.raw = [piece.replace(MARK, " ").encode() for piece in self.text]
         for value, i in self.bytes.items():
             self.raw[i] = bytes([value])
-        # Lengths of the pieces by their last three characters, the longest first.
-        tails: dict[str, set[int]] = {}
+        # Lengths of the longer pieces by their last characters; those of all pieces are added when asked for.
+        self.long: dict[str, set[int]] = {}
         for piece in self.ids:
-            tails.setdefault(piece[-3:], set(SHORT)).add(len(piece))
-        self.lengths = {tail: tuple(sorted(found, reverse=True)) for tail, found in tails.items()}
+            if len(piece) > TAIL:
+                self.long.setdefault(piece[-TAIL:], set()).add(len(piece))
+        self.lengths: dict[str, tuple[int, ...]] = {}
         self.neighbours: dict[tuple[str, str], bool] = {}
-        self.known: dict[str, list[int]] = {}
+        # Ids are kept as packed numbers of four bytes, which take little room and are joined at once.
+        self.packed = {piece: i.to_bytes(4, sys.byteorder) for piece, i in self.ids.items()}
+        self.known: dict[str, bytes] = {}
 
     def merged(self, text: str) -> list[str]:
         """Pieces of a short text by merging the best-ranked neighbours until none is left."""
@@ -65,16 +70,24 @@ class Pieces:
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
 
     def may_follow(self, left: str, right: str) -> bool:
+        """Whether merging the text of two pieces yields just these; remembered in ``neighbours``."""
+        if len(self.neighbours) >= MAX_CACHED:
+            self.neighbours.clear()
         pair = (left, right)
-        found = self.neighbours.get(pair)
-        if found is None:
-            if len(self.neighbours) >= MAX_CACHED:
-                self.neighbours.clear()
-            found = self.neighbours[pair] = self.merged(left + right) == [x for x in pair if x]
+        found = self.neighbours[pair] = self.merged(left + right) == [x for x in pair if x]
+        return found
+
+    def lengths_at(self, tail: str) -> tuple[int, ...]:
+        """Lengths that a piece may have behind which the text is ``tail``, the longest first."""
+        if len(self.lengths) >= MAX_CACHED:
+            self.lengths.clear()
+        short = (size for size in range(len(tail), 0, -1) if size == 1 or tail[-size:] in self.ids)
+        found = self.lengths[tail] = (*sorted(self.long.get(tail, ()), reverse=True), *short)
         return found
 
     def encode_words(self, words: Iterable[str]) -> None:
         """Add the encodings of distinct marked words to ``known``."""
+        ids, packed, lengths, neighbours = self.ids, self.packed, self.lengths, self.neighbours
         before, last = "", [""]  # last[i]: the last piece of the first i characters
         for word in sorted(words):
             shared = 0
@@ -84,25 +97,33 @@ class Pieces:
                 shared += 1
             del last[shared + 1 :]
             for end in range(shared + 1, len(word) + 1):
-                for size in self.lengths.get(word[max(0, end - 3) : end], SHORT):
-                    piece = word[end - size : end] if size <= end else ""
-                    if (piece in self.ids or size == 1) and self.may_follow(last[end - size], piece):
+                tail = word[end - TAIL if end > TAIL else 0 : end]
+                for size in lengths.get(tail) or self.lengths_at(tail):
+                    if size > end:
+                        continue
+                    piece = word[end - size : end]
+                    if size > TAIL and piece not in ids:
+                        continue
+                    left = last[end - size]
+                    follows = neighbours.get((left, piece))
+                    if follows is None:
+                        follows = self.may_follow(left, piece)
+                    if follows:
                         last.append(piece)
                         break
             found, at = [], len(word)
             while at:
                 found.append(last[at])
                 at -= len(last[at])
-            self.known[word] = [i for piece in reversed(found) for i in self.ids_of(piece)]
+            found.reverse()
+            self.known[word] = b"".join([packed.get(piece) or self.bytes_of(piece) for piece in found])
             before = word
 
-    def ids_of(self, piece: str) -> list[int]:
-        """The piece's id, or the ids of its bytes when the vocabulary lacks the character."""
-        if piece in self.ids:
-            return [self.ids[piece]]
-        return [self.bytes[value] for value in piece.encode()]
+    def bytes_of(self, piece: str) -> bytes:
+        """The packed ids of the bytes of a character that the vocabulary lacks."""
+        return b"".join(self.bytes[value].to_bytes(4, sys.byteorder) for value in piece.encode())
 
-    def encode(self, texts: list[str | None]) -> list[list[int]]:
+    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Ids of each whole text; none for a null or empty one."""
         marked = [WORD.findall(MARK + text.replace(" ", MARK)) if text else [] for text in texts]
         unseen = {word for words in marked for word in words if word not in self.known}
@@ -110,7 +131,7 @@ class Pieces:
             self.known.clear()
             unseen = {word for words in marked for word in words}
         self.encode_words(unseen)
-        return [[i for word in words for i in self.known[word]] for words in marked]
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32) for words in marked]
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text of some ids, without the space that encoding puts first."""

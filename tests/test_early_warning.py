@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from bingewise.plans.backtest import backtest_warnings
@@ -48,6 +49,13 @@ def test_later_snapshots_change_nothing_and_one_kind_of_user_has_no_figure(histo
     assert backtest_warnings(history.limit(0), [MAY]) == [(MAY, 0, 0, None, None, None)]
 
 
+def test_a_session_that_has_counted_rows_can_still_test_warnings(spark, history):
+    seen = Observation("rows_before_the_test")
+    history.observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get["n"] == 180
+    assert backtest_warnings(history, [MAY])[0][4] > 0.99
+
+
 def test_a_gap_drops_the_feature_for_all_users(spark):
     texts = {"gender", "primary_device", "subscription_plan"}
     rows = []

@@ -153,7 +153,7 @@ class ChurnFeatureRefresh:
         key = LOG_KEYS[log]
         rows.select(key).write.mode("append").parquet(f"{self._dir(log, 'seen')}/batch={batch_id}")
 
-    def run(self, data_dir: str, files_per_batch: int = 1) -> None:
+    def run(self, data_dir: str, files_per_batch: int | None = None) -> None:
         """Fold everything available in the four logs, then stop; rerun to resume."""
         for log in LOG_KEYS:
             stream = read_stream(self.spark, table_path(data_dir, log), RAW_SCHEMAS[log], files_per_batch)

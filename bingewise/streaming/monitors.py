@@ -56,7 +56,7 @@ class KeyedSummaryStream:
             write_version(self.merge(prev, self.summarize(new)), self.state_dir, batch_id)
         new.select(self.id_col).write.mode("append").parquet(f"{self.seen_dir}/batch={batch_id}")
 
-    def run(self, source_path: str, files_per_batch: int = 1) -> None:
+    def run(self, source_path: str, files_per_batch: int | None = None) -> None:
         stream = read_stream(self.spark, source_path, self.schema, files_per_batch)
         query = (
             stream.writeStream.foreachBatch(self.process_batch)

@@ -124,10 +124,10 @@ class WatchStream:
             # A redelivery carries its session's watch day, so only those days'
             # partitions of the store need reading (one row per calendar day here).
             days = [r[0] for r in firsts.select("watch_date").distinct().collect()]
-            firsts_new = firsts.join(self.stored_on_days(days).select("session_id"), "session_id", "left_anti")
+            stored = self.stored_on_days(days).select("session_id")
+            new = firsts.join(stored, "session_id", "left_anti").checkpoint(eager=True)
         else:
-            firsts_new = firsts
-        new = firsts_new.checkpoint(eager=True)
+            new = firsts
         if committed_version(self.spark, self.state_dir, batch_id) is None:
             prev_path = latest_committed(self.spark, self.state_dir, before=batch_id)
             prev = self.spark.read.parquet(prev_path) if prev_path else self.spark.createDataFrame([], STATE_SCHEMA)
@@ -173,7 +173,7 @@ class WatchStream:
             write_version(daily_views(todo), self.daily_dir, batch_id)
 
     # ------------------------------------------------------------------ run
-    def run(self, source_path: str, files_per_batch: int = 1) -> None:
+    def run(self, source_path: str, files_per_batch: int | None = None) -> None:
         """Process everything available now, then stop; rerun to resume."""
         stream = read_stream(self.spark, source_path, WATCH_SESSIONS, files_per_batch)
         query = (

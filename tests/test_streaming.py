@@ -1,5 +1,6 @@
 import os
 
+import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
@@ -11,10 +12,10 @@ from bingewise.streaming.watch import WatchStream
 from tests.compare import assert_same_rows
 
 
-def _split_by_arrival(src: str, folder: str, parts: int) -> list[str]:
-    """Write the log as ``parts`` files in arrival (logged_at) order."""
+def _split_by_arrival(src: str, folder: str, parts: int, order: str = "logged_at") -> list[str]:
+    """Write the log as ``parts`` files in arrival order."""
     table = pq.read_table(src)
-    table = table.take(pc.sort_indices(table, sort_keys=[("logged_at", "ascending")]))
+    table = table.take(pc.sort_indices(table, sort_keys=[(order, "ascending")]))
     size = -(-table.num_rows // parts)
     paths = []
     for i in range(parts):
@@ -58,6 +59,28 @@ def test_user_state_upserts(watch_run, duck):
     assert_same_rows(watch_run.user_state(), duck, streaming_sql.STREAM_USER_ENGAGEMENT_STATE_SQL, key=["user_id"])
 
 
+def test_a_backlog_of_files_out_of_order_loses_no_views(spark, sf_dir, duck, tmp_path):
+    table = pq.read_table(os.path.join(sf_dir, "watch_sessions.parquet"))
+    source = tmp_path / "source"
+    source.mkdir()
+    last = pc.utf8_slice_codeunits(pc.utf8_reverse(table["session_id"]), 0, 1)
+    for i, ends in enumerate(("0123", "4567")):
+        pq.write_table(table.filter(pc.is_in(last, pa.array(list(ends)))), source / f"part-{i}.parquet")
+    pq.write_table(table.filter(pc.invert(pc.is_in(last, pa.array(list("01234567"))))), source / "part-2.parquet")
+    stream = WatchStream(spark, str(tmp_path / "out"))
+    stream.run(str(source))
+    assert_same_rows(
+        stream.daily_result(), duck, streaming_sql.STREAM_DAILY_TITLE_VIEWS_SQL, key=["watch_date", "movie_id"]
+    )
+
+
+def test_a_backlog_of_files_is_one_batch(spark, sf_dir, tmp_path):
+    files = _split_by_arrival(os.path.join(sf_dir, "search_events.parquet"), str(tmp_path), 3, "search_date")
+    stream = SearchFailureStream(spark, str(tmp_path / "out"))
+    stream.run(f"{os.path.dirname(files[0])}/part-*.parquet")
+    assert len(os.listdir(stream.state_dir)) == 1
+
+
 def test_search_failure_monitor(spark, sf_dir, duck, tmp_path):
     stream = SearchFailureStream(spark, str(tmp_path / "search"))
     stream.run(os.path.join(sf_dir, "search_events.parquet"))

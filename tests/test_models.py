@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bingewise import jobs
-from bingewise.operators.fitting import fit_model
+from bingewise.operators.fitting import fit_model, spread_rows
 from bingewise.operators.ranking import hashed_rank
 from bingewise.plans import exploration, modelling, segments
 from bingewise.plans.pipeline import ServiceData
@@ -224,3 +224,10 @@ def test_top_queries_counts(spark, sf_dir):
     assert len(got) == min(20, len(exact))
     for r in got:
         assert abs(r["approx_count"] - exact[r["search_query"]]) <= 0.001 * total
+
+
+def test_rows_of_a_fit_are_spread_over_all_cores(spark):
+    cores = spark.sparkContext.defaultParallelism
+    many = spread_rows(spark.range(5000 * cores).coalesce(1))
+    assert (many.rdd.getNumPartitions(), many.distinct().count()) == (cores, 5000 * cores)
+    assert spread_rows(spark.range(100).coalesce(1)).rdd.getNumPartitions() == 1

@@ -28,14 +28,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bingewise.functions.columns import iso_date, ratio, snapshot_date
-from bingewise.operators.dedupe import drop_repeats_by_key, keep_earliest_per_key
+from bingewise.operators.dedupe import drop_exact_repeats, keep_earliest_per_key
 from bingewise.operators.fill import nan_as_null
 from bingewise.operators.quantiles import quantiles_from_counts
 from bingewise.plans.features import CHURN_FEATURE_COLUMNS
 from bingewise.sources.schemas import RAW_SCHEMAS
-from bingewise.sources.sinks import path_exists
 from bingewise.sources.tables import read_stream, table_path
-from bingewise.streaming.state import committed_version, latest_committed, read_all_committed, read_appended, write_version
+from bingewise.streaming.state import committed_version, latest_committed, read_all_committed, store_new_rows, write_version
 
 LOG_KEYS = {
     "watch_sessions": "session_id",
@@ -55,6 +54,13 @@ DATE_COLUMNS = {
     "search_events": "search_date",
     "title_reviews": "review_date",
 }
+# What else the sums read of each row.
+OTHER_COLUMNS = {
+    "watch_sessions": ["user_id", "movie_id"],
+    "rec_events": ["user_id", "movie_id", "was_clicked"],
+    "search_events": ["user_id", "clicked_result_position"],
+    "title_reviews": ["user_id", "movie_id", "rating"],
+}
 
 
 def _known(c: str) -> F.Column:
@@ -106,14 +112,16 @@ class ChurnFeatureRefresh:
         return f"{self.root}/{log}/{part}"
 
     # ---------------------------------------------------------- per batch
-    def new_rows(self, log: str, batch: DataFrame) -> DataFrame:
-        rows = nan_as_null(batch)
+    def new_rows(self, log: str, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The batch without rows already seen, stored with the columns that the states are built from."""
         key = LOG_KEYS[log]
-        rows = keep_earliest_per_key(rows, key, "logged_at") if log == "watch_sessions" else drop_repeats_by_key(rows, [key])
-        seen = self._dir(log, "seen")
-        if path_exists(self.spark, seen):
-            rows = rows.join(read_appended(self.spark, seen, f"{key} string, batch bigint").select(key), key, "left_anti")
-        return rows.checkpoint(eager=True)
+        columns = [key, DATE_COLUMNS[log], *OTHER_COLUMNS[log], *MEDIAN_COLUMNS[log]]
+        rows = nan_as_null(batch)
+        if log == "watch_sessions":
+            rows = keep_earliest_per_key(rows, key, "logged_at").select(*columns)
+        else:
+            rows = drop_exact_repeats(rows.select(*columns))
+        return store_new_rows(rows, key, self._dir(log, "rows"), batch_id)
 
     def histogram_delta(self, log: str, rows: DataFrame) -> DataFrame:
         parts = [
@@ -142,7 +150,7 @@ class ChurnFeatureRefresh:
         return both.groupBy("column_name", "v").agg(F.sum("c").alias("c"))
 
     def process_batch(self, log: str, batch: DataFrame, batch_id: int) -> None:
-        rows = self.new_rows(log, batch)
+        rows = self.new_rows(log, batch, batch_id)
         histogram, daily = self._dir(log, "histogram"), self._dir(log, "daily")
         if committed_version(self.spark, histogram, batch_id) is None:
             path = latest_committed(self.spark, histogram, before=batch_id)
@@ -150,8 +158,6 @@ class ChurnFeatureRefresh:
             write_version(self.merge_histogram(previous, self.histogram_delta(log, rows)), histogram, batch_id)
         if committed_version(self.spark, daily, batch_id) is None:
             write_version(self.daily_delta(log, rows), daily, batch_id)
-        key = LOG_KEYS[log]
-        rows.select(key).write.mode("append").parquet(f"{self._dir(log, 'seen')}/batch={batch_id}")
 
     def run(self, data_dir: str, files_per_batch: int | None = None) -> None:
         """Fold everything available in the four logs, then stop; rerun to resume."""

@@ -2,7 +2,8 @@
 
 Both keep a running per-day summary as versioned state: each micro-batch
 drops rows whose id was already seen (rows equal in their id are copies),
-aggregates the rest and folds the counts into a new committed version.
+stores what the summary needs of the rest, and folds its counts into a new
+committed version.
 Sums and counts are kept, so rates and means are exact at any point.
 """
 
@@ -13,19 +14,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bingewise.functions.columns import iso_date
-from bingewise.operators.dedupe import drop_repeats_by_key
+from bingewise.operators.dedupe import drop_exact_repeats
 from bingewise.operators.fill import nan_as_null
 from bingewise.sources.schemas import REC_EVENTS, SEARCH_EVENTS
-from bingewise.sources.sinks import path_exists
 from bingewise.sources.tables import read_stream
-from bingewise.streaming.state import committed_version, latest_committed, read_appended, write_version
+from bingewise.streaming.state import committed_version, latest_committed, store_new_rows, write_version
 
 
 class KeyedSummaryStream:
     """Dedupe by an id across batches, then fold per-group sums into state.
 
-    Rows equal in the id are copies, so dropping repeated ids drops exactly
-    the repeated rows, within a batch and against the ids already seen.
+    Rows equal in the id are copies, so they are also equal in the few columns
+    that ``observe`` keeps: only these are compared, moved and stored.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType, id_col: str, state_schema: str):
@@ -33,28 +33,27 @@ class KeyedSummaryStream:
         self.root = root.rstrip("/")
         self.schema = schema
         self.id_col = id_col
-        self.seen_dir = f"{self.root}/seen_ids"
+        self.rows_dir = f"{self.root}/observed_rows"
         self.state_dir = f"{self.root}/state"
         self.checkpoint_dir = f"{self.root}/_checkpoint"
         self.state_schema = state_schema
 
-    def summarize(self, rows: DataFrame) -> DataFrame:
+    def observe(self, rows: DataFrame) -> DataFrame:
+        """The id and what the summary needs, of the rows that count."""
+        raise NotImplementedError
+
+    def summarize(self, observed: DataFrame) -> DataFrame:
         raise NotImplementedError
 
     def merge(self, previous: DataFrame, delta: DataFrame) -> DataFrame:
         raise NotImplementedError
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        rows = drop_repeats_by_key(nan_as_null(batch), [self.id_col])
-        if path_exists(self.spark, self.seen_dir):
-            seen = read_appended(self.spark, self.seen_dir, f"{self.id_col} string, batch bigint")
-            rows = rows.join(seen.select(self.id_col), self.id_col, "left_anti")
-        new = rows.checkpoint(eager=True)
+        new = store_new_rows(drop_exact_repeats(self.observe(nan_as_null(batch))), self.id_col, self.rows_dir, batch_id)
         if committed_version(self.spark, self.state_dir, batch_id) is None:
             prev_path = latest_committed(self.spark, self.state_dir, before=batch_id)
             prev = self.spark.read.parquet(prev_path) if prev_path else self.spark.createDataFrame([], self.state_schema)
             write_version(self.merge(prev, self.summarize(new)), self.state_dir, batch_id)
-        new.select(self.id_col).write.mode("append").parquet(f"{self.seen_dir}/batch={batch_id}")
 
     def run(self, source_path: str, files_per_batch: int | None = None) -> None:
         stream = read_stream(self.spark, source_path, self.schema, files_per_batch)
@@ -77,11 +76,14 @@ class SearchFailureStream(KeyedSummaryStream):
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root, SEARCH_EVENTS, "search_id", "search_date date, searches bigint, failed bigint")
 
-    def summarize(self, rows: DataFrame) -> DataFrame:
+    def observe(self, rows: DataFrame) -> DataFrame:
         failed = F.col("clicked_result_position").isNull() & (F.col("results_returned") > 0)
-        dated = rows.withColumn("search_date", iso_date("search_date")).where(F.col("search_date").isNotNull())
-        return dated.groupBy("search_date").agg(
-            F.count(F.lit(1)).alias("searches"), F.sum(failed.cast("long")).alias("failed")
+        dated = rows.select("search_id", iso_date("search_date").alias("search_date"), failed.alias("failed"))
+        return dated.where(F.col("search_date").isNotNull())
+
+    def summarize(self, observed: DataFrame) -> DataFrame:
+        return observed.groupBy("search_date").agg(
+            F.count(F.lit(1)).alias("searches"), F.sum(F.col("failed").cast("long")).alias("failed")
         )
 
     def merge(self, previous: DataFrame, delta: DataFrame) -> DataFrame:
@@ -104,11 +106,15 @@ class RecClickThroughStream(KeyedSummaryStream):
             "score_sum double, score_n bigint",
         )
 
-    def summarize(self, rows: DataFrame) -> DataFrame:
-        dated = rows.withColumn("recommendation_date", iso_date("recommendation_date")).where(
-            F.col("recommendation_date").isNotNull()
+    def observe(self, rows: DataFrame) -> DataFrame:
+        dated = rows.select(
+            "recommendation_id", iso_date("recommendation_date").alias("recommendation_date"), "algorithm_version",
+            "was_clicked", "recommendation_score",
         )
-        return dated.groupBy("recommendation_date", "algorithm_version").agg(
+        return dated.where(F.col("recommendation_date").isNotNull())
+
+    def summarize(self, observed: DataFrame) -> DataFrame:
+        return observed.groupBy("recommendation_date", "algorithm_version").agg(
             F.count(F.lit(1)).alias("shown"),
             F.sum(F.coalesce(F.col("was_clicked"), F.lit(False)).cast("long")).alias("clicked"),
             F.sum("recommendation_score").alias("score_sum"),

@@ -41,9 +41,10 @@ def latest_committed(spark: SparkSession, root: str, before: int | None = None)
     return None
 
 
-def write_version(df: DataFrame, root: str, batch_id: int) -> str:
+def write_version(df: DataFrame, root: str, batch_id: int, folders_by: str | None = None) -> str:
     path = f"{root}/{_version_name(batch_id)}/attempt={uuid.uuid4().hex[:12]}"
-    df.write.mode("errorifexists").parquet(path)
+    writer = df.write.mode("errorifexists")
+    (writer.partitionBy(folders_by) if folders_by else writer).parquet(path)
     return path
 
 
@@ -52,15 +53,27 @@ def read_latest(spark: SparkSession, root: str, schema: str) -> DataFrame:
     return spark.read.parquet(path) if path else spark.createDataFrame([], schema)
 
 
-def read_appended(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    """All batches appended under ``root`` (partition folders ``batch=<id>``)."""
-    if not path_exists(spark, root):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).option("basePath", root).parquet(root)
-
-
 def read_all_committed(spark: SparkSession, root: str, schema: str) -> DataFrame:
     """The rows of all committed versions together; what an interrupted attempt left is not read."""
     ids = [int(name.split("=", 1)[1]) for name in list_children(spark, root) if name.startswith("version=")]
     paths = [path for batch_id in ids if (path := committed_version(spark, root, batch_id))]
-    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+    empty = spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", root).parquet(*paths).select(*empty.columns) if paths else empty
+
+
+def store_new_rows(rows: DataFrame, key: str, root: str, batch_id: int) -> DataFrame:
+    """The rows of a batch whose ``key`` no other batch has brought, read back from where they are stored.
+
+    They are worked out and written once. A batch that comes again gets the rows
+    stored for it the first time, so that what is derived from them can be
+    finished, and is the same.
+    """
+    spark = rows.sparkSession
+    done = committed_version(spark, root, batch_id)
+    if done is None:
+        if latest_committed(spark, root):
+            key_type = rows.schema[key].dataType.simpleString()
+            known = read_all_committed(spark, root, f"{key} {key_type}")
+            rows = rows.join(known, key, "left_anti")
+        done = write_version(rows, root, batch_id)
+    return spark.read.schema(rows.schema).parquet(done)

@@ -5,18 +5,18 @@ micro-batch goes through ``foreachBatch``, which
 
 1. keeps each session's first delivery in the batch (earliest ``logged_at``)
    and drops sessions already stored (a left-anti join on ``session_id``);
-2. folds the new sessions into the per-user state (a new committed version);
-3. appends them to the session store, one folder per watch day, written
-   through a rebalance so a batch leaves few files per day and a hot day
-   is split over several writers;
+2. appends the others to the session store, one folder per month of watching,
+   written through a rebalance so a batch leaves few files per month and a
+   large month is split over several writers; the next steps read them there;
+3. folds them into the per-user state (a new committed version);
 4. advances the stream's own clock (latest ``logged_at`` seen, a one-row
    versioned state, so no batch rescans the store for it);
 5. emits the daily title views of every day whose three-day lateness
-   allowance has passed on that clock, reading only those days' folders.
+   allowance has passed on that clock, reading only their months' folders.
 
 The streaming checkpoint records which batches finished; a batch replayed
-after a crash finds its sessions already stored (so they are not stored
-twice) and its state version already committed (so it is not folded twice).
+after a crash takes up the sessions already stored for it (so they are not
+stored twice) and its state version, where committed (so it is not folded twice).
 """
 
 from __future__ import annotations
@@ -29,13 +29,11 @@ from pyspark.sql import functions as F
 from bingewise.functions.columns import iso_date, nan_to_null
 from bingewise.operators.dedupe import keep_earliest_per_key
 from bingewise.sources.schemas import WATCH_SESSIONS
-from bingewise.sources.sinks import path_exists
 from bingewise.sources.tables import read_stream
 from bingewise.streaming.state import (
     committed_version,
     latest_committed,
     read_all_committed,
-    read_appended,
     write_version,
 )
 
@@ -49,6 +47,7 @@ STATE_SCHEMA = "user_id string, sessions bigint, minutes double, last_watch_date
 DAILY_SCHEMA = "watch_date date, movie_id string, sessions bigint, viewers bigint, minutes double"
 CLOCK_SCHEMA = "clock timestamp"
 SESSION_COLUMNS = [c.split()[0] for c in SESSION_SCHEMA.split(", ")]
+STORE_SCHEMA = SESSION_SCHEMA + ", watch_month date"
 
 
 def first_deliveries(batch: DataFrame) -> DataFrame:
@@ -107,40 +106,43 @@ class WatchStream:
         self.lateness_days = lateness_days
 
     # ------------------------------------------------------------- batches
-    def stored_sessions(self) -> DataFrame:
-        return read_appended(self.spark, self.sessions_dir, SESSION_SCHEMA + ", batch bigint").select(*SESSION_COLUMNS)
+    def _store(self) -> DataFrame:
+        return read_all_committed(self.spark, self.sessions_dir, STORE_SCHEMA)
 
-    def stored_on_days(self, days: list) -> DataFrame:
-        """Stored sessions of the given watch days only (the store is partitioned by day)."""
-        known = [d for d in days if d is not None]
-        cond = F.col("watch_date").isin(known) if known else F.lit(False)
-        if any(d is None for d in days):
-            cond = cond | F.col("watch_date").isNull()
-        return self.stored_sessions().where(cond)
+    def stored_sessions(self) -> DataFrame:
+        return self._store().select(*SESSION_COLUMNS)
+
+    def stored_after(self, day: _dt.date | None) -> DataFrame:
+        """Stored sessions watched after a day, or on any known day; earlier months are not read."""
+        if day is None:
+            return self.stored_sessions().where(F.col("watch_date").isNotNull())
+        later = (F.col("watch_month") >= F.lit(day.replace(day=1))) & (F.col("watch_date") > F.lit(day))
+        return self._store().where(later).select(*SESSION_COLUMNS)
+
+    def store_new_sessions(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The sessions that this batch was the first to bring, read back from the store."""
+        done = committed_version(self.spark, self.sessions_dir, batch_id)
+        if done is None:
+            month = F.trunc("watch_date", "month").alias("watch_month")
+            new = first_deliveries(batch).select("*", month)
+            if latest_committed(self.spark, self.sessions_dir):
+                # A redelivery carries its session's watch day, so only the folders of the batch's months are searched.
+                months = [r[0] for r in batch.select(iso_date("watch_date").alias("watch_date")).select(month).distinct().collect()]
+                same_month = F.col("watch_month").isin([m for m in months if m]) | F.col("watch_month").isNull()
+                new = new.join(self._store().where(same_month).select("session_id"), "session_id", "left_anti")
+            done = write_version(new.hint("rebalance", "watch_month"), self.sessions_dir, batch_id, folders_by="watch_month")
+        return self.spark.read.schema(STORE_SCHEMA).parquet(done).select(*SESSION_COLUMNS)
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        firsts = first_deliveries(batch).checkpoint(eager=True)
-        if path_exists(self.spark, self.sessions_dir):
-            # A redelivery carries its session's watch day, so only those days'
-            # partitions of the store need reading (one row per calendar day here).
-            days = [r[0] for r in firsts.select("watch_date").distinct().collect()]
-            stored = self.stored_on_days(days).select("session_id")
-            new = firsts.join(stored, "session_id", "left_anti").checkpoint(eager=True)
-        else:
-            new = firsts
+        new = self.store_new_sessions(batch, batch_id)
         if committed_version(self.spark, self.state_dir, batch_id) is None:
             prev_path = latest_committed(self.spark, self.state_dir, before=batch_id)
             prev = self.spark.read.parquet(prev_path) if prev_path else self.spark.createDataFrame([], STATE_SCHEMA)
             write_version(merge_user_state(prev, user_delta(new)), self.state_dir, batch_id)
-        (
-            new.hint("rebalance", "watch_date")
-            .write.mode("append").partitionBy("watch_date")
-            .parquet(f"{self.sessions_dir}/batch={batch_id}")
-        )
-        clock = self.advance_clock(firsts, batch_id)
+        clock = self.advance_clock(batch, batch_id)
         self.emit_final_days(clock, batch_id)
 
-    def advance_clock(self, firsts: DataFrame, batch_id: int) -> int | None:
+    def advance_clock(self, batch: DataFrame, batch_id: int) -> int | None:
         """Latest ``logged_at`` seen up to this batch, in seconds since 1970 (UTC).
 
         A replayed batch reuses its committed value.
@@ -149,7 +151,7 @@ class WatchStream:
         if done is None:
             prev_path = latest_committed(self.spark, self.clock_dir, before=batch_id)
             prev = self.spark.read.parquet(prev_path) if prev_path else self.spark.createDataFrame([], CLOCK_SCHEMA)
-            seen = firsts.agg(F.max("logged_at").alias("clock"))
+            seen = batch.agg(F.max("logged_at").alias("clock"))
             done = write_version(prev.unionByName(seen).agg(F.max("clock").alias("clock")), self.clock_dir, batch_id)
         return self.spark.read.parquet(done).select(F.unix_seconds("clock")).first()[0]
 
@@ -165,10 +167,8 @@ class WatchStream:
         last_final = today - _dt.timedelta(days=self.lateness_days + 1)
         emitted = read_all_committed(self.spark, self.daily_dir, DAILY_SCHEMA)
         done_until = emitted.agg(F.max("watch_date")).first()[0]
-        days = F.col("watch_date") <= F.lit(last_final)
-        if done_until is not None:
-            days = days & (F.col("watch_date") > F.lit(done_until))
-        todo = counted_for_daily(self.stored_sessions().where(days), self.lateness_days)
+        days = self.stored_after(done_until).where(F.col("watch_date") <= F.lit(last_final))
+        todo = counted_for_daily(days, self.lateness_days)
         if not todo.isEmpty():
             write_version(daily_views(todo), self.daily_dir, batch_id)
 
@@ -195,7 +195,5 @@ class WatchStream:
         """Emitted days plus the days still inside their allowance, as of now."""
         emitted = read_all_committed(self.spark, self.daily_dir, DAILY_SCHEMA)
         done_until = emitted.agg(F.max("watch_date")).first()[0]
-        pending = counted_for_daily(self.stored_sessions(), self.lateness_days)
-        if done_until is not None:
-            pending = pending.where(F.col("watch_date") > F.lit(done_until))
+        pending = counted_for_daily(self.stored_after(done_until), self.lateness_days)
         return emitted.unionByName(daily_views(pending))

@@ -104,3 +104,10 @@ def test_interrupted_versions_are_not_read(spark, tmp_path):
     os.remove(os.path.join(half, "_SUCCESS"))
     assert done != half
     assert {row[0] for row in read_all_committed(spark, root, "id long").collect()} == {0, 1, 2}
+
+
+def test_sessions_are_stored_in_few_folders(watch_run):
+    """Days as folders would cost a file per day and writer, whatever the number of sessions."""
+    folders = [name for _, names, _ in os.walk(watch_run.sessions_dir) for name in names if name.startswith("watch_")]
+    months = watch_run.stored_sessions().selectExpr("count(distinct trunc(watch_date, 'month'))").first()[0]
+    assert 0 < len(folders) <= 3 * (months + 1)

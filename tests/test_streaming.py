@@ -106,6 +106,16 @@ def test_interrupted_versions_are_not_read(spark, tmp_path):
     assert {row[0] for row in read_all_committed(spark, root, "id long").collect()} == {0, 1, 2}
 
 
+def test_a_batch_that_stopped_halfway_is_finished_from_its_stored_rows(spark, sf_dir, duck, tmp_path):
+    batch = spark.read.parquet(os.path.join(sf_dir, "watch_sessions.parquet"))
+    stream = WatchStream(spark, str(tmp_path / "out"))
+    stream.store_new_sessions(batch, 0)  # and then the run stopped
+    stream.process_batch(batch, 0)
+    stream.process_batch(batch, 1)
+    assert_same_rows(stream.stored_sessions(), duck, streaming_sql.STREAM_WATCH_INGEST_SQL, key=["session_id"])
+    assert_same_rows(stream.user_state(), duck, streaming_sql.STREAM_USER_ENGAGEMENT_STATE_SQL, key=["user_id"])
+
+
 def test_sessions_are_stored_in_few_folders(watch_run):
     """Days as folders would cost a file per day and writer, whatever the number of sessions."""
     folders = [name for _, names, _ in os.walk(watch_run.sessions_dir) for name in names if name.startswith("watch_")]

@@ -48,16 +48,20 @@ def _read_node(lines: list[str]) -> Node:
 
 
 def fit_boosted_trees(
-    rows: DataFrame, features: str, label: str, rounds: int = 20, depth: int = 3, seed: int = 7
+    rows: DataFrame, features: str, label: str, rounds: int = 20, depth: int = 3, seed: int = 7,
+    weight: str | None = None,
 ) -> BoostedTrees | None:
-    """Fit on an array column of finite numbers and a 0/1 label.
+    """Fit on an array column of finite numbers and a 0/1 label; ``weight`` says how often a row counts.
 
     None when the rows do not hold both labels, as there is nothing to tell apart.
     """
     if len(rows.select(F.col(label).cast("int")).distinct().limit(2).collect()) < 2:
         return None
-    vectors = rows.select(array_to_vector(F.col(features)).alias("features"), F.col(label).cast("double").alias("label"))
-    model = GBTClassifier(maxIter=rounds, maxDepth=depth, stepSize=0.3, seed=seed).fit(vectors)
+    vectors = rows.select(
+        array_to_vector(F.col(features)).alias("features"), F.col(label).cast("double").alias("label"),
+        (F.col(weight) if weight else F.lit(1)).cast("double").alias("weight"),
+    )
+    model = GBTClassifier(maxIter=rounds, maxDepth=depth, stepSize=0.3, seed=seed, weightCol="weight").fit(vectors)
     trees = []
     lines = model.toDebugString.splitlines()[1:]
     while lines:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from bingewise.llm.boosting import BoostedTrees, fit_boosted_trees
 from bingewise.llm.spans import Rule, find_spans, in_order, replace_spans
+from bingewise.operators.fitting import spread_rows
 from bingewise.session import ensure_checkpoint_dir
 
 BYTE = r"0*(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
@@ -109,34 +110,31 @@ def _base_spans(text: Column) -> Column:
     return in_order(*(find_spans(text, rule, rank) for rank, rule in enumerate(BASE_RULES)))
 
 
-def fit_span_model(
-    docs: DataFrame, text: str = "text", max_docs: int = 20_000, precision: float = 0.98
-) -> SpanModel | None:
-    """Fit the trees on about ``max_docs`` texts, picked by a hash of the text.
+def fit_span_model(docs: DataFrame, text: str = "text", precision: float = 0.98) -> SpanModel | None:
+    """Fit the trees on the proposals of all texts.
 
-    A quarter of them is left out of the fit and sets the threshold: the lowest
-    score at which ``precision`` of the proposals from there up are real. None
-    when the texts hold no such threshold or only one kind of proposal.
+    Proposals that look the same to the trees are counted, not kept apart, so
+    the rows to learn from are few however many texts there are. A quarter of
+    the texts, by their hash, is left out of the fit and sets the threshold: the
+    lowest score at which ``precision`` of the proposals from there up are real.
+    None when the texts hold no such threshold or only one kind of proposal.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    texts = docs.select(F.col(text).alias("text")).where("text is not null")
-    total = texts.count()
-    parts = max(1, total // max_docs)
-    picked = texts.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == 0)
-    picked = picked.select(
+    texts = docs.select(F.col(text).alias("text")).where("text is not null").select(
         "text", F.pmod(F.xxhash64("text", F.lit(1)), F.lit(4)).alias("fold"),
         _base_spans(F.col("text")).alias("base"), _proposals(F.col("text")).alias("proposals"),
     )
     labelled = F.transform(
-        F.slice("proposals", 1, 100),
+        "proposals",
         lambda s: F.struct(_features(F.col("text"), s).alias("features"), _overlaps(s, F.col("base")).alias("real")),
     )
-    rows = picked.select("fold", F.inline(labelled)).coalesce(8).checkpoint()
-    trees = fit_boosted_trees(rows.where("fold > 0"), "features", "real")
+    kinds = texts.select((F.col("fold") > 0).alias("learn"), F.inline(labelled)).groupBy("learn", "features", "real")
+    rows = spread_rows(kinds.agg(F.count("*").alias("n")))
+    trees = fit_boosted_trees(rows.where("learn"), "features", "real", weight="n")
     if trees is None:
         return None
     score = F.floor(trees.probability(F.col("features")) * 100)
-    counts = rows.where("fold = 0").groupBy(score.alias("score")).agg(F.sum(F.col("real").cast("int")), F.count("*"))
+    counts = rows.where("not learn").groupBy(score.alias("score")).agg(F.sum(F.col("real").cast("int") * F.col("n")), F.sum("n"))
     real = kept = 0
     threshold = None
     for at, hits, n in sorted(counts.collect(), reverse=True):

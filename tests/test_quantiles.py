@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from bingewise.operators import quantiles
 from bingewise.operators.quantiles import exact_quantiles, most_frequent
 
 
@@ -43,3 +44,11 @@ def test_medians_of_several_columns_in_one_pass(spark, max_collect):
     got = exact_medians(df, ["a", "b"], max_collect=max_collect)
     assert got["a"] == pytest.approx(float(np.median(a)), abs=1e-12)
     assert got["b"] == pytest.approx(float(np.median(b)), abs=1e-12)
+
+
+def test_weighted_medians_equal_those_of_repeated_rows(spark):
+    rows = [(1.0, 5.0, 1), (2.0, None, 4), (7.0, 3.0, 3), (None, 9.0, 2)]
+    weighted = spark.createDataFrame(rows, "a double, b double, n int")
+    repeated = spark.createDataFrame([row for row in rows for _ in range(row[2])], weighted.schema)
+    found = quantiles.exact_medians(weighted, ["a", "b"], weight="n")
+    assert found == quantiles.exact_medians(repeated, ["a", "b"]) == {"a": 2.0, "b": 4.0}

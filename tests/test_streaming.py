@@ -121,3 +121,9 @@ def test_sessions_are_stored_in_few_folders(watch_run):
     folders = [name for _, names, _ in os.walk(watch_run.sessions_dir) for name in names if name.startswith("watch_")]
     months = watch_run.stored_sessions().selectExpr("count(distinct trunc(watch_date, 'month'))").first()[0]
     assert 0 < len(folders) <= 3 * (months + 1)
+
+
+def test_monitors_store_only_what_they_count(spark, sf_dir, tmp_path):
+    stream = SearchFailureStream(spark, str(tmp_path / "search"))
+    stream.run(os.path.join(sf_dir, "search_events.parquet"))
+    assert spark.read.parquet(stream.rows_dir).drop("version", "attempt").columns == ["search_id", "search_date", "failed"]

@@ -27,7 +27,7 @@ from bingewise.llm.mapping import map_texts
 
 MARK = "▁"
 WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
-MAX_CACHED = 600_000
+MAX_CACHED = 300_000  # entries per table, in every Python worker
 TAIL = 5
 
 

@@ -1,9 +1,11 @@
 """SentencePiece encoding and decoding with forward states shared by prefixes.
 
 White space becomes the mark that starts a word, and no piece reaches across
-that mark, so marked words are encoded one by one. The distinct words of a
-batch are sorted, which is the depth-first order of their trie: each word keeps
-the forward states of the prefix it shares with the word before.
+that mark, so marked words are encoded one by one. Where no piece holds two
+neighbouring characters, such as a letter and a comma, a word is cut further, so
+that its parts are known from other words. The distinct new parts of a batch are
+sorted, which is the depth-first order of their trie: each keeps the forward
+states of the prefix it shares with the one before.
 
 The vocabulary merges pieces by rank. A sequence of pieces is what the merges
 yield exactly when this holds for each pair of neighbours, so every prefix has
@@ -17,6 +19,7 @@ import re
 import sys
 from collections.abc import Callable, Iterable
 from functools import lru_cache
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -55,6 +58,8 @@ class Pieces:
         # Ids are kept as packed numbers of four bytes, which take little room and are joined at once.
         self.packed = {piece: i.to_bytes(4, sys.byteorder) for piece, i in self.ids.items()}
         self.known: dict[str, bytes] = {}
+        # Neighbouring characters that some piece holds; no merge reaches across any others.
+        self.joints = {piece[at : at + 2] for piece in self.ids for at in range(len(piece) - 1)}
 
     def merged(self, text: str) -> list[str]:
         """Pieces of a short text by merging the best-ranked neighbours until none is left."""
@@ -85,6 +90,12 @@ class Pieces:
         found = self.lengths[tail] = (*sorted(self.long.get(tail, ()), reverse=True), *short)
         return found
 
+    def parts(self, word: str) -> list[str]:
+        """The word cut wherever no piece can span two characters: its parts are encoded independently."""
+        joints = self.joints
+        cuts = [at for at, pair in enumerate(map(add, word, word[1:]), 1) if pair not in joints]
+        return [word[start:end] for start, end in zip([0, *cuts], [*cuts, len(word)], strict=True)] if cuts else [word]
+
     def encode_words(self, words: Iterable[str]) -> None:
         """Add the encodings of distinct marked words to ``known``."""
         ids, packed, lengths, neighbours = self.ids, self.packed, self.lengths, self.neighbours
@@ -130,7 +141,11 @@ class Pieces:
         if len(self.known) + len(unseen) > MAX_CACHED:
             self.known.clear()
             unseen = {word for words in marked for word in words}
-        self.encode_words(unseen)
+        parts = {word: self.parts(word) for word in unseen}
+        self.encode_words({part for found in parts.values() for part in found if part not in self.known})
+        for word, found in parts.items():
+            if len(found) > 1:
+                self.known[word] = b"".join(map(self.known.__getitem__, found))
         return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32) for words in marked]
 
     def decode(self, ids: Iterable[int]) -> str:

@@ -136,7 +136,7 @@ def _with_keys(docs: DataFrame, keys: DataFrame, most_sent: int = 200_000) -> Da
     return docs.join(F.broadcast(keys) if few else keys, "key", "left_semi")
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, docs: DataFrame, cut: Callable, percent: int) -> DataFrame:
+def _similar(pairs: DataFrame, sets: DataFrame, docs: DataFrame, cut: Callable, percent: int, store: Callable) -> DataFrame:
     """Those ``(a, b)`` pairs whose overlap, summed over fragments, is large enough.
 
     The beginnings of the sets are compared first. What two sets share is at most
@@ -150,9 +150,9 @@ def _similar(pairs: DataFrame, sets: DataFrame, docs: DataFrame, cut: Callable,
     rest = F.greatest(F.col("n_a") - F.size("of_a"), F.col("n_b") - F.size("of_b"))
     begun = pairs.join(left, "a").join(right, "b")
     begun = begun.withColumn("shared", F.size(F.array_intersect("of_a", "of_b")) + rest)
-    pairs = begun.where(enough).select("a", "b", "n_a", "n_b").checkpoint()
+    pairs = store(begun.where(enough).select("a", "b", "n_a", "n_b"))
 
-    fragments = cut(_with_keys(docs, pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct())).checkpoint()
+    fragments = store(cut(_with_keys(docs, pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct())))
     left, right = (
         fragments.select(F.col("key").alias(x), "fragment", F.col("ngrams").alias(f"of_{x}")) for x in "ab"
     )
@@ -175,15 +175,15 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.select("key", "text")
     counts = count_buckets(docs, size)
-    sets = _beginnings(docs, size, percent, counts).checkpoint()
     store = table_store(docs.sparkSession, "similar_groups")
+    sets = store(_beginnings(docs, size, percent, counts))
     classes = store(sets.where("n > 0").groupBy("copy_of").agg(F.min("key").alias("key")))
     # Only n-grams that two classes share can propose a pair; one shuffle finds and keeps them.
     postings = sets.join(classes.select("key"), "key", "left_semi").select(
         "key", F.col("n").cast("int").alias("n"), F.posexplode("ngrams").alias("at", "ngram")
     )
     holders = F.count("*").over(Window.partitionBy("ngram"))
-    postings = postings.withColumn("holders", holders).where("holders > 1").drop("holders").checkpoint()
+    postings = store(postings.withColumn("holders", holders).where("holders > 1").drop("holders"))
 
     # The text with the fewest rarer n-grams before a shared one is the most central.
     rank = F.shiftleft(F.col("at").cast("long"), 40) + F.pmod(F.xxhash64("key"), F.lit(1 << 40))
@@ -194,19 +194,19 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     def cut(texts: DataFrame) -> DataFrame:
         return _fragments(texts, size, counts)
 
-    links = _similar(pairs.distinct(), sets, docs, cut, percent).checkpoint()
+    links = store(_similar(pairs.distinct(), sets, docs, cut, percent, store))
 
     known = connected_components(links).withColumnRenamed("node", "key")
     labelled = postings.join(known, "key", "left").withColumn("component", F.coalesce("component", "key"))
     home = centre.select("ngram", "key").join(known, "key", "left").select(
         "ngram", F.coalesce("component", "key").alias("home")
     )
-    labelled = labelled.join(home, "ngram").checkpoint()
+    labelled = store(labelled.join(home, "ngram"))
     apart = labelled.where("component <> home")
     met = apart.alias("x").join(labelled.alias("y"), "ngram").where("x.component <> y.component")
     met = met.where("y.component = y.home or x.key < y.key").where(_may_overlap(percent, "x", "y"))
     pairs = met.select(F.least("x.key", "y.key").alias("a"), F.greatest("x.key", "y.key").alias("b")).distinct()
-    links = links.union(_similar(pairs, sets, docs, cut, percent))
+    links = links.union(_similar(pairs, sets, docs, cut, percent, store))
 
     component = connected_components(links).withColumnRenamed("node", "first")
     classes = classes.select("copy_of", F.col("key").alias("first")).join(component, "first", "left")

@@ -14,14 +14,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bingewise.operators.fill import fill_constants
+from bingewise.operators.fill import fill_constants, nan_as_null
 from bingewise.operators.quantiles import exact_medians_of
 from bingewise.plans.cleaning import (
+    COPY_KEYS,
     MEDIAN_COLUMNS,
     TITLE_COLUMNS,
     WATCH_COLUMNS,
     dedupe_table,
     dedupe_watch_sessions,
+    normalize_column_names,
     valid_subscriber,
 )
 
@@ -39,6 +41,7 @@ NOT_FILLED = {
     "subscription_start_date", "added_date", "watch_date", "recommendation_date", "search_date", "review_date", "imdb_rating",
 }
 REPLACED_BY_FLAGS = {"clicked_result_position"}
+READ_BY_RULES = {"age", "household_size", "monthly_spend"}
 
 REPORT_SCHEMA = "table_name string, column_name string, rule string, filled long, fill_number double, fill_text string"
 
@@ -71,6 +74,16 @@ def _kept_rows(raw: Callable[[str], DataFrame], table: str) -> DataFrame:
     return rows.select(may_fill)
 
 
+def _marked_values(rows: DataFrame, table: str) -> DataFrame:
+    """An export with an empty text or zero in place of each value: all that counting gaps takes to the shuffle of the keys."""
+    rows = nan_as_null(normalize_column_names(rows))
+    marks = {"string": "", "double": 0.0}
+    return rows.withColumns({
+        name: F.when(F.col(name).isNotNull(), F.lit(marks[kind])) for name, kind in rows.dtypes
+        if kind in marks and name not in READ_BY_RULES.union(COPY_KEYS[table])
+    })
+
+
 def _gaps(rows: DataFrame, table: str) -> DataFrame:
     """``(table_name, column_name, filled)`` for each column."""
     counts = rows.agg(*(F.count_if(F.col(c).isNull()).alias(c) for c in rows.columns))
@@ -78,19 +91,26 @@ def _gaps(rows: DataFrame, table: str) -> DataFrame:
     return counts.select(F.lit(table).alias("table_name"), F.inline(F.array(*cells)))
 
 
-def find_fills(raw: Callable[[str], DataFrame], tables: list[str]) -> list[Fill]:
+def find_fills(
+    raw: Callable[[str], DataFrame], tables: list[str], known: dict[str, dict[str, float | str | None]] | None = None
+) -> list[Fill]:
     """All fills of the named tables, by table and column; ``raw`` gives an export by name.
 
     The first pass counts the gaps of all columns. The second finds medians and
-    most frequent values, only for columns with gaps. A column without any value
-    has no median and stays as it is.
+    most frequent values, only for columns with gaps, and not for those whose value
+    is ``known`` from ``cleaning_medians``. A column without any value has no median
+    and stays as it is.
     """
+    known = known or {}
     rows = {table: _kept_rows(raw, table) for table in tables}
-    gaps = reduce(DataFrame.unionByName, (_gaps(rows[table], table) for table in tables)).where("filled > 0").collect()
+    marked = (_kept_rows(lambda name: _marked_values(raw(name), name), table) for table in tables)
+    gaps = reduce(DataFrame.unionByName, map(_gaps, marked, tables)).where("filled > 0").collect()
     medians, modes, constants = [], [], {}
     for table, column, _ in gaps:
         label, is_text = f"{table}.{column}", isinstance(rows[table].schema[column].dataType, T.StringType)
-        if column in OWN_CONSTANTS.get(table, {}):
+        if column in known.get(table, {}):
+            constants[label] = known[table][column]
+        elif column in OWN_CONSTANTS.get(table, {}):
             constants[label] = OWN_CONSTANTS[table][column]
         elif column in OWN_MODES.get(table, []):
             modes.append((label, rows[table], column))

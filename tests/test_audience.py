@@ -3,7 +3,7 @@
 from itertools import permutations
 
 from bingewise.plans import audience
-from bingewise.plans.filled_values import Fill, fill_caught
+from bingewise.plans.filled_values import Fill, _marked_values, fill_caught, find_fills
 
 
 def test_a_user_of_many_titles_is_counted_once_per_pair(spark, monkeypatch):
@@ -32,3 +32,15 @@ def test_the_catch_all_fills_only_what_it_caught(spark):
     ]
     found = {tuple(row) for row in fill_caught(rows, "title_reviews", fills).collect()}
     assert found == {("Unknown", 3.5, None), ("TV", 2.0, "x")}
+
+
+def test_gaps_are_counted_without_values_and_known_medians_are_taken(spark):
+    rows = spark.createDataFrame(
+        [("r1", "TV", 2.0), ("r2", None, None), ("r2", None, None), ("r3", "Tablet", float("nan"))],
+        "review_id string, device_type string, sentiment_score double",
+    )
+    assert set(map(tuple, _marked_values(rows, "title_reviews").collect())) == {("r1", "", 0.0), ("r2", None, None), ("r3", "", None)}
+    device = Fill("title_reviews", "device_type", "catch-all", 1, None, "Unknown")
+    for known, median in (({"title_reviews": {"sentiment_score": 7.0}}, 7.0), (None, 2.0)):
+        found = find_fills(lambda name: rows, ["title_reviews"], known)
+        assert found == [device, Fill("title_reviews", "sentiment_score", "own", 2, median, None)]
